@@ -26,7 +26,8 @@ class Layers:
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
                  corrected: bool = False, load_time: _dt.datetime | None = None,
-                 raw: dict[str, DataFrame] | None = None, skew: dict | None = None):
+                 raw: dict[str, DataFrame] | None = None, skew: dict | None = None,
+                 prebuilt: dict[str, DataFrame] | None = None):
         apply_conf(spark)
         self.spark = spark
         self.source_dir = source_dir
@@ -35,7 +36,8 @@ class Layers:
         self.load_time = load_time or run_clock()
         self.skew = dict(skew or {})
         self._raw = dict(raw or {})
-        self._memo: dict[str, DataFrame] = {}
+        # Tables already built, keyed "silver:<feed>", "dim_customers", "dim_products" or "fact_sales".
+        self._memo: dict[str, DataFrame] = dict(prebuilt or {})
 
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._memo:
