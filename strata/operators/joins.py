@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def _hot_keys(side: DataFrame, key: str, min_hot_rows: int, rows_per_split: int,
 
 def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                    hot_side: str = "left", seed: int = 7, salt_source: str | None = None,
+                   extra: Callable[[str, str], Column] | None = None,
                    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
@@ -56,6 +59,10 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     the salted side is read straight from files. When the heavy side comes
     out of an earlier shuffle, pass ``salt_source``: a non-negative integer
     column of that side drawn right after its scan, so retries reuse it.
+
+    ``extra(left_alias, right_alias)`` adds a non-equi condition to the
+    match (for example a date range); it is allowed with ``hot_side='left'``
+    only, where every left row still meets all right rows of its key.
     """
     lk = left.withColumn("_jk", left_key)
     rk = right.withColumn("_jk", right_key)
@@ -67,7 +74,9 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
 
     def on(a: str, b: str, salted: bool) -> Column:
         cond = F.col(f"{a}._jk") == F.col(f"{b}._jk")
-        return cond & (F.col(f"{a}._salt") == F.col(f"{b}._salt")) if salted else cond
+        if salted:
+            cond = cond & (F.col(f"{a}._salt") == F.col(f"{b}._salt"))
+        return cond & extra(a, b) if extra is not None else cond
 
     if hot_side == "left":
         hot = F.broadcast(_hot_keys(lk, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
@@ -84,6 +93,8 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
 
     if hot_side != "right":
         raise ValueError("hot_side must be 'left' or 'right'")
+    if extra is not None:
+        raise ValueError("an extra join condition needs hot_side='left'")
     hot = F.broadcast(_hot_keys(rk, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
     cold_right = rk.join(hot, "_jk", "left_anti").alias("cr")
     cold_left = lk.join(hot, "_jk", "left_anti").alias("cl")
