@@ -274,3 +274,58 @@ check_product_category_links = _run(product_category_links)
 check_untrimmed_text_corrected = _run(untrimmed_text)
 check_bronze_sales_dates = _run(bronze_sales_dates)
 
+
+
+# Reference SQL (DuckDB dialect) for the checks, over the layer CTEs of strata.plans.star.
+def _sql(select: str) -> str:
+    from strata.plans.star import with_layers
+    return with_layers(select)
+
+
+CUSTOMER_ID_KEYS_SQL = _sql("SELECT cst_id, count(*) AS row_count FROM s_customers GROUP BY cst_id "
+                            "HAVING count(*) > 1 OR cst_id IS NULL")
+CUSTOMER_KEY_SPACES_SQL = _sql("SELECT cst_key FROM s_customers WHERE rtrim(cst_key, ' ') != trim(cst_key, ' ')")
+MARITAL_STATUS_PROFILE_SQL = _sql("SELECT min(cst_marital_status) AS cst_marital_status FROM s_customers "
+                                  "GROUP BY upper(rtrim(cst_marital_status, ' '))")
+PRODUCT_ID_KEYS_SQL = _sql("SELECT prd_id, count(*) AS row_count FROM s_products GROUP BY prd_id "
+                           "HAVING count(*) > 1 OR prd_id IS NULL")
+PRODUCT_NAME_SPACES_SQL = _sql("SELECT prd_nm FROM s_products WHERE rtrim(prd_nm, ' ') != trim(prd_nm, ' ')")
+PRODUCT_COST_SQL = _sql("SELECT prd_cost FROM s_products WHERE prd_cost < 0 OR prd_cost IS NULL")
+PRODUCT_LINE_PROFILE_SQL = _sql("SELECT min(prd_line) AS prd_line FROM s_products GROUP BY upper(rtrim(prd_line, ' '))")
+PRODUCT_DATES_ORDER_SQL = _sql("SELECT * FROM s_products WHERE prd_end_dt < prd_start_dt")
+BRONZE_DUE_DATES_SQL = _sql(
+    "SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details WHERE sls_due_dt <= 0 "
+    "OR length(CAST(sls_due_dt AS VARCHAR)) != 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101")
+SALES_DATE_ORDER_SQL = _sql("SELECT * FROM s_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt")
+SALES_ARITHMETIC_SQL = _sql(
+    "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM s_sales "
+    "WHERE CAST(sls_sales AS BIGINT) != CAST(sls_quantity AS BIGINT) * sls_price OR sls_sales IS NULL "
+    "OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0")
+BIRTHDATES_SQL = _sql("SELECT DISTINCT bdate FROM s_demographics "
+                      "WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'")
+ERP_GENDER_PROFILE_SQL = _sql("SELECT min(gen) AS gen FROM s_demographics GROUP BY upper(rtrim(gen, ' '))")
+COUNTRY_PROFILE_SQL = _sql("SELECT min(cntry) AS cntry FROM s_locations GROUP BY upper(rtrim(cntry, ' '))")
+CATEGORY_SPACES_SQL = _sql(
+    "SELECT id, cat, subcat, maintenance FROM s_categories WHERE rtrim(cat, ' ') != trim(cat, ' ') "
+    "OR rtrim(subcat, ' ') != trim(subcat, ' ') OR rtrim(maintenance, ' ') != trim(maintenance, ' ')")
+MAINTENANCE_PROFILE_SQL = _sql("SELECT min(maintenance) AS maintenance FROM s_categories "
+                               "GROUP BY upper(rtrim(maintenance, ' '))")
+GOLD_CUSTOMER_KEYS_SQL = _sql("SELECT customer_key, count(*) AS duplicate_count FROM g_dim_customers "
+                              "GROUP BY customer_key HAVING count(*) > 1")
+GOLD_PRODUCT_KEYS_SQL = _sql("SELECT product_key, count(*) AS duplicate_count FROM g_dim_products "
+                             "GROUP BY product_key HAVING count(*) > 1")
+FACT_ORPHANS_SQL = _sql(
+    "SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date, "
+    "sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_sales AS sales_amount, sls_quantity AS quantity, "
+    "sls_price AS price, customer_id, product_number FROM g_star WHERE customer_key IS NULL OR product_key IS NULL")
+PRODUCT_CATEGORY_LINKS_SQL = _sql(
+    "SELECT min(cat_id) AS cat_id, count(*) AS product_count FROM s_products p WHERE prd_end_dt IS NULL AND NOT EXISTS "
+    "(SELECT 1 FROM s_categories c WHERE upper(rtrim(c.id, ' ')) = upper(rtrim(p.cat_id, ' '))) "
+    "GROUP BY upper(rtrim(cat_id, ' '))")
+UNTRIMMED_TEXT_SQL = _sql(
+    "SELECT 'crm_cust_info' AS table_name, 'cst_key' AS column_name, cst_key AS value FROM s_customers "
+    "WHERE cst_key != trim(cst_key, ' ') UNION ALL "
+    "SELECT 'crm_prd_info', 'prd_nm', prd_nm FROM s_products WHERE prd_nm != trim(prd_nm, ' ') UNION ALL "
+    "SELECT 'erp_px_cat_g1v2', 'cat', cat FROM s_categories WHERE cat != trim(cat, ' ') UNION ALL "
+    "SELECT 'erp_px_cat_g1v2', 'subcat', subcat FROM s_categories WHERE subcat != trim(subcat, ' ') UNION ALL "
+    "SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM s_categories WHERE maintenance != trim(maintenance, ' ')")
