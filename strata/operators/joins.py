@@ -3,17 +3,14 @@
 ``skew_left_join`` finds the heavy keys of one side with a partially
 aggregated count, then spreads each heavy key over several salt buckets,
 copying the other side's rows for that key into every bucket. Keys below
-the threshold join unchanged. The heavy-key table is bounded: with the
-threshold at ``total / max_hot_keys`` no more than ``max_hot_keys`` keys
-can reach it, so it is safe to broadcast.
+the threshold join unchanged. The heavy-key table holds at most
+``max_hot_keys`` rows (a distributed top-k), so it is safe to broadcast.
 
 ``join_lookup`` broadcasts a lookup only after counting it.
 """
 
 from __future__ import annotations
 
-import math
-
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +31,17 @@ def join_lookup(base: DataFrame, lookup: DataFrame, on: Column, how: str = "left
 
 
 def _hot_keys(side: DataFrame, key: str, min_hot_rows: int, rows_per_split: int, max_hot_keys: int) -> DataFrame:
-    total = side.count()
-    threshold = max(min_hot_rows, math.ceil(total / max_hot_keys), 2)
-    return (side.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= threshold)
-            .select(key, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits")))
+    """The heaviest keys holding at least ``min_hot_rows`` rows, at most ``max_hot_keys`` of them.
+
+    Counting combines map-side and the top keys come from a distributed
+    top-k, so the result is bounded by ``max_hot_keys`` rows. Keys past that
+    bound are not dropped: they take the ordinary join path.
+    """
+    counts = (side.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+              .where(F.col("_rows") >= max(min_hot_rows, 2)))
+    top = counts.orderBy(F.col("_rows").desc()).limit(max_hot_keys)
+    return top.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits"))
 
 
 def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
