@@ -47,6 +47,7 @@ def _hot_keys(side: DataFrame, key: str, min_hot_rows: int, rows_per_split: int,
 def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                    hot_side: str = "left", seed: int = 7, salt_source: str | None = None,
                    extra: Callable[[str, str], Column] | None = None,
+                   heavy_source: tuple[DataFrame, Column] | None = None,
                    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
@@ -65,6 +66,10 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     ``extra(left_alias, right_alias)`` adds a non-equi condition to the
     match (for example a date range); it is allowed with ``hot_side='left'``
     only, where every left row still meets all right rows of its key.
+
+    ``heavy_source=(df, key)`` counts heavy keys on ``df`` instead of the
+    heavy side itself: useful when that side is the output of an earlier
+    join and the same keys can be counted on the table it came from.
     """
     lk = left.withColumn("_jk", left_key)
     rk = right.withColumn("_jk", right_key)
@@ -80,8 +85,13 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
             cond = cond & (F.col(f"{a}._salt") == F.col(f"{b}._salt"))
         return cond & extra(a, b) if extra is not None else cond
 
+    def heavy(side: DataFrame) -> DataFrame:
+        if heavy_source is not None:
+            side = heavy_source[0].select(heavy_source[1].alias("_jk"))
+        return F.broadcast(_hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
+
     if hot_side == "left":
-        hot = F.broadcast(_hot_keys(lk, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
+        hot = heavy(lk)
         if salt_source is not None:
             spread = F.pmod(F.col(salt_source), F.col("_splits")).cast("int")
         else:
@@ -97,7 +107,7 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         raise ValueError("hot_side must be 'left' or 'right'")
     if extra is not None:
         raise ValueError("an extra join condition needs hot_side='left'")
-    hot = F.broadcast(_hot_keys(rk, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
+    hot = heavy(rk)
     cold_right = rk.join(hot, "_jk", "left_anti").alias("cr")
     cold_left = lk.join(hot, "_jk", "left_anti").alias("cl")
     cold = cold_left.join(cold_right, on("cl", "cr", False), "left").select(*pick("cl", "cr"))

@@ -18,6 +18,7 @@ from strata.functions.text import norm
 from strata.operators.ranking import rank_counts
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.plans.star import Layers
+from strata.session import checkpoint_root
 
 PIVOT_YEARS = [2019, 2020, 2021, 2022, 2023, 2024]
 TOP_N = 10
@@ -149,7 +150,14 @@ def rfm_base(lay: Layers, as_of: _dt.date) -> DataFrame:
 
 
 def rfm_scores(lay: Layers, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    base = rfm_base(lay, as_of)
+    """Quintile-style scores: 1 + floor(5 x customers ranked below / all customers).
+
+    The per-customer base (one row per customer, far smaller than the
+    sales) is checkpointed once, since the three rank counts and the total
+    all read it.
+    """
+    checkpoint_root(lay.spark)
+    base = rfm_base(lay, as_of).checkpoint(eager=True)
     ranked = rank_counts(rank_counts(rank_counts(base, "recency_days", "r", **lay.skew), "frequency", "f", **lay.skew),
                          "monetary", "m", **lay.skew)
     ranked = ranked.crossJoin(_scalar(base, F.count(F.lit(1)), "_n"))

@@ -110,8 +110,8 @@ def sales_star(sales: DataFrame, products: DataFrame, customers: DataFrame,
     j = skew_left_join(s, p, norm("sls_prd_key"), norm("_p_number"), hot_side="left",
                        salt_source="_rnd", **skew).drop("_p_number")
     c = customers.select(F.col("customer_id").alias("_c_id"), *customer_cols, F.lit(True).alias("_customer_hit"))
-    j = skew_left_join(j, c, F.col("sls_cust_id"), F.col("_c_id"), hot_side="left",
-                       salt_source="_rnd", **skew).drop("_c_id", "_rnd")
+    j = skew_left_join(j, c, F.col("sls_cust_id"), F.col("_c_id"), hot_side="left", salt_source="_rnd",
+                       heavy_source=(sales, F.col("sls_cust_id")), **skew).drop("_c_id", "_rnd")
     return j
 
 
