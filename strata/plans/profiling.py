@@ -256,3 +256,117 @@ customer_record_history = _run(record_history)
 customer_identity_crosswalk = _run(identity_crosswalk)
 fact_sales_point_in_time = _run(point_in_time)
 sales_validation_quarantine = _run(lambda lay: sales_validation(lay)[1])
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over the layer CTEs of strata.plans.star.
+def _sql(select: str) -> str:
+    from strata.plans.star import with_layers
+    return with_layers(select)
+
+
+def _column_profile_select() -> str:
+    parts = []
+    for table in FEED_ORDER:
+        for field in BRONZE[table].fields:
+            c = field.name
+            if isinstance(field.dataType, StringType):
+                lengths = (f"CAST(min(length({c})) AS INTEGER) AS min_length, "
+                           f"CAST(max(length({c})) AS INTEGER) AS max_length, "
+                           f"count(*) FILTER (WHERE starts_with({c}, ' ') OR ends_with({c}, ' ')) AS padded_count")
+            else:
+                lengths = ("CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length, "
+                           "CAST(0 AS BIGINT) AS padded_count")
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                         f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, {lengths} "
+                         f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _sql(_column_profile_select())
+DUPLICATE_ROWS_SQL = _sql(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, count(*) AS distinct_rows, "
+    f"count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(coalesce(sum(n), 0) AS BIGINT) - count(*) AS surplus_rows "
+    f"FROM (SELECT count(*) AS n FROM {t} GROUP BY {', '.join(columns(BRONZE[t]))}) g" for t in FEED_ORDER))
+
+
+def _link_sql(name: str, refs: str, ref: str, targets: str, target: str) -> str:
+    return (f"SELECT '{name}' AS link, count(*) AS rows, count(*) FILTER (WHERE r IS NULL) AS null_refs, "
+            f"count(*) FILTER (WHERE r IS NOT NULL AND n IS NULL) AS missing, count(*) FILTER (WHERE n > 1) AS multiple "
+            f"FROM (SELECT {ref} AS r FROM {refs}) a LEFT JOIN (SELECT {target} AS k, count(*) AS n FROM {targets} "
+            f"WHERE {target} IS NOT NULL GROUP BY 1) b ON a.r = b.k")
+
+
+def _n(c: str) -> str:
+    return f"upper(rtrim({c}, ' '))"
+
+
+_CURRENT = "(SELECT * FROM s_products WHERE prd_end_dt IS NULL) cur"
+REFERENTIAL_INTEGRITY_SQL = _sql(" UNION ALL ".join([
+    _link_sql("sales_customer", "s_sales", "sls_cust_id", "s_customers", "cst_id"),
+    _link_sql("sales_product", "s_sales", _n("sls_prd_key"), _CURRENT, _n("prd_key")),
+    _link_sql("product_category", _CURRENT, _n("cat_id"), "s_categories", _n("id")),
+    _link_sql("demographics_customer", "s_demographics", _n("cid"), "s_customers", _n("cst_key")),
+    _link_sql("location_customer", "s_locations", _n("cid"), "s_customers", _n("cst_key")),
+    _link_sql("customer_demographics", "s_customers", _n("cst_key"), "s_demographics", _n("cid")),
+    _link_sql("customer_location", "s_customers", _n("cst_key"), "s_locations", _n("cid")),
+]))
+LAYER_ROW_RECONCILIATION_SQL = _sql(
+    "SELECT 'customers' AS flow, (SELECT count(*) FROM crm_cust_info) AS raw_rows, "
+    "(SELECT count(*) FROM s_customers) AS silver_rows, (SELECT count(*) FROM g_customer_rows) AS gold_rows, "
+    "(SELECT count(*) FROM crm_cust_info WHERE cst_id IS NULL) AS null_key_dropped, "
+    "(SELECT count(*) FROM crm_cust_info WHERE cst_id IS NOT NULL) - (SELECT count(*) FROM s_customers) "
+    "AS superseded_dropped, CAST(0 AS BIGINT) AS history_dropped, "
+    "(SELECT count(*) FROM g_customer_rows) - (SELECT count(*) FROM s_customers) AS multiplied "
+    "UNION ALL SELECT 'products', (SELECT count(*) FROM crm_prd_info), (SELECT count(*) FROM s_products), "
+    "(SELECT count(*) FROM g_product_rows), 0, 0, (SELECT count(*) FROM s_products WHERE prd_end_dt IS NOT NULL), "
+    "(SELECT count(*) FROM g_product_rows) - (SELECT count(*) FROM s_products WHERE prd_end_dt IS NULL) "
+    "UNION ALL SELECT 'sales', (SELECT count(*) FROM crm_sales_details), (SELECT count(*) FROM s_sales), "
+    "(SELECT count(*) FROM g_star), 0, 0, 0, (SELECT count(*) FROM g_star) - (SELECT count(*) FROM s_sales)")
+CUSTOMER_RECORD_HISTORY_SQL = _sql(
+    "WITH r AS (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL), "
+    "v AS (SELECT *, row_number() OVER w AS version, lead(cst_create_date) OVER w AS next_date, "
+    " lead(1) OVER w IS NULL AS is_current FROM r WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date "
+    " ASC NULLS FIRST, cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST, "
+    " cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST)) "
+    "SELECT cst_id, CAST(version AS INTEGER) AS version, cst_key, trim(cst_firstname, ' ') AS cst_firstname, "
+    "trim(cst_lastname, ' ') AS cst_lastname, "
+    "CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END "
+    "AS cst_marital_status, CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' "
+    "ELSE 'n/a' END AS cst_gndr, cst_create_date AS valid_from, next_date - 1 AS valid_to, is_current FROM v")
+CUSTOMER_IDENTITY_CROSSWALK_SQL = _sql(
+    "WITH e AS (SELECT cid, 1 AS d, 0 AS l FROM s_demographics UNION ALL SELECT cid, 0, 1 FROM s_locations), "
+    "k AS (SELECT upper(rtrim(cid, ' ')) AS k, min(cid) AS cid, CAST(sum(d) AS BIGINT) AS dr, "
+    " CAST(sum(l) AS BIGINT) AS lr FROM e GROUP BY 1) "
+    "SELECT c.cst_id, c.cst_key, coalesce(k.dr, 0) AS demographics_rows, coalesce(k.lr, 0) AS location_rows, "
+    "CASE WHEN coalesce(k.dr, 0) > 0 AND coalesce(k.lr, 0) > 0 THEN 'complete' "
+    " WHEN coalesce(k.dr, 0) = 0 AND coalesce(k.lr, 0) = 0 THEN 'crm_only' "
+    " WHEN coalesce(k.dr, 0) = 0 THEN 'no_demographics' ELSE 'no_location' END AS status "
+    "FROM s_customers c LEFT JOIN k ON upper(rtrim(c.cst_key, ' ')) = k.k "
+    "UNION ALL SELECT CAST(NULL AS BIGINT), cid, dr, lr, 'erp_only' FROM k "
+    "WHERE k.k IS NULL OR k.k NOT IN (SELECT upper(rtrim(cst_key, ' ')) FROM s_customers WHERE cst_key IS NOT NULL)")
+FACT_SALES_POINT_IN_TIME_SQL = _sql(
+    "SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_cust_id AS customer_id, "
+    "s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity, p.prd_id, p.cat_id, "
+    "p.prd_cost AS unit_cost, CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS margin "
+    "FROM s_sales s LEFT JOIN s_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' ')) "
+    "AND p.prd_start_dt <= s.sls_order_dt AND s.sls_order_dt <= coalesce(p.prd_end_dt, s.sls_order_dt)")
+
+
+def _raw_date(c: str) -> str:
+    return (f"CASE WHEN {c} = 0 OR length(CAST({c} AS VARCHAR)) != 8 THEN NULL "
+            f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
+
+
+SALES_VALIDATION_QUARANTINE_SQL = _sql(
+    "WITH t AS (SELECT r.*, list_filter([CASE WHEN sls_ord_num IS NULL THEN 'order_number' END, "
+    " CASE WHEN sls_cust_id IS NULL OR sls_cust_id NOT IN (SELECT cst_id FROM s_customers) THEN 'customer' END, "
+    " CASE WHEN sls_prd_key IS NULL OR upper(rtrim(sls_prd_key, ' ')) NOT IN "
+    "  (SELECT upper(rtrim(prd_key, ' ')) FROM s_products WHERE prd_key IS NOT NULL) THEN 'product' END, "
+    f" CASE WHEN ({_raw_date('sls_order_dt')}) IS NULL THEN 'order_date' END, "
+    f" CASE WHEN coalesce(({_raw_date('sls_order_dt')}) > ({_raw_date('sls_ship_dt')}), false) "
+    f"  OR coalesce(({_raw_date('sls_order_dt')}) > ({_raw_date('sls_due_dt')}), false) THEN 'date_order' END, "
+    " CASE WHEN sls_quantity IS NULL OR sls_quantity <= 0 THEN 'quantity' END, "
+    " CASE WHEN coalesce(sls_sales IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_price <= 0 "
+    "  OR CAST(sls_sales AS BIGINT) != CAST(sls_quantity AS BIGINT) * sls_price, false) THEN 'amount' END], "
+    " lambda x: x IS NOT NULL) AS reasons FROM crm_sales_details r) "
+    "SELECT * FROM t WHERE len(reasons) > 0")

@@ -329,3 +329,49 @@ UNTRIMMED_TEXT_SQL = _sql(
     "SELECT 'erp_px_cat_g1v2', 'cat', cat FROM s_categories WHERE cat != trim(cat, ' ') UNION ALL "
     "SELECT 'erp_px_cat_g1v2', 'subcat', subcat FROM s_categories WHERE subcat != trim(subcat, ' ') UNION ALL "
     "SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM s_categories WHERE maintenance != trim(maintenance, ' ')")
+DIM_NATURAL_KEYS_SQL = _sql(
+    "SELECT 'customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS row_count "
+    "FROM g_customer_rows GROUP BY customer_id HAVING count(*) > 1 UNION ALL "
+    "SELECT 'products', min(product_number), count(*) FROM g_product_rows "
+    "GROUP BY upper(rtrim(product_number, ' ')) HAVING count(*) > 1")
+ERP_ID_UNIQUENESS_SQL = _sql(
+    "SELECT 'demographics' AS source, min(cid) AS cid, count(*) AS row_count, "
+    "count(DISTINCT (cid, bdate, gen)) AS distinct_rows FROM s_demographics GROUP BY upper(rtrim(cid, ' ')) "
+    "HAVING count(*) > 1 UNION ALL SELECT 'locations', min(cid), count(*), count(DISTINCT (cid, cntry)) "
+    "FROM s_locations GROUP BY upper(rtrim(cid, ' ')) HAVING count(*) > 1")
+BRONZE_SALES_DATES_SQL = _sql(
+    "SELECT sls_ord_num, column_name, value, CASE WHEN value = 0 THEN 'zero' "
+    " WHEN length(CAST(value AS VARCHAR)) != 8 THEN 'length' "
+    " WHEN try_strptime(CAST(value AS VARCHAR), '%Y%m%d') IS NULL THEN 'invalid' "
+    " WHEN value < 19000101 OR value > 20500101 THEN 'range' END AS reason "
+    "FROM (UNPIVOT (SELECT sls_ord_num, sls_order_dt, sls_ship_dt, sls_due_dt FROM crm_sales_details) "
+    " ON sls_order_dt, sls_ship_dt, sls_due_dt INTO NAME column_name VALUE value) u "
+    "WHERE value IS NOT NULL AND (value = 0 OR length(CAST(value AS VARCHAR)) != 8 "
+    " OR try_strptime(CAST(value AS VARCHAR), '%Y%m%d') IS NULL OR value < 19000101 OR value > 20500101)")
+
+
+
+def _report_sql() -> str:
+    checks = {
+        "check_customer_id_keys": CUSTOMER_ID_KEYS_SQL, "check_customer_key_spaces": CUSTOMER_KEY_SPACES_SQL,
+        "profile_marital_status": MARITAL_STATUS_PROFILE_SQL, "check_product_id_keys": PRODUCT_ID_KEYS_SQL,
+        "check_product_name_spaces": PRODUCT_NAME_SPACES_SQL, "check_product_cost": PRODUCT_COST_SQL,
+        "profile_product_line": PRODUCT_LINE_PROFILE_SQL, "check_product_dates_order": PRODUCT_DATES_ORDER_SQL,
+        "check_bronze_due_dates": BRONZE_DUE_DATES_SQL, "check_sales_date_order": SALES_DATE_ORDER_SQL,
+        "check_sales_arithmetic": SALES_ARITHMETIC_SQL, "check_birthdates": BIRTHDATES_SQL,
+        "profile_erp_gender": ERP_GENDER_PROFILE_SQL, "profile_countries": COUNTRY_PROFILE_SQL,
+        "check_category_spaces": CATEGORY_SPACES_SQL, "profile_maintenance": MAINTENANCE_PROFILE_SQL,
+        "check_gold_customer_keys": GOLD_CUSTOMER_KEYS_SQL, "check_gold_product_keys": GOLD_PRODUCT_KEYS_SQL,
+        "fact_orphans": FACT_ORPHANS_SQL,
+    }
+    parts = []
+    for name, table, _ in SOURCE_CHECKS:
+        profile = name.startswith("profile_")
+        passed = "CAST(NULL AS BOOLEAN)" if profile else "count(*) = 0"
+        parts.append(f"SELECT '{name}' AS check_name, '{table}' AS table_name, "
+                     f"'{'profile' if profile else 'assertion'}' AS kind, count(*) AS n_rows, {passed} AS passed "
+                     f"FROM ({checks[name]}) q")
+    return " UNION ALL ".join(parts)
+
+
+QUALITY_REPORT_SQL = _report_sql()

@@ -224,7 +224,9 @@ g_star AS (
 
 
 def with_layers(select: str) -> str:
-    """A query over the layer CTEs."""
+    """A query over the layer CTEs; a query starting with WITH adds its own CTEs after them."""
+    if select.startswith("WITH "):
+        return "WITH " + LAYER_CTES_SQL.strip() + ",\n" + select[len("WITH "):]
     return "WITH " + LAYER_CTES_SQL.strip() + "\n" + select
 
 
@@ -244,3 +246,19 @@ FACT_SALES_SQL = with_layers(
     "SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date, "
     "sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_sales AS sales_amount, sls_quantity AS quantity, "
     "sls_price AS price FROM g_star")
+SILVER_SALES_CORRECTED_SQL = "SELECT sls_ord_num, sls_prd_key, sls_cust_id, " + ", ".join(
+    f"CASE WHEN {c} = 0 OR length(CAST({c} AS VARCHAR)) != 8 THEN NULL "
+    f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}"
+    for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) + (
+    ", CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(nullif(sls_price, 0)) "
+    "THEN sls_quantity * abs(nullif(sls_price, 0)) ELSE sls_sales END AS sls_sales, sls_quantity, "
+    "CASE WHEN sls_price IS NOT NULL AND sls_price != 0 THEN abs(sls_price) "
+    "WHEN sls_sales > 0 THEN CAST(trunc(sls_sales / nullif(sls_quantity, 0)) AS INTEGER) END AS sls_price, "
+    "localtimestamp AS dwh_create_date FROM crm_sales_details")
+DIM_PRODUCTS_HISTORY_SQL = with_layers(
+    "SELECT row_number() OVER (ORDER BY p.prd_key NULLS FIRST, p.prd_start_dt NULLS FIRST, p.prd_id NULLS FIRST) "
+    "AS product_version_key, p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, "
+    "p.cat_id AS category_id, c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS product_cost, "
+    "p.prd_line AS product_line, p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, "
+    "p.prd_end_dt IS NULL AS is_current "
+    "FROM s_products p LEFT JOIN s_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))")

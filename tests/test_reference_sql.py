@@ -10,10 +10,12 @@ import math
 import duckdb
 import pytest
 
-from strata.plans import quality, star
+from strata.plans import analytics, loads, profiling, quality, star
+from strata.streaming import jobs as streams
 
 FEEDS = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
-KEYS = {"customer_key", "product_key"}
+KEYS = {"customer_key", "product_key", "product_version_key"}
+DENSE = {"dim_customers", "dim_products", "dim_products_history"}
 
 CASES = {
     "silver_customers": (star.silver_customers, star.SILVER_CUSTOMERS_SQL),
@@ -46,12 +48,51 @@ CASES = {
     "fact_orphans": (quality.fact_orphans, quality.FACT_ORPHANS_SQL),
     "check_product_category_links": (quality.check_product_category_links, quality.PRODUCT_CATEGORY_LINKS_SQL),
     "check_untrimmed_text_corrected": (quality.check_untrimmed_text_corrected, quality.UNTRIMMED_TEXT_SQL),
+    "check_dim_natural_keys": (quality.check_dim_natural_keys, quality.DIM_NATURAL_KEYS_SQL),
+    "check_erp_id_uniqueness": (quality.check_erp_id_uniqueness, quality.ERP_ID_UNIQUENESS_SQL),
+    "check_bronze_sales_dates": (quality.check_bronze_sales_dates, quality.BRONZE_SALES_DATES_SQL),
+    "quality_report": (quality.quality_report, quality.QUALITY_REPORT_SQL),
+    "silver_sales_corrected": (star.silver_sales_corrected, star.SILVER_SALES_CORRECTED_SQL),
+    "dim_products_history": (star.dim_products_history, star.DIM_PRODUCTS_HISTORY_SQL),
+    "sales_validation_quarantine": (profiling.sales_validation_quarantine, profiling.SALES_VALIDATION_QUARANTINE_SQL),
+    "column_profile_all_feeds": (profiling.column_profile_all_feeds, profiling.COLUMN_PROFILE_SQL),
+    "duplicate_row_report": (profiling.duplicate_row_report, profiling.DUPLICATE_ROWS_SQL),
+    "referential_integrity_report": (profiling.referential_integrity_report, profiling.REFERENTIAL_INTEGRITY_SQL),
+    "layer_row_reconciliation": (profiling.layer_row_reconciliation, profiling.LAYER_ROW_RECONCILIATION_SQL),
+    "customer_record_history": (profiling.customer_record_history, profiling.CUSTOMER_RECORD_HISTORY_SQL),
+    "fact_sales_point_in_time": (profiling.fact_sales_point_in_time, profiling.FACT_SALES_POINT_IN_TIME_SQL),
+    "customer_identity_crosswalk": (profiling.customer_identity_crosswalk, profiling.CUSTOMER_IDENTITY_CROSSWALK_SQL),
+    "sales_by_category_month": (analytics.sales_by_category_month, analytics.SALES_BY_CATEGORY_MONTH_SQL),
+    "sales_by_country_year": (analytics.sales_by_country_year, analytics.SALES_BY_COUNTRY_YEAR_SQL),
+    "top_products_by_category": (analytics.top_products_by_category, analytics.TOP_PRODUCTS_BY_CATEGORY_SQL),
+    "customer_lifetime_value": (analytics.customer_lifetime_value, analytics.CUSTOMER_LIFETIME_VALUE_SQL),
+    "customer_rfm_scores": (analytics.customer_rfm_scores, analytics.CUSTOMER_RFM_SCORES_SQL),
+    "monthly_cohort_retention": (analytics.monthly_cohort_retention, analytics.MONTHLY_COHORT_RETENTION_SQL),
+    "shipping_lead_times": (analytics.shipping_lead_times, analytics.SHIPPING_LEAD_TIMES_SQL),
+    "order_summaries": (analytics.order_summaries, analytics.ORDER_SUMMARIES_SQL),
+    "product_pairs_bought_together": (analytics.product_pairs_bought_together,
+                                      analytics.PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL),
+    "sales_by_gender_age_band": (analytics.sales_by_gender_age_band, analytics.SALES_BY_GENDER_AGE_BAND_SQL),
+    "daily_revenue_running_totals": (analytics.daily_revenue_running_totals,
+                                     analytics.DAILY_REVENUE_RUNNING_TOTALS_SQL),
+    "category_yoy_growth": (analytics.category_yoy_growth, analytics.CATEGORY_YOY_GROWTH_SQL),
+    "customer_purchase_intervals": (analytics.customer_purchase_intervals, analytics.CUSTOMER_PURCHASE_INTERVALS_SQL),
+    "new_vs_returning_monthly": (analytics.new_vs_returning_monthly, analytics.NEW_VS_RETURNING_MONTHLY_SQL),
+    "category_year_pivot": (analytics.category_year_pivot, analytics.CATEGORY_YEAR_PIVOT_SQL),
+    "category_subcategory_rollup": (analytics.category_subcategory_rollup, analytics.CATEGORY_SUBCATEGORY_ROLLUP_SQL),
+    "load_silver_tables": (loads.load_silver_tables, loads.LOAD_SILVER_TABLES_SQL),
+    "publish_gold_star": (loads.publish_gold_star, loads.PUBLISH_GOLD_STAR_SQL),
+    "stream_sales_dedup_ingest": (streams.stream_sales_dedup_ingest, streams.STREAM_SALES_DEDUP_INGEST_SQL),
+    "stream_daily_revenue": (streams.stream_daily_revenue, streams.STREAM_DAILY_REVENUE_SQL),
+    "stream_customer_upsert": (streams.stream_customer_upsert, streams.STREAM_CUSTOMER_UPSERT_SQL),
 }
 
 
 def _norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return (0, "")
+    if isinstance(v, float):
+        return (1, f"{v:.9g}")
     return (1, repr(v))
 
 
@@ -79,7 +120,7 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     compared = [c for c in got_df.columns if c != "dwh_create_date" and c not in KEYS]
     assert _rows(got, compared) == _rows(want, compared)
     for key in KEYS & set(got_df.columns):
-        if name in ("dim_customers", "dim_products"):
+        if name in DENSE:
             assert sorted(r[key] for r in got) == list(range(1, len(got) + 1))
         else:
             assert sorted(r[key] is None for r in got) == sorted(r[key] is None for r in want)
