@@ -81,42 +81,46 @@ def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RA
                     max_iterations: int = RANK_MAX_ITERATIONS) -> DataFrame:
     """Damped random-walk (PageRank) score of products in the bought-together graph.
 
-    Edges are weighted by the orders holding both products. Each iteration
-    is one join of edges with scores and one aggregation, checkpointed so
-    the lineage stays one iteration long. Iteration stops when the largest
-    score change falls below ``tolerance`` (one scalar per iteration
-    reaches the driver).
+    The edge weight of two products is the number of orders holding both,
+    and a product's total weight W is the sum over its orders of (products
+    in the order - 1). The walk never materializes product pairs: with
+    v(j) = score(j) / W(j) and S(o) the sum of v over order o, the flow into
+    product i is the sum over its orders of S(o) - v(i). Each iteration is
+    two joins and two aggregations over the (order, product) incidence
+    table, so the work is linear in order lines even when one order holds
+    many products. Scores are checkpointed each iteration; iteration stops
+    when the largest change falls below ``tolerance`` (one scalar per
+    iteration reaches the driver).
     """
-    from strata.plans.analytics import pairs_bought_together
+    from strata.plans.analytics import order_products
 
     spark = lay.spark
     checkpoint_root(spark)
-    pairs = pairs_bought_together(lay, min_orders=1).select("product_a", "product_b", "orders_together")
-    edges = (pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"),
-                          F.col("orders_together").cast("double").alias("w"))
-             .unionByName(pairs.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"),
-                                       F.col("orders_together").cast("double").alias("w"))))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_total"))
-    transitions = (edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p"))
-                   .checkpoint(eager=True))
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
+    op = order_products(lay)
+    sizes = op.groupBy("order_key").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
+    incidence = op.join(sizes, "order_key").checkpoint(eager=True)
+    nodes = (incidence.groupBy("product")
+             .agg(F.count(F.lit(1)).alias("_deg"), F.sum(F.col("_size") - 1).cast("double").alias("_weight"))
+             .checkpoint(eager=True))
+    incidence = incidence.select("order_key", "product")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_key string, score double")
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for i in range(1, max_iterations + 1):
-        flow = (transitions.join(scores, transitions["src"] == scores["node"])
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        nxt = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
-               .select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                       .alias("score")))
-        nxt = nxt.checkpoint(eager=True)
-        change = (nxt.alias("a").join(scores.alias("b"), "node")
+    scores = nodes.select("product", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    for _ in range(max_iterations):
+        v = scores.join(nodes, "product").select("product", "_deg", (F.col("score") / F.col("_weight")).alias("v"))
+        per_order = incidence.join(v, "product").groupBy("order_key").agg(F.sum("v").alias("_order_sum"))
+        inflow = incidence.join(per_order, "order_key").groupBy("product").agg(F.sum("_order_sum").alias("_in"))
+        nxt = (v.join(inflow, "product", "left")
+               .select("product", (F.lit((1 - damping) / n) + F.lit(damping) * (
+                   F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_deg") * F.col("v"))).alias("score"))
+               .checkpoint(eager=True))
+        change = (nxt.alias("a").join(scores.alias("b"), "product")
                   .agg(F.max(F.abs(F.col("a.score") - F.col("b.score"))).alias("d")).first()["d"])
         scores = nxt
         if change is not None and change < tolerance:
             break
-    return scores.select(F.col("node").alias("product_key"), "score")
+    return scores.select(F.col("product").alias("product_key"), "score")
 
 
 def customer_segments_model(lay: Layers, k: int = SEGMENTS, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
