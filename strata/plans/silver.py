@@ -17,7 +17,7 @@ from strata.functions.amounts import repair_amount, repair_price
 from strata.functions.dates import int_to_date, null_if_after
 from strata.functions.text import decode, decode_country, norm, remove_chars, split_key, strip_prefix, trim_spaces
 from strata.operators.latest import keep_latest
-from strata.operators.validity import next_start_end
+from strata.operators.validity import close_validity
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
@@ -55,9 +55,14 @@ def clean_customers(raw: DataFrame, load_time: _dt.datetime) -> DataFrame:
 
 
 def clean_products(raw: DataFrame, load_time: _dt.datetime) -> DataFrame:
-    """Split keys, default costs, decode lines and rebuild validity dates."""
+    """Split keys, default costs, decode lines and rebuild validity dates.
+
+    Validity is rebuilt over the raw key and raw start time, before the key
+    is split, and tolerates any number of repeated rows per key.
+    """
     cat_id, number = split_key("prd_key")
-    return raw.select(
+    closed = close_validity(raw, norm("prd_key"), "prd_start_dt", "prd_id", "_prd_end")
+    return closed.select(
         F.col("prd_id"),
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
@@ -65,7 +70,7 @@ def clean_products(raw: DataFrame, load_time: _dt.datetime) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        next_start_end(norm("prd_key"), "prd_start_dt", "prd_id").alias("prd_end_dt"),
+        F.col("_prd_end").alias("prd_end_dt"),
         load_stamp(load_time),
     )
 

@@ -88,3 +88,26 @@ def test_prefix_max_brute_force(spark):
         assert got[i] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_close_validity_with_many_copies_matches_window(spark):
+    import datetime as dt
+
+    from strata.operators.validity import close_validity, next_start_end
+
+    random.seed(13)
+    data = [(random.choice(["a", "A ", "b", None]), random.choice([1, 2, None]),
+             random.choice([None, dt.date(2020, 1, 1), dt.date(2021, 1, 1)]), random.choice(["x", "y"]))
+            for _ in range(200)]
+    data += [("a", 1, dt.date(2020, 1, 1), "x")] * 250  # one row repeated many times
+    df = spark.createDataFrame(data, "k string, id int, s date, other string")
+    got = close_validity(df, F.upper(F.rtrim("k")), "s", "id", "end", chunk_rows=7)
+    want = df.select("*", next_start_end(F.upper(F.rtrim("k")), "s", "id").alias("end"))
+    # Rows equal on key, start and tie-break may trade ends; compare per group as multisets of ends.
+    def groups(frame):
+        out = {}
+        for r in frame.collect():
+            out.setdefault((r["k"].rstrip().upper() if r["k"] else None, r["id"], r["s"]), []).append(r["end"])
+        return {k: sorted(v, key=lambda d: (d is not None, d)) for k, v in out.items()}
+    assert groups(got) == groups(want)
+    assert got.count() == df.count()
