@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from strata.schemas import BRONZE
-from strata.session import scratch_path
+from strata.session import apply_conf, scratch_path
 from strata.sources.tables import read_raw
 from strata.streaming import feeds
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    apply_conf(spark)
     schema = read_raw(spark, source_dir, table).schema
     return feeds.read_stream(spark, source_dir, schema, glob=f"{table}.parquet")
 
