@@ -251,11 +251,16 @@ def pairs_bought_together(lay: Layers, min_orders: int = 2) -> DataFrame:
     """Product pairs sharing orders.
 
     Each order's distinct products become a sorted array and its pairs are
-    generated JVM-side; an order holds a handful of lines, so the array stays
-    small.
+    generated JVM-side. An order holds one to six lines, so an order yields at
+    most fifteen pairs; products in fewer than ``min_orders`` orders are
+    dropped first since no pair with them can qualify.
     """
     op = order_products(lay)
-    baskets = op.groupBy("order_key").agg(F.array_sort(F.collect_list("product")).alias("items"))
+    # A pair can reach min_orders only if both products are in that many orders, so rarer
+    # products are dropped before baskets form.
+    frequent = op.groupBy("product").agg(F.count(F.lit(1)).alias("_orders")).where(F.col("_orders") >= min_orders)
+    baskets = (op.join(frequent.select("product"), "product", "left_semi")
+               .groupBy("order_key").agg(F.array_sort(F.collect_list("product")).alias("items")))
     pairs = baskets.select(F.explode(F.expr(
         "flatten(transform(items, (a, i) -> transform(slice(items, i + 2, greatest(size(items) - i - 1, 0)),"
         " b -> named_struct('product_a', a, 'product_b', b))))")).alias("p")).select("p.*")

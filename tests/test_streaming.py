@@ -91,3 +91,27 @@ def test_daily_revenue_equals_batch(spark):
         rev, n = totals.get(d, (0, 0))
         totals[d] = (rev + amount, n + 1)
     assert got == totals
+
+
+def test_restart_neither_loses_nor_repeats(spark):
+    rows = sales_rows(160, 5)
+    root = write_parts(spark, rows[:80], SALES, 2)
+    feeds.ingest_dedup(spark, stream_of(spark, root, SALES), f"{root}/out", f"{root}/ck")
+    feeds.late_lines_stream(spark, stream_of(spark, root, SALES), f"{root}/late", f"{root}/ck-late")
+    # More files arrive after the stop; the same checkpoints resume.
+    size = 40
+    for i, start in enumerate(range(80, len(rows), size)):
+        spark.createDataFrame(rows[start:start + size], SALES).coalesce(1).write.parquet(f"{root}/in/part{10 + i:03d}")
+    feeds.ingest_dedup(spark, stream_of(spark, root, SALES), f"{root}/out", f"{root}/ck")
+    feeds.late_lines_stream(spark, stream_of(spark, root, SALES), f"{root}/late", f"{root}/ck-late")
+    got = sorted(repr(tuple(r)) for r in spark.read.schema(SALES).parquet(f"{root}/out").collect())
+    assert got == sorted(repr(r) for r in set(rows))
+    late = feeds.late_lines_result(spark, f"{root}/late").count()
+    best, want = None, 0
+    for r in rows:
+        d = dt.datetime.strptime(str(r[3]), "%Y%m%d").date() if r[3] else None
+        if d is not None and best is not None and (best - d).days > 30:
+            want += 1
+        if d is not None:
+            best = d if best is None else max(best, d)
+    assert late == want
