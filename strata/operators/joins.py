@@ -108,14 +108,16 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     if extra is not None:
         raise ValueError("an extra join condition needs hot_side='left'")
     hot = heavy(rk)
-    cold_right = rk.join(hot, "_jk", "left_anti").alias("cr")
-    cold_left = lk.join(hot, "_jk", "left_anti").alias("cl")
-    cold = cold_left.join(cold_right, on("cl", "cr", False), "left").select(*pick("cl", "cr"))
-    # A heavy key has right rows by definition, so its left rows always match:
-    # an inner join over the salted buckets gives each left row every match once.
-    hl = lk.join(hot, "_jk", "inner").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))).drop("_splits").alias("hl")
-    hr = rk.join(hot, "_jk", "inner").withColumn(
-        "_salt", F.floor(F.rand(seed) * F.col("_splits")).cast("int")).drop("_splits").alias("hr")
-    heavy = hl.join(hr, on("hl", "hr", True), "inner").select(*pick("hl", "hr"))
-    return cold.unionByName(heavy)
+    # Left rows of a heavy key are copied into every bucket; right rows take one random bucket.
+    ls = lk.join(hot, "_jk", "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_splits").isNull(), F.array(F.lit(0)))
+                           .otherwise(F.sequence(F.lit(0), F.col("_splits") - 1)))).alias("hl")
+    rs = rk.join(hot, "_jk", "left").withColumn(
+        "_salt", F.when(F.col("_splits").isNull(), F.lit(0))
+        .otherwise(F.floor(F.rand(seed) * F.col("_splits")).cast("int"))).drop("_splits") \
+        .withColumn("_right_row", F.lit(True)).alias("hr")
+    joined = ls.join(rs, on("hl", "hr", True), "left")
+    # A heavy key has right rows in some bucket, so the copies that found none in their bucket
+    # are the only unmatched rows it produces; they are dropped. Other keys keep left-join rows.
+    kept = joined.where(F.col("hl._splits").isNull() | F.col("hr._right_row").isNotNull())
+    return kept.select(*pick("hl", "hr"))
