@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.plans.silver import DEFAULT_AS_OF
-from strata.schemas import columns, SILVER
 from strata.session import apply_conf, run_clock
 from strata.sources.tables import read_raw
 
@@ -143,8 +142,6 @@ def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_products_history(lay.silver("crm_prd_info"), lay.silver("erp_px_cat_g1v2"))
 
 
-SILVER_COLUMNS = {name: columns(schema) for name, schema in SILVER.items()}
-
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
 # The common table expressions build silver and gold; each query selects from them.
