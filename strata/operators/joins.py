@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.copies import content_hash, expand_copies
+
 DEFAULT_MIN_HOT_ROWS = 2_000_000
 DEFAULT_ROWS_PER_SPLIT = 500_000
 DEFAULT_MAX_HOT_KEYS = 1_000
@@ -44,8 +46,17 @@ def _hot_keys(side: DataFrame, key: str, min_hot_rows: int, rows_per_split: int,
     return top.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits"))
 
 
+def with_scan_salt(df: DataFrame, seed: int, name: str = "_rnd") -> DataFrame:
+    """Add a random non-negative integer column for ``skew_left_join(salt_source=...)``.
+
+    Call it on rows read straight from files (before any shuffle): a retried
+    task then reads the same rows in the same order and draws the same values.
+    """
+    return df.withColumn(name, (F.rand(seed) * F.lit(1 << 30)).cast("int"))
+
+
 def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                   hot_side: str = "left", seed: int = 7, salt_source: str | None = None,
+                   hot_side: str = "left", salt_source: str | None = None,
                    extra: Callable[[str, str], Column] | None = None,
                    heavy_source: tuple[DataFrame, Column] | None = None,
                    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
@@ -58,10 +69,12 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     whose heavy keys are split. Neither input may have columns named
     ``_jk``, ``_salt`` or ``_splits``.
 
-    Salts come from ``rand(seed)``, which repeats on a retried task only when
-    the salted side is read straight from files. When the heavy side comes
-    out of an earlier shuffle, pass ``salt_source``: a non-negative integer
-    column of that side drawn right after its scan, so retries reuse it.
+    By default the heavy side's rows for heavy keys collapse to distinct rows
+    with copy counts and take their bucket from a hash of their content, so
+    the buckets are the same on any retry and a group of identical rows is
+    one row until the final expansion. When the heavy side carries a random
+    integer drawn right after its file scan, pass it as ``salt_source`` to
+    skip the collapse: such a draw also repeats on retry.
 
     ``extra(left_alias, right_alias)`` adds a non-equi condition to the
     match (for example a date range); it is allowed with ``hot_side='left'``
@@ -90,12 +103,10 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
             side = heavy_source[0].select(heavy_source[1].alias("_jk"))
         return F.broadcast(_hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
 
-    if hot_side == "left":
+    if hot_side == "left" and salt_source is not None:
+        # Salts drawn at the scan: heavy rows spread without collapsing copies.
         hot = heavy(lk)
-        if salt_source is not None:
-            spread = F.pmod(F.col(salt_source), F.col("_splits")).cast("int")
-        else:
-            spread = F.floor(F.rand(seed) * F.col("_splits")).cast("int")
+        spread = F.pmod(F.col(salt_source), F.col("_splits")).cast("int")
         ls = lk.join(hot, "_jk", "left").withColumn(
             "_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(spread)).drop("_splits").alias("sl")
         rs = rk.join(hot, "_jk", "left").withColumn(
@@ -103,21 +114,33 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
                                .otherwise(F.sequence(F.lit(0), F.col("_splits") - 1)))).drop("_splits").alias("sr")
         return ls.join(rs, on("sl", "sr", True), "left").select(*pick("sl", "sr"))
 
-    if hot_side != "right":
+    if hot_side not in ("left", "right"):
         raise ValueError("hot_side must be 'left' or 'right'")
-    if extra is not None:
+    if hot_side == "right" and extra is not None:
         raise ValueError("an extra join condition needs hot_side='left'")
-    hot = heavy(rk)
-    # Left rows of a heavy key are copied into every bucket; right rows take one random bucket.
-    ls = lk.join(hot, "_jk", "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_splits").isNull(), F.array(F.lit(0)))
-                           .otherwise(F.sequence(F.lit(0), F.col("_splits") - 1)))).alias("hl")
-    rs = rk.join(hot, "_jk", "left").withColumn(
-        "_salt", F.when(F.col("_splits").isNull(), F.lit(0))
-        .otherwise(F.floor(F.rand(seed) * F.col("_splits")).cast("int"))).drop("_splits") \
-        .withColumn("_right_row", F.lit(True)).alias("hr")
-    joined = ls.join(rs, on("hl", "hr", True), "left")
-    # A heavy key has right rows in some bucket, so the copies that found none in their bucket
-    # are the only unmatched rows it produces; they are dropped. Other keys keep left-join rows.
-    kept = joined.where(F.col("hl._splits").isNull() | F.col("hr._right_row").isNotNull())
-    return kept.select(*pick("hl", "hr"))
+    hot = heavy(lk if hot_side == "left" else rk)
+    # Keys below the threshold join unchanged; their rows never meet a heavy key.
+    cl = lk.join(hot, "_jk", "left_anti").alias("cl")
+    cr = rk.join(hot, "_jk", "left_anti").alias("cr")
+    cold = cl.join(cr, on("cl", "cr", False), "left").select(*pick("cl", "cr"))
+    # Heavy keys: the heavy side's rows collapse to (row, copies) and take a bucket from a hash of
+    # their content, so a retried task puts every row in the same bucket; the other side's rows
+    # are copied into every bucket. Results expand back by the copy counts.
+    heavy_df, other_df = (lk, rk) if hot_side == "left" else (rk, lk)
+    heavy_cols = [c for c in heavy_df.columns]
+    collapsed = (heavy_df.join(hot, "_jk", "left_semi").groupBy(*heavy_cols).agg(F.count(F.lit(1)).alias("_copies"))
+                 .join(hot, "_jk")
+                 .withColumn("_salt", F.pmod(content_hash(heavy_cols), F.col("_splits")).cast("int"))
+                 .drop("_splits"))
+    copied = other_df.join(hot, "_jk").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))).drop("_splits")
+    if hot_side == "left":
+        hl, hr = collapsed.alias("hl"), copied.alias("hr")
+        joined = hl.join(hr, on("hl", "hr", True), "left")
+    else:
+        # A heavy key has right rows by definition, so every left row finds its matches in the
+        # buckets and an inner join gives each left row every match once.
+        hl, hr = copied.alias("hl"), collapsed.alias("hr")
+        joined = hl.join(hr, on("hl", "hr", True), "inner")
+    heavy_rows = expand_copies(joined.select(*pick("hl", "hr"), F.col("_copies")), "_copies")
+    return cold.unionByName(heavy_rows)

@@ -1,12 +1,17 @@
 """Dense surrogate keys 1..N without a single-partition window.
 
-A global ``row_number`` moves the whole table into one task. Instead the
-rows are range-partitioned on the ordering (plus a unique tie-breaker so one
-heavy ordering value can span partitions), sorted inside each partition and
-checkpointed, so the partition boundaries are fixed. Each row's position in
-its partition plus the row count of all earlier partitions gives its key.
-The offsets table has one row per partition, so broadcasting it is bounded
-by the partition count, not by the data.
+A global ``row_number`` moves the whole table into one task. Instead,
+identical rows are collapsed to (row, copies) by a map-side combined
+group-by, the distinct rows are range-partitioned on the ordering followed
+by every other column (a total, data-determined order, so one heavy
+ordering value still spans partitions), sorted inside each partition and
+checkpointed. A distinct row's first key is the number of rows before it:
+copies of the rows earlier in its partition plus the totals of all earlier
+partitions (one row per partition, so broadcasting them is bounded by the
+partition count). Its copies then take consecutive keys.
+
+Keys depend only on the data, so a rerun or a retried task gives the same
+keys.
 """
 
 from __future__ import annotations
@@ -14,30 +19,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.copies import DEFAULT_CHUNK_ROWS, expand_copies
 from strata.session import checkpoint_root
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def dense_key(df: DataFrame, order_by: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+def dense_key(df: DataFrame, order_by: list[Column], name: str, partitions: int | None = None,
+              chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add ``name``: 1..N with no gaps, ascending by ``order_by``.
 
-    Rows equal on ``order_by`` take consecutive keys in no fixed order.
+    Rows equal on ``order_by`` are ordered by their remaining columns
+    (ascending, NULL first); identical rows take consecutive keys.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    tie = F.col("_dk_tie").asc()
-    tagged = df.withColumn("_dk_tie", F.monotonically_increasing_id())
-    ordered = (tagged.repartitionByRange(n, *order_by, tie)
-               .sortWithinPartitions(*order_by, tie)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_dk_copies"))
+    total_order = list(order_by) + [F.col(c).asc_nulls_first() for c in cols]
+    ordered = (counted.repartitionByRange(n, *total_order)
+               .sortWithinPartitions(*total_order)
                .withColumn("_dk_pos", F.monotonically_increasing_id())
+               .withColumn("_dk_part", F.shiftright(F.col("_dk_pos"), _POSITION_BITS))
                .checkpoint(eager=True))
-    part = F.shiftright(F.col("_dk_pos"), _POSITION_BITS)
-    counts = ordered.groupBy(part.alias("_dk_part")).agg(F.count(F.lit(1)).alias("_dk_rows"))
-    before = Window.orderBy("_dk_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_dk_part", F.coalesce(F.sum("_dk_rows").over(before), F.lit(0)).alias("_dk_offset"))
-    index = F.col("_dk_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    keyed = ordered.join(F.broadcast(offsets), part == F.col("_dk_part"), "inner")
-    return keyed.select((F.col("_dk_offset") + index + 1).cast("bigint").alias(name), *[F.col(c) for c in cols])
+    totals = ordered.groupBy("_dk_part").agg(F.sum("_dk_copies").alias("_dk_rows"))
+    earlier = Window.orderBy("_dk_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_dk_part", F.coalesce(F.sum("_dk_rows").over(earlier), F.lit(0)).alias("_dk_offset"))
+    inside = Window.partitionBy("_dk_part").orderBy("_dk_pos").rowsBetween(Window.unboundedPreceding, -1)
+    first = (ordered.join(F.broadcast(offsets), "_dk_part")
+             .select(*cols, "_dk_copies", (F.col("_dk_offset") + F.coalesce(F.sum("_dk_copies").over(inside), F.lit(0))
+                                           + 1).alias("_dk_first")))
+    keyed = expand_copies(first, "_dk_copies", chunk_rows, ordinal="_dk_i")
+    return keyed.select((F.col("_dk_first") + F.col("_dk_i")).cast("bigint").alias(name), *cols)

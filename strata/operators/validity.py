@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_ROWS = 100_000
+from strata.operators.copies import DEFAULT_CHUNK_ROWS, expand_copies
 
 
 def next_start_end(partition_key: Column, start: str, tie_break: str) -> Column:
@@ -46,14 +46,7 @@ def close_validity(df: DataFrame, partition_key: Column, start: str, tie_break:
     pieces = ordered.select(*cols, F.inline(F.array(
         F.struct((F.col("_copies") - 1).alias("_n"), own_end.alias(name)),
         F.struct(F.lit(1).cast("bigint").alias("_n"), F.col("_next_end").alias(name)))))
-    single = pieces.where(F.col("_n") == 1).select(*cols, name)
-    many = pieces.where(F.col("_n") > 1)
-    chunks = many.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                   F.ceil(F.col("_n") / F.lit(chunk_rows)) - 1)).alias("_chunk"))
-    size = F.least(F.lit(chunk_rows).cast("bigint"), F.col("_n") - F.col("_chunk") * F.lit(chunk_rows))
-    spread = chunks.repartition("_chunk", *cols).select(*cols, name, F.explode(F.sequence(F.lit(1).cast("bigint"), size))
-                                                        .alias("_copy"))
-    return single.unionByName(spread.select(*cols, name))
+    return expand_copies(pieces.where(F.col("_n") > 0), "_n", chunk_rows)
 
 
 def current_rows(df: DataFrame, end: str) -> DataFrame:

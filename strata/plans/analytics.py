@@ -152,14 +152,17 @@ def rfm_base(lay: Layers, as_of: _dt.date) -> DataFrame:
 def rfm_scores(lay: Layers, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Quintile-style scores: 1 + floor(5 x customers ranked below / all customers).
 
-    The per-customer base (one row per customer, far smaller than the
-    sales) is checkpointed once, since the three rank counts and the total
-    all read it.
+    The per-customer table (one row per customer, far smaller than the
+    sales) is checkpointed before and after each rank count, since each
+    step reads the previous one.
     """
     checkpoint_root(lay.spark)
     base = rfm_base(lay, as_of).checkpoint(eager=True)
-    ranked = rank_counts(rank_counts(rank_counts(base, "recency_days", "r", **lay.skew), "frequency", "f", **lay.skew),
-                         "monetary", "m", **lay.skew)
+    # Each rank count adds a salted join over the previous result; checkpointing the
+    # per-customer table between them keeps the plan from compounding.
+    ranked = base
+    for metric, prefix in (("recency_days", "r"), ("frequency", "f"), ("monetary", "m")):
+        ranked = rank_counts(ranked, metric, prefix, **lay.skew).checkpoint(eager=True)
     ranked = ranked.crossJoin(_scalar(base, F.count(F.lit(1)), "_n"))
 
     def score(count: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import norm
-from strata.operators.joins import join_lookup, skew_left_join
+from strata.operators.joins import join_lookup, skew_left_join, with_scan_salt
 from strata.plans import gold
 from strata.plans.analytics import rfm_base
 from strata.plans.silver import DEFAULT_AS_OF
@@ -160,7 +160,8 @@ def revenue_forecast(lay: Layers, horizon: int = FORECAST_MONTHS) -> DataFrame:
         F.col("prd_key").alias("_k"), "cat_id")
     cats = lay.silver("erp_px_cat_g1v2").select(F.col("id").alias("_id"), "cat")
     products = join_lookup(cat_of, cats, norm("cat_id") == norm("_id")).select("_k", "cat")
-    monthly = (skew_left_join(s, products, norm("sls_prd_key"), norm("_k"), hot_side="left", **lay.skew)
+    monthly = (skew_left_join(with_scan_salt(s, 37), products, norm("sls_prd_key"), norm("_k"), hot_side="left",
+                              salt_source="_rnd", **lay.skew)
                .groupBy(F.col("cat").alias("category"), F.trunc("sls_order_dt", "month").alias("month"))
                .agg(F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("double").alias("revenue")))
     span = monthly.groupBy("category").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import first_known, norm
-from strata.operators.joins import join_lookup, skew_left_join
+from strata.operators.joins import join_lookup, skew_left_join, with_scan_salt
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_rows
 from strata.schemas import GOLD, columns
@@ -104,7 +104,7 @@ def sales_star(sales: DataFrame, products: DataFrame, customers: DataFrame,
     customers and best-selling products are split across salt buckets; the
     salt is drawn once from the sales scan so retries reuse it.
     """
-    s = sales.withColumn("_rnd", (F.rand(SALES_SEED) * F.lit(1 << 30)).cast("int"))
+    s = with_scan_salt(sales, SALES_SEED)
     p = products.select(F.col("product_number").alias("_p_number"), *product_cols,
                         F.lit(True).alias("_product_hit"))
     j = skew_left_join(s, p, norm("sls_prd_key"), norm("_p_number"), hot_side="left",

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from strata.functions.dates import int_to_date
 from strata.functions.text import norm
-from strata.operators.joins import skew_left_join
+from strata.operators.joins import skew_left_join, with_scan_salt
 from strata.plans.silver import CUSTOMER_TIE_BREAK, standardize_customer
 from strata.plans.star import Layers
 from strata.schemas import BRONZE, FEED_ORDER, columns
@@ -71,7 +71,8 @@ def duplicate_rows(lay: Layers) -> DataFrame:
 
 # --- referential integrity ------------------------------------------------------------------------
 
-def _link(name: str, refs: DataFrame, ref: Column, targets: DataFrame, target: Column, **skew) -> DataFrame:
+def _link(name: str, refs: DataFrame, ref: Column, targets: DataFrame, target: Column, from_scan: bool = False,
+          **skew) -> DataFrame:
     """Count referencing rows, NULL references, misses and references with several targets.
 
     Targets are reduced to one row per key with their multiplicity, so the
@@ -79,7 +80,11 @@ def _link(name: str, refs: DataFrame, ref: Column, targets: DataFrame, target: C
     """
     per_key = targets.where(target.isNotNull()).groupBy(target.alias("_tk")).agg(_count().alias("_targets"))
     r = refs.select(ref.alias("_ref"))
-    j = skew_left_join(r, per_key, F.col("_ref"), F.col("_tk"), hot_side="left", **skew)
+    if from_scan:
+        j = skew_left_join(with_scan_salt(r, 31), per_key, F.col("_ref"), F.col("_tk"), hot_side="left",
+                           salt_source="_rnd", **skew)
+    else:
+        j = skew_left_join(r, per_key, F.col("_ref"), F.col("_tk"), hot_side="left", **skew)
     return j.agg(F.lit(name).alias("link"), _count().alias("rows"),
                  F.count_if(F.col("_ref").isNull()).alias("null_refs"),
                  F.count_if(F.col("_ref").isNotNull() & F.col("_targets").isNull()).alias("missing"),
@@ -92,8 +97,8 @@ def referential_integrity(lay: Layers) -> DataFrame:
     cats, demo, loc = lay.silver("erp_px_cat_g1v2"), lay.silver("erp_cust_az12"), lay.silver("erp_loc_a101")
     s = lay.skew
     parts = [
-        _link("sales_customer", sales, F.col("sls_cust_id"), cust, F.col("cst_id"), **s),
-        _link("sales_product", sales, norm("sls_prd_key"), current, norm("prd_key"), **s),
+        _link("sales_customer", sales, F.col("sls_cust_id"), cust, F.col("cst_id"), from_scan=True, **s),
+        _link("sales_product", sales, norm("sls_prd_key"), current, norm("prd_key"), from_scan=True, **s),
         _link("product_category", current, norm("cat_id"), cats, norm("id"), **s),
         _link("demographics_customer", demo, norm("cid"), cust, norm("cst_key"), **s),
         _link("location_customer", loc, norm("cid"), cust, norm("cst_key"), **s),
@@ -191,12 +196,12 @@ def point_in_time(lay: Layers) -> DataFrame:
     The equality part of the match is the join key, so heavy products are
     split across salt buckets; the date range is checked inside the join.
     """
-    sales = lay.silver("crm_sales_details").select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity")
+    sales = with_scan_salt(lay.silver("crm_sales_details").select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity"), 29)
     versions = lay.silver("crm_prd_info").select(
         F.col("prd_key").alias("_v_key"), "prd_id", "cat_id", "prd_cost",
         F.col("prd_start_dt").alias("_v_start"), F.col("prd_end_dt").alias("_v_end"))
-    j = skew_left_join(sales, versions, norm("sls_prd_key"), norm("_v_key"), hot_side="left",
+    j = skew_left_join(sales, versions, norm("sls_prd_key"), norm("_v_key"), hot_side="left", salt_source="_rnd",
                        extra=lambda l_, r_: (F.col(f"{r_}._v_start") <= F.col(f"{l_}.sls_order_dt"))
                        & (F.col(f"{l_}.sls_order_dt") <= F.coalesce(F.col(f"{r_}._v_end"), F.col(f"{l_}.sls_order_dt"))),
                        **lay.skew)
@@ -219,8 +224,11 @@ def sales_validation(lay: Layers) -> tuple[DataFrame, DataFrame]:
     ids = lay.silver("crm_cust_info").select(F.col("cst_id").alias("_cid"), F.lit(True).alias("_known_customer"))
     keys = (lay.silver("crm_prd_info").select(norm("prd_key").alias("_pk")).where(F.col("_pk").isNotNull())
             .distinct().withColumn("_known_product", F.lit(True)))
-    j = skew_left_join(raw, ids, F.col("sls_cust_id"), F.col("_cid"), hot_side="left", **lay.skew)
-    j = skew_left_join(j, keys, norm("sls_prd_key"), F.col("_pk"), hot_side="left", **lay.skew)
+    salted = with_scan_salt(raw, 23)
+    j = skew_left_join(salted, ids, F.col("sls_cust_id"), F.col("_cid"), hot_side="left", salt_source="_rnd",
+                       **lay.skew)
+    j = skew_left_join(j, keys, norm("sls_prd_key"), F.col("_pk"), hot_side="left", salt_source="_rnd",
+                       heavy_source=(raw, norm("sls_prd_key")), **lay.skew)
     order_dt = int_to_date("sls_order_dt", strict=False)
     ship_dt, due_dt = int_to_date("sls_ship_dt", strict=False), int_to_date("sls_due_dt", strict=False)
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")

@@ -201,7 +201,8 @@ g_customer_rows AS (
   LEFT JOIN s_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
   LEFT JOIN s_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))),
 g_dim_customers AS (
-  SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, * FROM g_customer_rows),
+  SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST, gender NULLS FIRST, birthdate NULLS FIRST, create_date NULLS FIRST)
+    AS customer_key, * FROM g_customer_rows),
 g_product_rows AS (
   SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
     c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS product_cost, p.prd_line AS product_line,
@@ -209,7 +210,8 @@ g_product_rows AS (
   FROM s_products p LEFT JOIN s_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))
   WHERE p.prd_end_dt IS NULL),
 g_dim_products AS (
-  SELECT row_number() OVER (ORDER BY product_start_date NULLS FIRST, product_number NULLS FIRST) AS product_key, *
+  SELECT row_number() OVER (ORDER BY product_start_date NULLS FIRST, product_number NULLS FIRST,
+    product_id NULLS FIRST, product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST, product_cost NULLS FIRST, product_line NULLS FIRST, product_start_date NULLS FIRST) AS product_key, *
   FROM g_product_rows),
 g_star AS (
   SELECT s.*, p.product_key, p.product_number, p.product_name, p.category, p.subcategory,
@@ -253,9 +255,10 @@ SILVER_SALES_CORRECTED_SQL = "SELECT sls_ord_num, sls_prd_key, sls_cust_id, " +
     "WHEN sls_sales > 0 THEN CAST(trunc(sls_sales / nullif(sls_quantity, 0)) AS INTEGER) END AS sls_price, "
     "localtimestamp AS dwh_create_date FROM crm_sales_details")
 DIM_PRODUCTS_HISTORY_SQL = with_layers(
-    "SELECT row_number() OVER (ORDER BY p.prd_key NULLS FIRST, p.prd_start_dt NULLS FIRST, p.prd_id NULLS FIRST) "
-    "AS product_version_key, p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, "
+    "SELECT row_number() OVER (ORDER BY product_number NULLS FIRST, valid_from NULLS FIRST, product_id NULLS FIRST, "
+    "product_id NULLS FIRST, product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST, product_cost NULLS FIRST, product_line NULLS FIRST, valid_from NULLS FIRST, valid_to NULLS FIRST, is_current NULLS FIRST) AS product_version_key, * FROM ("
+    "SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, "
     "p.cat_id AS category_id, c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS product_cost, "
     "p.prd_line AS product_line, p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, "
     "p.prd_end_dt IS NULL AS is_current "
-    "FROM s_products p LEFT JOIN s_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))")
+    "FROM s_products p LEFT JOIN s_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))) h")

@@ -111,3 +111,41 @@ def test_close_validity_with_many_copies_matches_window(spark):
         return {k: sorted(v, key=lambda d: (d is not None, d)) for k, v in out.items()}
     assert groups(got) == groups(want)
     assert got.count() == df.count()
+
+
+def test_skew_join_with_groups_of_copies(spark):
+    left = spark.createDataFrame([(1, "same")] * 300 + [(1, f"d{i}") for i in range(50)] + [(2, "x"), (None, "n")],
+                                 "lk int, lv string")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "rk int, rv string")
+    want = rows(left.join(right, left["lk"] == right["rk"], "left"))
+    got = skew_left_join(left, right, F.col("lk"), F.col("rk"), hot_side="left", min_hot_rows=10, rows_per_split=20)
+    assert rows(got) == want
+    big_right = spark.createDataFrame([(1, "same")] * 300 + [(1, f"r{i}") for i in range(40)] + [(3, "z")],
+                                      "rk int, rv string")
+    small_left = spark.createDataFrame([(1, "p"), (1, "p"), (2, "q"), (None, "n")], "lk int, lv string")
+    want = rows(small_left.join(big_right, small_left["lk"] == big_right["rk"], "left"))
+    got = skew_left_join(small_left, big_right, F.col("lk"), F.col("rk"), hot_side="right", min_hot_rows=10,
+                         rows_per_split=30)
+    assert rows(got) == want
+
+
+def test_dense_key_with_copies_is_deterministic(spark):
+    data = [(5, "same")] * 700 + [(5, f"v{i}") for i in range(100)] + [(i % 7, "w") for i in range(300)]
+    df = spark.createDataFrame(data, "v int, t string")
+    first = dense_key(df.repartition(3), [F.col("v").asc()], "key", partitions=4, chunk_rows=64)
+    again = dense_key(df.repartition(5), [F.col("v").asc()], "key", partitions=4, chunk_rows=64)
+    a = sorted(tuple(r) for r in first.collect())
+    assert [r[0] for r in a] == list(range(1, len(data) + 1))
+    assert a == sorted(tuple(r) for r in again.collect())
+    assert [r[1] for r in a] == sorted(r[0] for r in data)
+
+
+def test_skew_join_with_scan_salt(spark):
+    from strata.operators.joins import with_scan_salt
+
+    left = spark.createDataFrame([(1, i % 5) for i in range(400)] + [(2, 0), (None, 1)], "lk int, lv int")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "rk int, rv string")
+    want = rows(left.join(right, left["lk"] == right["rk"], "left"))
+    got = skew_left_join(with_scan_salt(left, 3), right, F.col("lk"), F.col("rk"), hot_side="left",
+                         salt_source="_rnd", min_hot_rows=10, rows_per_split=40).drop("_rnd")
+    assert rows(got) == want

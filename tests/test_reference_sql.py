@@ -1,8 +1,8 @@
 """Each query against its reference SQL in DuckDB, on sf0.01 and on the odd tables.
 
-Load timestamps are left out of the comparison. Surrogate keys are checked
-for their properties (1..N, in the stated order, NULL exactly when
-unmatched), since rows that tie may take their keys in any order.
+Load timestamps are left out of the comparison. Surrogate keys follow a
+total order of the dimension rows, which the reference SQL states too, so
+they compare exactly; they are also checked to be 1..N.
 """
 
 import math
@@ -117,13 +117,11 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     rel = _duck(path).sql(sql)
     want = [dict(zip(rel.columns, row)) for row in rel.fetchall()]
     assert list(got_df.columns) == list(rel.columns)
-    compared = [c for c in got_df.columns if c != "dwh_create_date" and c not in KEYS]
+    compared = [c for c in got_df.columns if c != "dwh_create_date"]
     assert _rows(got, compared) == _rows(want, compared)
     for key in KEYS & set(got_df.columns):
         if name in DENSE:
             assert sorted(r[key] for r in got) == list(range(1, len(got) + 1))
-        else:
-            assert sorted(r[key] is None for r in got) == sorted(r[key] is None for r in want)
 
 
 def test_dimension_keys_follow_their_order(spark, data_dir):
