@@ -1,10 +1,11 @@
 """Joins that stay safe when one key holds a large share of the rows.
 
-``skew_left_join`` finds the heavy keys of one side with a partially
-aggregated count, then spreads each heavy key over several salt buckets,
-copying the other side's rows for that key into every bucket. Keys below
-the threshold join unchanged. The heavy-key table holds at most
-``max_hot_keys`` rows (a distributed top-k), so it is safe to broadcast.
+``skew_left_join`` first finds the heavy keys of one side with a partially
+aggregated count and a distributed top-k, so the list holds at most
+``max_hot_keys`` rows and may be fetched and broadcast. With no heavy key
+the join is a plain left join; otherwise each heavy key is spread over
+several salt buckets, the other side's rows for that key copied into every
+bucket, while lighter keys join unchanged.
 
 ``join_lookup`` broadcasts a lookup only after counting it.
 """
@@ -98,14 +99,24 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
             cond = cond & (F.col(f"{a}._salt") == F.col(f"{b}._salt"))
         return cond & extra(a, b) if extra is not None else cond
 
-    def heavy(side: DataFrame) -> DataFrame:
-        if heavy_source is not None:
-            side = heavy_source[0].select(heavy_source[1].alias("_jk"))
-        return F.broadcast(_hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys))
+    if hot_side not in ("left", "right"):
+        raise ValueError("hot_side must be 'left' or 'right'")
+    if hot_side == "right" and extra is not None:
+        raise ValueError("an extra join condition needs hot_side='left'")
+    side = lk if hot_side == "left" else rk
+    if heavy_source is not None:
+        side = heavy_source[0].select(heavy_source[1].alias("_jk"))
+    heavy_keys = _hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys)
+    # At most max_hot_keys rows, so the list may come to the driver; the join is then planned
+    # for the data at hand: a plain join when no key is heavy.
+    found = heavy_keys.collect()
+    if not found:
+        a, b = lk.alias("pl"), rk.alias("pr")
+        return a.join(b, on("pl", "pr", False), "left").select(*pick("pl", "pr"))
+    hot = F.broadcast(lk.sparkSession.createDataFrame(found, heavy_keys.schema))
 
     if hot_side == "left" and salt_source is not None:
         # Salts drawn at the scan: heavy rows spread without collapsing copies.
-        hot = heavy(lk)
         spread = F.pmod(F.col(salt_source), F.col("_splits")).cast("int")
         ls = lk.join(hot, "_jk", "left").withColumn(
             "_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(spread)).drop("_splits").alias("sl")
@@ -114,11 +125,6 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
                                .otherwise(F.sequence(F.lit(0), F.col("_splits") - 1)))).drop("_splits").alias("sr")
         return ls.join(rs, on("sl", "sr", True), "left").select(*pick("sl", "sr"))
 
-    if hot_side not in ("left", "right"):
-        raise ValueError("hot_side must be 'left' or 'right'")
-    if hot_side == "right" and extra is not None:
-        raise ValueError("an extra join condition needs hot_side='left'")
-    hot = heavy(lk if hot_side == "left" else rk)
     # Keys below the threshold join unchanged; their rows never meet a heavy key.
     cl = lk.join(hot, "_jk", "left_anti").alias("cl")
     cr = rk.join(hot, "_jk", "left_anti").alias("cr")

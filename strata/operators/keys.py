@@ -50,5 +50,8 @@ def dense_key(df: DataFrame, order_by: list[Column], name: str, partitions: int
     first = (ordered.join(F.broadcast(offsets), "_dk_part")
              .select(*cols, "_dk_copies", (F.col("_dk_offset") + F.coalesce(F.sum("_dk_copies").over(inside), F.lit(0))
                                            + 1).alias("_dk_first")))
+    # The distinct rows are materialized, so checking for copies is a cheap scan of them.
+    if (ordered.agg(F.max("_dk_copies")).first()[0] or 0) <= 1:
+        return first.select(F.col("_dk_first").cast("bigint").alias(name), *cols)
     keyed = expand_copies(first, "_dk_copies", chunk_rows, ordinal="_dk_i")
     return keyed.select((F.col("_dk_first") + F.col("_dk_i")).cast("bigint").alias(name), *cols)
