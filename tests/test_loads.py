@@ -117,3 +117,16 @@ def test_tolerant_sales_load_quarantines_bad_lines(spark):
     assert sorted(r["line_text"] for r in rejected) == sorted(bad)
     assert all(r["file_name"].split("/")[-2] == "b" for r in rejected)
     assert multiset(wh.table("bronze", "crm_sales_details")) == multiset(good)
+
+
+def test_rerun_gives_identical_gold_tables(spark):
+    root = tempfile.mkdtemp(prefix="strata-feeds-")
+    make_feeds(spark, root)
+    wh = fresh_warehouse(spark)
+    loads.refresh_warehouse(spark, root, wh, dt.date(2025, 1, 1))
+    first = {t: multiset(wh.table("gold", t)) for t in ("dim_customers", "dim_products", "fact_sales")}
+    loads.refresh_warehouse(spark, root, wh, dt.date(2025, 1, 1))
+    again = {t: multiset(wh.table("gold", t)) for t in ("dim_customers", "dim_products", "fact_sales")}
+    assert first == again
+    silver = wh.table("silver", "crm_sales_details").drop("dwh_create_date")
+    assert silver.count() == len(ROWS["crm_sales_details"])
