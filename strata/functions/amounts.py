@@ -30,7 +30,7 @@ def repair_amount(sales: Column, qty: Column, price: Column, corrected: bool = F
 def repair_price(sales: Column, qty: Column, price: Column, corrected: bool = False) -> Column:
     """Fill a missing unit price.
 
-    As the source states it, a NULL or zero price becomes price div quantity,
+    As the load rule is written, a NULL or zero price becomes price div quantity,
     which leaves NULL as NULL and 0 as 0 (NULL for a zero or NULL quantity).
     With ``corrected`` the price is |price| when non-zero, else amount div
     quantity when the amount is positive, else NULL.

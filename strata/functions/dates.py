@@ -11,7 +11,7 @@ def int_to_date(c: Column | str, strict: bool = True) -> Column:
 
     NULL when the number is NULL, 0, or its decimal text (sign included) is
     not 8 characters. Otherwise parsed; an 8-character number that is no
-    calendar date raises when ``strict`` (the source's behaviour) and gives
+    calendar date raises when ``strict`` (the load rule as written) and gives
     NULL otherwise.
     """
     col = F.col(c) if isinstance(c, str) else c

@@ -2,8 +2,8 @@
 
 Every builder is a single ``select`` over the raw columns, so each rule sees
 raw values (a repaired amount never feeds the price rule, and the validity
-window sees the full product key). Labels are arguments with the source's
-exact spelling as defaults.
+window sees the full product key). Labels are arguments with the warehouse's
+established spellings as defaults.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from strata.operators.validity import close_validity
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 
-# Code-to-label mappings used by the source system, labels spelled exactly as it stores them.
+# Code-to-label mappings; labels keep their established spelling, mixed case included.
 MARITAL_STATUS = {"Single": ["S"], "Married": ["M"]}
 CRM_GENDER = {"Female": ["F"], "Male": ["M"]}
 PRODUCT_LINE = {"MOUNTAIN": ["M"], "ROAD": ["R"], "Other Sales": ["S"], "Touring": ["T"]}

@@ -97,12 +97,12 @@ def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales lines with parsed dates and repaired amounts, as the source rules state."""
+    """Sales lines with parsed dates and repaired amounts, following the load rules as written."""
     return Layers(spark, source_dir).silver("crm_sales_details")
 
 
 def silver_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales lines with the repairs the source checks imply."""
+    """Sales lines with the repairs the quality checks imply."""
     return Layers(spark, source_dir, corrected=True).silver("crm_sales_details")
 
 
