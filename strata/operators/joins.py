@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.operators.copies import content_hash, expand_copies
 
@@ -47,6 +48,32 @@ def _hot_keys(side: DataFrame, key: str, min_hot_rows: int, rows_per_split: int,
     return top.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits"))
 
 
+def heavy_keys_of(df: DataFrame, keys: dict[str, Column], min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+                  rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> dict[str, list]:
+    """Heavy keys of several key columns of one table, found in a single scan.
+
+    Grouping sets count every key column in one map-side combined
+    aggregation; each column keeps at most ``max_hot_keys`` keys (the
+    heaviest). Returns ``{name: [(key, splits), ...]}`` for ``skew_left_join``.
+    """
+    names = list(keys)
+    projected = df.select(*[keys[n].alias(n) for n in names])
+    counted = (projected.groupingSets([[n] for n in names], *names)
+               .agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_set"))
+               .where(F.col("_rows") >= max(min_hot_rows, 2)))
+    width = len(names)
+    found: dict[str, list] = {n: [] for n in names}
+    for i, n in enumerate(names):
+        # grouping_id has a 1 bit for every column not in the set; set i leaves only bit i clear.
+        gid = (1 << width) - 1 - (1 << (width - 1 - i))
+        rows = (counted.where((F.col("_set") == gid) & F.col(n).isNotNull())
+                .orderBy(F.col("_rows").desc()).limit(max_hot_keys)
+                .select(n, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits")).collect())
+        found[n] = [(r[n], r["_splits"]) for r in rows]
+    return found
+
+
 def with_scan_salt(df: DataFrame, seed: int, name: str = "_rnd") -> DataFrame:
     """Add a random non-negative integer column for ``skew_left_join(salt_source=...)``.
 
@@ -60,6 +87,7 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
                    hot_side: str = "left", salt_source: str | None = None,
                    extra: Callable[[str, str], Column] | None = None,
                    heavy_source: tuple[DataFrame, Column] | None = None,
+                   heavy_keys: list | None = None,
                    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
@@ -84,6 +112,7 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     ``heavy_source=(df, key)`` counts heavy keys on ``df`` instead of the
     heavy side itself: useful when that side is the output of an earlier
     join and the same keys can be counted on the table it came from.
+    ``heavy_keys`` passes a list already found by :func:`heavy_keys_of`.
     """
     lk = left.withColumn("_jk", left_key)
     rk = right.withColumn("_jk", right_key)
@@ -103,17 +132,20 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         raise ValueError("hot_side must be 'left' or 'right'")
     if hot_side == "right" and extra is not None:
         raise ValueError("an extra join condition needs hot_side='left'")
-    side = lk if hot_side == "left" else rk
-    if heavy_source is not None:
-        side = heavy_source[0].select(heavy_source[1].alias("_jk"))
-    heavy_keys = _hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys)
-    # At most max_hot_keys rows, so the list may come to the driver; the join is then planned
-    # for the data at hand: a plain join when no key is heavy.
-    found = heavy_keys.collect()
-    if not found:
+    if heavy_keys is None:
+        side = lk if hot_side == "left" else rk
+        if heavy_source is not None:
+            side = heavy_source[0].select(heavy_source[1].alias("_jk"))
+        # At most max_hot_keys rows, so the list may come to the driver; the join is then planned
+        # for the data at hand: a plain join when no key is heavy.
+        heavy_keys = [(r["_jk"], r["_splits"]) for r in
+                      _hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys).collect()]
+    if not heavy_keys:
         a, b = lk.alias("pl"), rk.alias("pr")
         return a.join(b, on("pl", "pr", False), "left").select(*pick("pl", "pr"))
-    hot = F.broadcast(lk.sparkSession.createDataFrame(found, heavy_keys.schema))
+    key_type = lk.schema["_jk"].dataType
+    hot = F.broadcast(lk.sparkSession.createDataFrame(
+        [(k, n) for k, n in heavy_keys], StructType([StructField("_jk", key_type), StructField("_splits", IntegerType())])))
 
     if hot_side == "left" and salt_source is not None:
         # Salts drawn at the scan: heavy rows spread without collapsing copies.

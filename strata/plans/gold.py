@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import first_known, norm
-from strata.operators.joins import join_lookup, skew_left_join, with_scan_salt
+from strata.operators.joins import heavy_keys_of, join_lookup, skew_left_join, with_scan_salt
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_rows
 from strata.schemas import GOLD, columns
@@ -105,13 +105,15 @@ def sales_star(sales: DataFrame, products: DataFrame, customers: DataFrame,
     salt is drawn once from the sales scan so retries reuse it.
     """
     s = with_scan_salt(sales, SALES_SEED)
+    tuning = {k: v for k, v in skew.items() if k in ("min_hot_rows", "rows_per_split", "max_hot_keys")}
+    heavy = heavy_keys_of(sales, {"product": norm("sls_prd_key"), "customer": F.col("sls_cust_id")}, **tuning)
     p = products.select(F.col("product_number").alias("_p_number"), *product_cols,
                         F.lit(True).alias("_product_hit"))
     j = skew_left_join(s, p, norm("sls_prd_key"), norm("_p_number"), hot_side="left",
-                       salt_source="_rnd", **skew).drop("_p_number")
+                       salt_source="_rnd", heavy_keys=heavy["product"], **skew).drop("_p_number")
     c = customers.select(F.col("customer_id").alias("_c_id"), *customer_cols, F.lit(True).alias("_customer_hit"))
     j = skew_left_join(j, c, F.col("sls_cust_id"), F.col("_c_id"), hot_side="left", salt_source="_rnd",
-                       heavy_source=(sales, F.col("sls_cust_id")), **skew).drop("_c_id", "_rnd")
+                       heavy_keys=heavy["customer"], **skew).drop("_c_id", "_rnd")
     return j
 
 

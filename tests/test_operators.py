@@ -149,3 +149,12 @@ def test_skew_join_with_scan_salt(spark):
     got = skew_left_join(with_scan_salt(left, 3), right, F.col("lk"), F.col("rk"), hot_side="left",
                          salt_source="_rnd", min_hot_rows=10, rows_per_split=40).drop("_rnd")
     assert rows(got) == want
+
+
+def test_heavy_keys_of_two_columns_in_one_scan(spark):
+    from strata.operators.joins import heavy_keys_of
+
+    df = spark.createDataFrame([("a", 1)] * 50 + [("b", 2)] * 5 + [("a", 3)] * 30 + [(None, None)] * 60,
+                               "p string, c int")
+    found = heavy_keys_of(df, {"p": F.col("p"), "c": F.col("c")}, min_hot_rows=20, rows_per_split=25)
+    assert found == {"p": [("a", 4)], "c": [(1, 2), (3, 2)]}

@@ -133,3 +133,26 @@ def test_dimension_keys_follow_their_order(spark, data_dir):
     order = [((r["product_start_date"] is not None, r["product_start_date"]),
               (r["product_number"] is not None, r["product_number"] or "")) for r in products]
     assert order == sorted(order)
+
+
+SALTED = {"min_hot_rows": 500, "rows_per_split": 300}
+
+
+@pytest.mark.parametrize("name,build", [
+    ("fact_sales", lambda lay: lay.fact_sales()),
+    ("dim_customers", lambda lay: lay.dim_customers()),
+    ("fact_orphans", quality.orphans),
+    ("fact_sales_point_in_time", profiling.point_in_time),
+    ("sales_validation_quarantine", lambda lay: profiling.sales_validation(lay)[1]),
+    ("referential_integrity_report", profiling.referential_integrity),
+    ("customer_rfm_scores", analytics.rfm_scores),
+    ("sales_by_category_month", analytics.by_category_month),
+])
+def test_salted_plans_match_reference_sql(spark, data_dir, name, build):
+    """Thresholds low enough that the wholesale account and best sellers take the salted path."""
+    path = f"{data_dir}/sf0.01"
+    got_df = build(star.Layers(spark, path, skew=SALTED))
+    got = [r.asDict() for r in got_df.collect()]
+    rel = _duck(path).sql(dict(CASES)[name][1])
+    want = [dict(zip(rel.columns, row)) for row in rel.fetchall()]
+    assert _rows(got, got_df.columns) == _rows(want, got_df.columns)
