@@ -115,3 +115,30 @@ def test_restart_neither_loses_nor_repeats(spark):
         if d is not None:
             best = d if best is None else max(best, d)
     assert late == want
+
+
+def test_incremental_sales_load_resumes_after_stop(spark):
+    from strata.plans.silver import sales_columns
+    from strata.sources.feeds import FEED_OPTIONS, write_feed
+
+    rows = sales_rows(120, 6)
+    size = (len(rows) + 3) // 4
+    root = tempfile.mkdtemp(prefix="strata-stream-")
+    for i in range(2):
+        write_feed(spark.createDataFrame(rows[i * size:(i + 1) * size], SALES), f"{root}/incoming/part{i}")
+
+    def run():
+        stream = (spark.readStream.schema(SALES).options(**FEED_OPTIONS).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").csv(f"{root}/incoming"))
+        feeds.sales_increment_stream(spark, stream, f"{root}/bronze", f"{root}/silver", f"{root}/ck")
+
+    run()
+    # Two more files arrive after the stop.
+    for i in range(2, 4):
+        write_feed(spark.createDataFrame(rows[i * size:(i + 1) * size], SALES), f"{root}/incoming/part{i}")
+    run()
+    got = spark.read.parquet(f"{root}/silver").drop("batch", "dwh_create_date")
+    want = spark.createDataFrame(rows, SALES).select(*sales_columns(False))
+    key = lambda r: repr(tuple(r))
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+    assert spark.read.parquet(f"{root}/bronze").count() == len(rows)
