@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 
@@ -46,6 +47,16 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
 
+def define_table(wh: Warehouse, layer: str, table: str, schema: StructType, reset: bool = False) -> None:
+    """Define ``layer.table`` with a fixed schema, empty.
+
+    An existing table is kept unless ``reset``, which publishes a new empty
+    version under the name; like every refresh, earlier versions stay.
+    """
+    if reset or not wh.exists(layer, table):
+        full_refresh(wh, layer, table, wh.spark.createDataFrame([], schema))
+
+
 def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame, version: str | None = None) -> int:
     """Replace ``layer.table`` with ``df``; returns the rows written.
 

@@ -130,3 +130,17 @@ def test_rerun_gives_identical_gold_tables(spark):
     assert first == again
     silver = wh.table("silver", "crm_sales_details").drop("dwh_create_date")
     assert silver.count() == len(ROWS["crm_sales_details"])
+
+
+def test_define_table_keeps_or_resets(spark):
+    from strata.sources.catalog import define_table, full_refresh
+
+    wh = fresh_warehouse(spark)
+    define_table(wh, "bronze", "crm_cust_info", BRONZE["crm_cust_info"])
+    assert wh.table("bronze", "crm_cust_info").schema == BRONZE["crm_cust_info"]
+    assert wh.table("bronze", "crm_cust_info").count() == 0
+    full_refresh(wh, "bronze", "crm_cust_info", spark.createDataFrame(ROWS["crm_cust_info"], BRONZE["crm_cust_info"]))
+    define_table(wh, "bronze", "crm_cust_info", BRONZE["crm_cust_info"])
+    assert wh.table("bronze", "crm_cust_info").count() == len(ROWS["crm_cust_info"])
+    define_table(wh, "bronze", "crm_cust_info", BRONZE["crm_cust_info"], reset=True)
+    assert wh.table("bronze", "crm_cust_info").count() == 0
