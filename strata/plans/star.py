@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.plans.silver import DEFAULT_AS_OF
+from strata.schemas import BRONZE
 from strata.session import apply_conf, run_clock
 from strata.sources.tables import read_raw
 
@@ -38,6 +39,18 @@ class Layers:
         # Tables already built, keyed "silver:<feed>", "dim_customers", "dim_products" or "fact_sales".
         self._memo: dict[str, DataFrame] = dict(prebuilt or {})
 
+    def use(self, name: str, df: DataFrame) -> "Layers":
+        """Take ``df`` as the table ``name`` of this run instead of building it.
+
+        ``name`` is a raw feed name, ``silver:<feed>``, ``dim_customers``,
+        ``dim_products`` or ``fact_sales``.
+        """
+        if name in BRONZE:
+            self._raw[name] = df
+        else:
+            self._memo[name] = df
+        return self
+
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._memo:
             self._memo[name] = build()
