@@ -61,6 +61,7 @@ def _per_customer(lay: Layers, lines: DataFrame, aggs: list[Column]) -> DataFram
 # --- star reports -------------------------------------------------------------------------------
 
 def by_category_month(lay: Layers) -> DataFrame:
+    """Revenue, units, lines and orders per product category and order month."""
     s = lay.sales_with(["category"], [])
     return (s.groupBy("category", _month("sls_order_dt").alias("order_month"))
             .agg(F.sum("sls_sales").cast("bigint").alias("revenue"), F.sum("sls_quantity").cast("bigint").alias("units"),
@@ -68,6 +69,7 @@ def by_category_month(lay: Layers) -> DataFrame:
 
 
 def by_country_year(lay: Layers) -> DataFrame:
+    """Revenue, orders and buying customers per customer country and order year."""
     s = lay.sales_with([], ["country", "customer_id"])
     grouped = (s.groupBy(norm("country").alias("_k"), F.year("sls_order_dt").alias("order_year"))
                .agg(F.min("country").alias("_spelling"), F.sum("sls_sales").cast("bigint").alias("revenue"),
@@ -79,6 +81,7 @@ def by_country_year(lay: Layers) -> DataFrame:
 
 
 def top_products(lay: Layers) -> DataFrame:
+    """The ten best-selling products by revenue in each category."""
     s = lay.sales_with(["category", "product_number", "product_name"], []).where(F.col("_product_hit"))
     per = (s.groupBy("category", "product_number")
            .agg(_sum0("sls_sales").alias("revenue"), F.min("product_name").alias("product_name")))
@@ -88,6 +91,7 @@ def top_products(lay: Layers) -> DataFrame:
 
 
 def gender_age_band(lay: Layers) -> DataFrame:
+    """Revenue, lines and customers per gender and age band at the order date."""
     s = lay.sales_with([], ["gender", "birthdate", "customer_id"]).where(F.col("_customer_hit"))
     o, b = F.col("sls_order_dt"), F.col("birthdate")
     before_birthday = (F.month(o) < F.month(b)) | ((F.month(o) == F.month(b)) & (F.dayofmonth(o) < F.dayofmonth(b)))
@@ -101,6 +105,7 @@ def gender_age_band(lay: Layers) -> DataFrame:
 
 
 def category_growth(lay: Layers) -> DataFrame:
+    """Yearly revenue per category with the previous year's revenue and the growth rate."""
     s = lay.sales_with(["category"], []).where(F.col("sls_order_dt").isNotNull())
     yearly = s.groupBy("category", F.year("sls_order_dt").alias("order_year")).agg(_sum0("sls_sales").alias("revenue"))
     w = Window.partitionBy("category").orderBy("order_year")
@@ -113,12 +118,14 @@ def category_growth(lay: Layers) -> DataFrame:
 
 
 def year_pivot(lay: Layers) -> DataFrame:
+    """Revenue per category with one column per order year."""
     s = lay.sales_with(["category"], []).withColumn("_year", F.year("sls_order_dt"))
     pivot = s.groupBy("category").pivot("_year", PIVOT_YEARS).agg(F.sum("sls_sales").cast("bigint"))
     return pivot.select("category", *[F.col(str(y)).alias(f"revenue_{y}") for y in PIVOT_YEARS])
 
 
 def subcategory_rollup(lay: Layers) -> DataFrame:
+    """Revenue and lines per subcategory, per category and in total."""
     s = lay.sales_with(["category", "subcategory"], [])
     r = s.rollup("category", "subcategory").agg(_sum0("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines"),
                                                 F.grouping_id().alias("_gid"))
@@ -129,6 +136,7 @@ def subcategory_rollup(lay: Layers) -> DataFrame:
 # --- cleaned-sales reports ----------------------------------------------------------------------
 
 def lifetime_value(lay: Layers) -> DataFrame:
+    """Per customer: first and last order, orders, lines, units, revenue and average line value."""
     per = _per_customer(lay, lay.silver("crm_sales_details"), [
         F.min("sls_order_dt").alias("first_order_date"), F.max("sls_order_dt").alias("last_order_date"),
         F.count_distinct("sls_ord_num").alias("orders"), F.count(F.lit(1)).alias("lines"),
@@ -191,6 +199,7 @@ def _customer_months(lay: Layers) -> DataFrame:
 
 
 def cohort_retention(lay: Layers) -> DataFrame:
+    """Customers grouped by first-order month and the share buying again in each later month."""
     m = _customer_months(lay)
     m = m.withColumn("month_offset", F.months_between("order_month", "cohort_month").cast("int"))
     active = m.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_customers"))
@@ -201,6 +210,7 @@ def cohort_retention(lay: Layers) -> DataFrame:
 
 
 def new_vs_returning(lay: Layers) -> DataFrame:
+    """Per order month: first-time and returning buyers and the revenue of each group."""
     m = _customer_months(lay)
     new = F.col("order_month") == F.col("cohort_month")
     return (m.groupBy("order_month")
@@ -210,6 +220,7 @@ def new_vs_returning(lay: Layers) -> DataFrame:
 
 
 def purchase_intervals(lay: Layers) -> DataFrame:
+    """Per repeat customer: buying days and the mean, shortest and longest gap between them."""
     lines = lay.silver("crm_sales_details").where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
     days = lines.select("sls_cust_id", "sls_order_dt").distinct()
     ids = lay.silver("crm_cust_info").select(F.col("cst_id").alias("sls_cust_id"))
@@ -225,6 +236,7 @@ def purchase_intervals(lay: Layers) -> DataFrame:
 
 
 def lead_times(lay: Layers) -> DataFrame:
+    """Per order month: ship times in days and lines shipping late or before their order date."""
     s = lay.silver("crm_sales_details").where(F.col("sls_order_dt").isNotNull())
     ship_days = F.datediff("sls_ship_dt", "sls_order_dt")
     return (s.groupBy(_month("sls_order_dt").alias("order_month"))
@@ -235,6 +247,7 @@ def lead_times(lay: Layers) -> DataFrame:
 
 
 def orders(lay: Layers) -> DataFrame:
+    """One row per order: customer, date, lines, units, amount and distinct products."""
     s = lay.silver("crm_sales_details").where(F.col("sls_ord_num").isNotNull())
     return (s.groupBy(norm("sls_ord_num").alias("_k"))
             .agg(F.min("sls_ord_num").alias("order_number"), F.min("sls_cust_id").alias("customer_id"),
@@ -251,7 +264,7 @@ def order_products(lay: Layers) -> DataFrame:
 
 
 def pairs_bought_together(lay: Layers, min_orders: int = 2) -> DataFrame:
-    """Product pairs sharing orders.
+    """Product pairs bought in the same orders, with order counts and support.
 
     Each order's distinct products become a sorted array and its pairs are
     generated JVM-side. An order holds one to six lines, so an order yields at
@@ -275,6 +288,7 @@ def pairs_bought_together(lay: Layers, min_orders: int = 2) -> DataFrame:
 
 
 def daily_running(lay: Layers) -> DataFrame:
+    """Daily revenue with its year-to-date total and seven-day moving average."""
     s = lay.silver("crm_sales_details").where(F.col("sls_order_dt").isNotNull())
     daily = s.groupBy(F.col("sls_order_dt").alias("order_date")).agg(_sum0("sls_sales").alias("revenue"),
                                                                     F.count(F.lit(1)).alias("lines"))

@@ -33,6 +33,7 @@ FORECAST_MONTHS = 3
 
 
 def distinct_customers_monthly(lay: Layers) -> DataFrame:
+    """Estimated distinct buying customers per order month (HyperLogLog++, about 1% error)."""
     s = lay.silver("crm_sales_details").where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
     return (s.groupBy(F.trunc("sls_order_dt", "month").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -40,6 +41,7 @@ def distinct_customers_monthly(lay: Layers) -> DataFrame:
 
 
 def order_value_quantiles(lay: Layers) -> DataFrame:
+    """Estimated median, 90th and 99th percentile line amount per category."""
     s = lay.sales_with(["category"], []).where(F.col("sls_sales").isNotNull())
     q = F.percentile_approx("sls_sales", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (s.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))

@@ -92,6 +92,7 @@ def _link(name: str, refs: DataFrame, ref: Column, targets: DataFrame, target: C
 
 
 def referential_integrity(lay: Layers) -> DataFrame:
+    """Per link of the warehouse model: referencing rows, NULL references, misses and multiple targets."""
     sales, cust = lay.silver("crm_sales_details"), lay.silver("crm_cust_info")
     current = lay.silver("crm_prd_info").where(F.col("prd_end_dt").isNull())
     cats, demo, loc = lay.silver("erp_px_cat_g1v2"), lay.silver("erp_cust_az12"), lay.silver("erp_loc_a101")
@@ -263,7 +264,12 @@ layer_row_reconciliation = _run(reconciliation)
 customer_record_history = _run(record_history)
 customer_identity_crosswalk = _run(identity_crosswalk)
 fact_sales_point_in_time = _run(point_in_time)
-sales_validation_quarantine = _run(lambda lay: sales_validation(lay)[1])
+def quarantined_sales(lay: Layers) -> DataFrame:
+    """Raw sales lines breaking at least one validation rule, with every rule they break."""
+    return sales_validation(lay)[1]
+
+
+sales_validation_quarantine = _run(quarantined_sales)
 
 
 # Reference SQL (DuckDB dialect) for the reports above, over the layer CTEs of strata.plans.star.

@@ -27,38 +27,46 @@ RAW_DATE_MIN, RAW_DATE_MAX = 19000101, 20500101
 # --- checks on silver customers ---------------------------------------------------------------
 
 def customer_id_keys(lay: Layers) -> DataFrame:
+    """Silver customer ids that are NULL or held by several rows, with their row counts."""
     return check_key(lay.silver("crm_cust_info"), "cst_id")
 
 
 def customer_key_spaces(lay: Layers) -> DataFrame:
+    """Silver customer keys with a leading space (how a comparison ignoring trailing spaces sees padding)."""
     c = lay.silver("crm_cust_info")
     return c.where(leading_space_visible("cst_key")).select("cst_key")
 
 
 def marital_status_profile(lay: Layers) -> DataFrame:
+    """Distinct marital status labels of silver customers."""
     return profile_values(lay.silver("crm_cust_info"), "cst_marital_status")
 
 
 # --- checks on silver products ----------------------------------------------------------------
 
 def product_id_keys(lay: Layers) -> DataFrame:
+    """Silver product version ids that are NULL or held by several rows, with their row counts."""
     return check_key(lay.silver("crm_prd_info"), "prd_id")
 
 
 def product_name_spaces(lay: Layers) -> DataFrame:
+    """Silver product names with a leading space."""
     return lay.silver("crm_prd_info").where(leading_space_visible("prd_nm")).select("prd_nm")
 
 
 def product_cost_range(lay: Layers) -> DataFrame:
+    """Silver product costs that are negative or NULL."""
     p = lay.silver("crm_prd_info")
     return p.where((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()).select("prd_cost")
 
 
 def product_line_profile(lay: Layers) -> DataFrame:
+    """Distinct product line labels of silver products."""
     return profile_values(lay.silver("crm_prd_info"), "prd_line")
 
 
 def product_dates_order(lay: Layers) -> DataFrame:
+    """Silver product versions that end before they start."""
     p = lay.silver_plain("crm_prd_info")
     return p.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
 
@@ -66,17 +74,20 @@ def product_dates_order(lay: Layers) -> DataFrame:
 # --- checks on sales ----------------------------------------------------------------------------
 
 def bronze_due_dates(lay: Layers) -> DataFrame:
+    """Raw due-date numbers that are not plausible yyyyMMdd dates (0 shown as NULL)."""
     due = F.col("sls_due_dt")
     bad = (due <= 0) | (F.length(due.cast("string")) != 8) | (due > RAW_DATE_MAX) | (due < RAW_DATE_MIN)
     return lay.raw("crm_sales_details").where(bad).select(F.nullif(due, F.lit(0)).alias("sls_due_dt"))
 
 
 def sales_date_order(lay: Layers) -> DataFrame:
+    """Silver sales lines ordered after they ship or fall due."""
     s = lay.silver_plain("crm_sales_details")
     return s.where((F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt")))
 
 
 def sales_arithmetic(lay: Layers) -> DataFrame:
+    """Distinct (amount, quantity, price) triples that do not multiply out or are missing or non-positive."""
     s = lay.silver("crm_sales_details")
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     product = qty.cast("bigint") * price.cast("bigint")
@@ -88,36 +99,43 @@ def sales_arithmetic(lay: Layers) -> DataFrame:
 # --- checks on ERP tables -----------------------------------------------------------------------
 
 def birthdates(lay: Layers) -> DataFrame:
+    """Distinct silver birthdates before 1924 or after the run's date."""
     d = lay.silver("erp_cust_az12")
     b = F.col("bdate")
     return d.where((b < F.lit(OLDEST_PLAUSIBLE_BIRTHDATE)) | (b > F.lit(lay.as_of))).select("bdate").distinct()
 
 
 def erp_gender_profile(lay: Layers) -> DataFrame:
+    """Distinct gender labels of silver demographics."""
     return profile_values(lay.silver("erp_cust_az12"), "gen")
 
 
 def country_profile(lay: Layers) -> DataFrame:
+    """Distinct country values of silver locations."""
     return profile_values(lay.silver("erp_loc_a101"), "cntry")
 
 
 def category_spaces(lay: Layers) -> DataFrame:
+    """Category rows whose category, subcategory or flag starts with a space."""
     c = lay.silver("erp_px_cat_g1v2")
     bad = leading_space_visible("cat") | leading_space_visible("subcat") | leading_space_visible("maintenance")
     return c.where(bad).select("id", "cat", "subcat", "maintenance")
 
 
 def maintenance_profile(lay: Layers) -> DataFrame:
+    """Distinct maintenance flags of silver categories."""
     return profile_values(lay.silver("erp_px_cat_g1v2"), "maintenance")
 
 
 # --- checks on gold -----------------------------------------------------------------------------
 
 def gold_customer_keys(lay: Layers) -> DataFrame:
+    """Customer surrogate keys held by more than one dimension row."""
     return check_key(lay.dim_customers(), "customer_key", "duplicate_count", null_fails=False)
 
 
 def gold_product_keys(lay: Layers) -> DataFrame:
+    """Product surrogate keys held by more than one dimension row."""
     return check_key(lay.dim_products(), "product_key", "duplicate_count", null_fails=False)
 
 
@@ -141,6 +159,7 @@ def orphans(lay: Layers) -> DataFrame:
 # --- further checks: natural keys, ERP repeats, category links, spaces, raw dates ---------------
 
 def dim_natural_keys(lay: Layers) -> DataFrame:
+    """Natural keys found on several dimension rows because ERP or category rows multiplied them."""
     cust = (lay.customer_rows().groupBy("customer_id").agg(F.count(F.lit(1)).alias("row_count"))
             .where(F.col("row_count") > 1)
             .select(F.lit("customers").alias("dimension"), F.col("customer_id").cast("string").alias("natural_key"),
@@ -153,6 +172,7 @@ def dim_natural_keys(lay: Layers) -> DataFrame:
 
 
 def erp_id_uniqueness(lay: Layers) -> DataFrame:
+    """ERP customer ids delivered more than once in demographics or locations."""
     def repeats(df: DataFrame, source: str, cols: list[str]) -> DataFrame:
         return (df.groupBy(norm("cid").alias("_k"))
                 .agg(F.min("cid").alias("cid"), F.count(F.lit(1)).alias("row_count"),
@@ -164,6 +184,7 @@ def erp_id_uniqueness(lay: Layers) -> DataFrame:
 
 
 def product_category_links(lay: Layers) -> DataFrame:
+    """Category ids of current products that match no row of the category lookup."""
     current = lay.silver("crm_prd_info").where(F.col("prd_end_dt").isNull())
     ids = lay.silver("erp_px_cat_g1v2").select(norm("id").alias("_cat")).where(F.col("_cat").isNotNull()).distinct()
     missing = current.join(ids, norm("cat_id") == F.col("_cat"), "left_anti")
@@ -173,6 +194,7 @@ def product_category_links(lay: Layers) -> DataFrame:
 
 
 def untrimmed_text(lay: Layers) -> DataFrame:
+    """Customer keys, product names and category fields with a leading or trailing space."""
     parts = [("crm_cust_info", "cst_key"), ("crm_prd_info", "prd_nm"), ("erp_px_cat_g1v2", "cat"),
              ("erp_px_cat_g1v2", "subcat"), ("erp_px_cat_g1v2", "maintenance")]
     out = None
@@ -184,6 +206,7 @@ def untrimmed_text(lay: Layers) -> DataFrame:
 
 
 def bronze_sales_dates(lay: Layers) -> DataFrame:
+    """Every raw order, ship and due number that is not a valid yyyyMMdd date, with the reason."""
     raw = lay.raw("crm_sales_details")
     long = raw.select("sls_ord_num", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
