@@ -110,3 +110,18 @@ def test_forecast_follows_a_linear_trend(spark):
     got = estimates.revenue_forecast(Layers(spark, "", raw=raw)).orderBy("forecast_month").collect()
     assert [r["forecast_month"] for r in got] == [dt.date(2023, 1, 1), dt.date(2023, 2, 1), dt.date(2023, 3, 1)]
     assert [r["forecast_revenue"] for r in got] == pytest.approx([220.0, 230.0, 240.0])
+
+
+def test_segments_cover_every_buyer_once_ordered_by_spend(spark, data_dir):
+    from strata.plans.analytics import rfm_base
+
+    lay = Layers(spark, f"{data_dir}/sf0.01")
+    seg = estimates.customer_segments_model(lay).collect()
+    base = rfm_base(lay, dt.date(2025, 1, 1)).collect()
+    assert sorted(r["customer_id"] for r in seg) == sorted(r["customer_id"] for r in base)
+    spend = {}
+    for r in seg:
+        spend.setdefault(r["segment"], []).append(r["monetary"])
+    assert sorted(spend) == list(range(1, estimates.SEGMENTS + 1))
+    means = [np.mean(spend[k]) for k in sorted(spend)]
+    assert means == sorted(means, reverse=True)

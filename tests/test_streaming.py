@@ -142,3 +142,27 @@ def test_incremental_sales_load_resumes_after_stop(spark):
     key = lambda r: repr(tuple(r))
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
     assert spark.read.parquet(f"{root}/bronze").count() == len(rows)
+
+
+def test_late_lines_on_stored_table_order(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from strata.streaming.jobs import stream_late_lines
+
+    path = f"{data_dir}/sf0.01"
+    table = pq.read_table(f"{path}/crm_sales_details.parquet", columns=["sls_ord_num", "sls_order_dt"]).to_pylist()
+    want, best = [], None
+    for r in table:
+        v = r["sls_order_dt"]
+        d = None
+        if v not in (None, 0) and len(str(v)) == 8:
+            d = dt.datetime.strptime(str(v), "%Y%m%d").date()
+        if d is not None and best is not None and (best - d).days > 30:
+            want.append((r["sls_ord_num"], d, best, (best - d).days))
+        if d is not None:
+            best = d if best is None else max(best, d)
+    got = [(r["sls_ord_num"], r["order_date"], r["max_seen_date"], r["lag_days"])
+           for r in stream_late_lines(spark, path).collect()]
+    key = lambda t: repr(t)
+    assert sorted(map(key, got)) == sorted(map(key, want))
+    assert want
