@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import norm
-from strata.operators.ranking import rank_counts
+from strata.operators.ranking import rank_counts_many
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.plans.star import Layers
 from strata.session import checkpoint_root
@@ -161,25 +161,21 @@ def rfm_scores(lay: Layers, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Quintile-style scores: 1 + floor(5 x customers ranked below / all customers).
 
     The per-customer table (one row per customer, far smaller than the
-    sales) is checkpointed before and after each rank count, since each
-    step reads the previous one.
+    sales) is checkpointed once; the three rank counts then run together
+    over its stacked (metric, value) rows.
     """
     checkpoint_root(lay.spark)
     base = rfm_base(lay, as_of).checkpoint(eager=True)
-    # Each rank count adds a salted join over the previous result; checkpointing the
-    # per-customer table between them keeps the plan from compounding.
-    ranked = base
-    for metric, prefix in (("recency_days", "r"), ("frequency", "f"), ("monetary", "m")):
-        ranked = rank_counts(ranked, metric, prefix, **lay.skew).checkpoint(eager=True)
+    ranked = rank_counts_many(base, "customer_id", ["recency_days", "frequency", "monetary"], **lay.skew)
     ranked = ranked.crossJoin(_scalar(base, F.count(F.lit(1)), "_n"))
 
     def score(count: Column) -> Column:
         return (F.lit(1) + (count * 5 / F.col("_n")).cast("int")).cast("int")
 
-    larger_recency = F.col("_n") - F.col("r_below") - F.col("r_equal")
+    larger_recency = F.col("_n") - F.col("recency_days_below") - F.col("recency_days_equal")
     return ranked.select("customer_id", "recency_days", "frequency", "monetary",
-                         score(larger_recency).alias("r_score"), score(F.col("f_below")).alias("f_score"),
-                         score(F.col("m_below")).alias("m_score"))
+                         score(larger_recency).alias("r_score"), score(F.col("frequency_below")).alias("f_score"),
+                         score(F.col("monetary_below")).alias("m_score"))
 
 
 def _dated_customer_lines(lay: Layers) -> DataFrame:

@@ -158,3 +158,20 @@ def test_heavy_keys_of_two_columns_in_one_scan(spark):
                                "p string, c int")
     found = heavy_keys_of(df, {"p": F.col("p"), "c": F.col("c")}, min_hot_rows=20, rows_per_split=25)
     assert found == {"p": [("a", 4)], "c": [(1, 2), (3, 2)]}
+
+
+def test_rank_counts_many_matches_single(spark):
+    from strata.operators.ranking import rank_counts_many
+
+    random.seed(21)
+    data = [(i, random.choice([None, 1, 2, 3]), random.choice([5, 5, 6, None]), random.randint(0, 40))
+            for i in range(400)]
+    df = spark.createDataFrame(data, "id int, a int, b bigint, c int")
+    got = {r["id"]: r for r in rank_counts_many(df, "id", ["a", "b", "c"], partitions=3, min_hot_rows=20,
+                                                rows_per_split=15).collect()}
+    for col in ("a", "b", "c"):
+        present = [row[["a", "b", "c"].index(col) + 1] for row in data if row[["a", "b", "c"].index(col) + 1] is not None]
+        for row in data:
+            v = row[["a", "b", "c"].index(col) + 1]
+            want = (None, None) if v is None else (sum(1 for w in present if w < v), sum(1 for w in present if w == v))
+            assert (got[row[0]][f"{col}_below"], got[row[0]][f"{col}_equal"]) == want
