@@ -40,13 +40,6 @@ def _scalar(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return F.broadcast(df.agg(expr.alias(name)))
 
 
-def customer_lines(lay: Layers) -> DataFrame:
-    """Silver sales lines whose customer id is a silver customer id."""
-    ids = lay.silver("crm_cust_info").select(F.col("cst_id").alias("_cid"))
-    sales = lay.silver("crm_sales_details")
-    return sales.join(ids, sales["sls_cust_id"] == ids["_cid"], "left_semi")
-
-
 def _per_customer(lay: Layers, lines: DataFrame, aggs: list[Column]) -> DataFrame:
     """Aggregate lines per customer id, then keep ids that are silver customers.
 
@@ -178,10 +171,6 @@ def rfm_scores(lay: Layers, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
                          score(F.col("monetary_below")).alias("m_score"))
 
 
-def _dated_customer_lines(lay: Layers) -> DataFrame:
-    return customer_lines(lay).where(F.col("sls_order_dt").isNotNull())
-
-
 def _customer_months(lay: Layers) -> DataFrame:
     """(customer, month, revenue) with each customer's first month attached."""
     lines = lay.silver("crm_sales_details").where(F.col("sls_order_dt").isNotNull())
