@@ -57,19 +57,35 @@ def define_table(wh: Warehouse, layer: str, table: str, schema: StructType, rese
         full_refresh(wh, layer, table, wh.spark.createDataFrame([], schema))
 
 
-def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame, version: str | None = None) -> int:
+def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame, version: str | None = None,
+                 partition_by: tuple[str, ...] = ()) -> int:
     """Replace ``layer.table`` with ``df``; returns the rows written.
 
     The rows go to ``table__v<version>`` first; only when that write
     succeeds is the name repointed. The row count is observed during the
     write, so it costs no second pass.
+
+    ``partition_by`` stores the table in one folder per value of those
+    columns, so readers filtering on them skip whole folders. The rows are
+    rebalanced on those columns before the write: adaptive execution then
+    splits a value holding a large share of the rows over several writers
+    and merges small values, so each folder gets a few files of the
+    advisory size instead of one file per write task. The published name
+    keeps the columns in the order of ``df``.
     """
     version = version or uuid.uuid4().hex[:12]
     stored = wh.name(layer, f"{table}__v{version}")
     obs = Observation(f"rows_{layer}_{table}_{version}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode("errorifexists").saveAsTable(stored)
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        observed = observed.hint("rebalance", *partition_by)
+    writer = observed.write.format("parquet").mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(stored)
     rows = int(obs.get["rows"])
-    publish_view(wh.spark, wh.name(layer, table), f"SELECT * FROM {stored}")
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    publish_view(wh.spark, wh.name(layer, table), f"SELECT {columns} FROM {stored}")
     return rows
 
 

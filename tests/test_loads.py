@@ -103,6 +103,22 @@ def test_silver_and_gold_from_bronze(spark):
     assert len(report) == 19 and report["check_gold_customer_keys"]["passed"] is True
 
 
+def test_published_fact_is_stored_by_order_date(spark):
+    root = tempfile.mkdtemp(prefix="strata-feeds-")
+    make_feeds(spark, root)
+    wh = fresh_warehouse(spark)
+    loads.refresh_warehouse(spark, root, wh, dt.date(2025, 1, 1))
+    fact = wh.table("gold", "fact_sales")
+    assert fact.columns == ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
+                            "due_date", "sales_amount", "quantity", "price"]
+    one_day = fact.where(F.col("order_date") == F.lit(dt.date(2021, 1, 5)))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
+    assert one_day.count() == 4
+    # The line with order date 0 has no date and lands in the NULL folder.
+    assert fact.where(F.col("order_date").isNull()).count() == 2
+
+
 def test_tolerant_sales_load_quarantines_bad_lines(spark):
     root = tempfile.mkdtemp(prefix="strata-feeds-")
     good = spark.createDataFrame(ROWS["crm_sales_details"], BRONZE["crm_sales_details"])
