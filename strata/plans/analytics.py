@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import norm
 from strata.operators.ranking import rank_counts_many
+from strata.plans.profiling import point_in_time
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.plans.star import Layers
 from strata.session import checkpoint_root
@@ -284,6 +285,36 @@ def daily_running(lay: Layers) -> DataFrame:
                         (F.sum("revenue").over(week) / 7).cast("double").alias("avg_7d"))
 
 
+def margin_by_category_month(lay: Layers) -> DataFrame:
+    """Revenue, cost and margin per product category and order month, at the cost valid on each order date.
+
+    Rows are the point-in-time matches of sales lines to product versions
+    (a line matching two versions counts for each, as in the point-in-time
+    fact); lines with no order date or no matching version carry no
+    category and are left out. Cost is quantity times the version's unit
+    cost; margin and the margin rate only count lines where sales,
+    quantity and cost are all known. Rows are aggregated per category id
+    and month before the category name is attached, so the name lookup
+    meets one row per group, not one per line.
+    """
+    # A matched version always has a category id (it is cut from the matched product key).
+    matched = point_in_time(lay).where(F.col("cat_id").isNotNull() & F.col("order_date").isNotNull())
+    known = F.col("margin").isNotNull()
+    per = (matched.groupBy("cat_id", _month("order_date").alias("order_month"))
+           .agg(F.count(F.lit(1)).alias("lines"), _sum0("quantity").alias("units"),
+                _sum0("sales_amount").alias("revenue"),
+                F.coalesce(F.sum(F.col("quantity").cast("bigint") * F.col("unit_cost")), F.lit(0)).cast("bigint")
+                .alias("cost"),
+                _sum0("margin").alias("margin"),
+                F.sum(F.when(known, F.col("sales_amount").cast("bigint"))).alias("_costed_revenue")))
+    names = (lay.silver("erp_px_cat_g1v2").where(F.col("id").isNotNull())
+             .groupBy(norm("id").alias("_cat")).agg(F.min("cat").alias("category")))
+    rate = F.when(F.col("_costed_revenue") != 0, F.col("margin") / F.col("_costed_revenue"))
+    return (per.join(names, norm("cat_id") == F.col("_cat"), "left")
+            .select("cat_id", "category", "order_month", "lines", "units", "revenue", "cost", "margin",
+                    rate.cast("double").alias("margin_rate")))
+
+
 def _run(build):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return build(Layers(spark, source_dir))
@@ -307,6 +338,7 @@ shipping_lead_times = _run(lead_times)
 order_summaries = _run(orders)
 product_pairs_bought_together = _run(pairs_bought_together)
 daily_revenue_running_totals = _run(daily_running)
+product_margin_by_category_month = _run(margin_by_category_month)
 
 
 # Reference SQL (DuckDB dialect) for the reports, over the layer CTEs of strata.plans.star.
@@ -419,3 +451,17 @@ CATEGORY_SUBCATEGORY_ROLLUP_SQL = _sql(
     "SELECT CASE grouping(category, subcategory) WHEN 0 THEN 'subcategory' WHEN 1 THEN 'category' ELSE 'total' END "
     "AS level, category, subcategory, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, count(*) AS lines "
     "FROM g_star GROUP BY ROLLUP (category, subcategory)")
+PRODUCT_MARGIN_BY_CATEGORY_MONTH_SQL = _sql(
+    "WITH p AS (SELECT s.sls_order_dt, s.sls_sales, s.sls_quantity, v.cat_id, v.prd_cost, "
+    " CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * v.prd_cost AS margin "
+    " FROM s_sales s JOIN s_products v ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(v.prd_key, ' ')) "
+    " AND v.prd_start_dt <= s.sls_order_dt AND s.sls_order_dt <= coalesce(v.prd_end_dt, s.sls_order_dt)), "
+    "g AS (SELECT cat_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS lines, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS units, "
+    " CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, "
+    " CAST(coalesce(sum(CAST(sls_quantity AS BIGINT) * prd_cost), 0) AS BIGINT) AS cost, "
+    " CAST(coalesce(sum(margin), 0) AS BIGINT) AS margin, "
+    " sum(CAST(sls_sales AS BIGINT)) FILTER (WHERE margin IS NOT NULL) AS costed FROM p GROUP BY 1, 2), "
+    "n AS (SELECT upper(rtrim(id, ' ')) AS k, min(cat) AS category FROM s_categories WHERE id IS NOT NULL GROUP BY 1) "
+    "SELECT g.cat_id, n.category, g.order_month, g.lines, g.units, g.revenue, g.cost, g.margin, "
+    "CASE WHEN g.costed != 0 THEN CAST(g.margin AS DOUBLE) / g.costed END AS margin_rate "
+    "FROM g LEFT JOIN n ON upper(rtrim(g.cat_id, ' ')) = n.k")

@@ -75,6 +75,8 @@ CASES = {
     "sales_by_gender_age_band": (analytics.sales_by_gender_age_band, analytics.SALES_BY_GENDER_AGE_BAND_SQL),
     "daily_revenue_running_totals": (analytics.daily_revenue_running_totals,
                                      analytics.DAILY_REVENUE_RUNNING_TOTALS_SQL),
+    "product_margin_by_category_month": (analytics.product_margin_by_category_month,
+                                         analytics.PRODUCT_MARGIN_BY_CATEGORY_MONTH_SQL),
     "category_yoy_growth": (analytics.category_yoy_growth, analytics.CATEGORY_YOY_GROWTH_SQL),
     "customer_purchase_intervals": (analytics.customer_purchase_intervals, analytics.CUSTOMER_PURCHASE_INTERVALS_SQL),
     "new_vs_returning_monthly": (analytics.new_vs_returning_monthly, analytics.NEW_VS_RETURNING_MONTHLY_SQL),
@@ -147,6 +149,7 @@ SALTED = {"min_hot_rows": 500, "rows_per_split": 300}
     ("referential_integrity_report", profiling.referential_integrity),
     ("customer_rfm_scores", analytics.rfm_scores),
     ("sales_by_category_month", analytics.by_category_month),
+    ("product_margin_by_category_month", analytics.margin_by_category_month),
 ])
 def test_salted_plans_match_reference_sql(spark, data_dir, name, build):
     """Thresholds low enough that the wholesale account and best sellers take the salted path."""
