@@ -27,10 +27,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """
     c = customers.select("cst_id", "cst_key", "cst_firstname", "cst_lastname",
                          "cst_marital_status", "cst_gndr", "cst_create_date")
-    d = demographics.select(F.col("cid").alias("_d_cid"), "bdate", F.col("gen").alias("_erp_gen"))
-    loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
-    j = skew_left_join(c, d, norm("cst_key"), norm("_d_cid"), hot_side="right", **skew)
-    j = skew_left_join(j, loc, norm("cst_key"), norm("_l_cid"), hot_side="right", **skew)
+    j = _with_erp(c, demographics, locations, **skew)
     return j.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -44,6 +41,18 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
+def _with_erp(customers: DataFrame, demographics: DataFrame, locations: DataFrame, **skew) -> DataFrame:
+    """Customer rows left-joined to ERP demographics and locations on ``cst_key``.
+
+    Adds ``bdate``, ``_erp_gen`` and ``cntry``. ERP ids repeated many times
+    are split across salt buckets.
+    """
+    d = demographics.select(F.col("cid").alias("_d_cid"), "bdate", F.col("gen").alias("_erp_gen"))
+    loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
+    j = skew_left_join(customers, d, norm("cst_key"), norm("_d_cid"), hot_side="right", **skew)
+    return skew_left_join(j, loc, norm("cst_key"), norm("_l_cid"), hot_side="right", **skew)
+
+
 def product_rows(products: DataFrame, categories: DataFrame, history: bool = False) -> DataFrame:
     """Product versions (current only unless ``history``) with category attributes."""
     p = products if history else current_rows(products, "prd_end_dt")
@@ -75,6 +84,31 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return keyed.select(*columns(GOLD["dim_customers"]))
 
 
+def dim_customers_history(history: DataFrame, demographics: DataFrame, locations: DataFrame, **skew) -> DataFrame:
+    """Every customer record version with ERP attributes, keyed 1..N by customer id, then version.
+
+    ``history`` holds the versioned records (cst_id, version, standardized
+    CRM attributes, valid_from, valid_to, is_current). Each version takes
+    the same ERP birthdate, gender fallback and country as the current
+    dimension; every ERP match combination gives a row.
+    """
+    j = _with_erp(history, demographics, locations, **skew)
+    rows = j.select(
+        F.col("cst_id").alias("customer_id"), "version",
+        F.col("cst_key").alias("customer_number"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cntry").alias("country"),
+        F.col("cst_marital_status").alias("marital_status"),
+        first_known("cst_gndr", "_erp_gen").alias("gender"),
+        F.col("bdate").alias("birthdate"),
+        "valid_from", "valid_to", "is_current",
+    )
+    keyed = dense_key(rows, [F.col("customer_id").asc_nulls_first(), F.col("version").asc_nulls_first()],
+                      "customer_version_key")
+    return keyed.select("customer_version_key", *rows.columns)
+
+
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension of current versions keyed 1..N by start date, then product number."""
     rows = product_rows(products, categories)

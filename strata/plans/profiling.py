@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from strata.functions.dates import int_to_date
 from strata.functions.text import norm
 from strata.operators.joins import skew_left_join, with_scan_salt
+from strata.plans import gold
 from strata.plans.silver import CUSTOMER_TIE_BREAK, standardize_customer
 from strata.plans.star import Layers
 from strata.schemas import BRONZE, FEED_ORDER, columns
@@ -167,6 +168,12 @@ def record_history(lay: Layers) -> DataFrame:
         F.date_sub(F.col("_next"), 1).alias("valid_to"), "is_current")
 
 
+def customer_history_dimension(lay: Layers) -> DataFrame:
+    """Customer dimension with one row per record version, so facts can be read against past attributes."""
+    return gold.dim_customers_history(record_history(lay), lay.silver("erp_cust_az12"), lay.silver("erp_loc_a101"),
+                                      **lay.skew)
+
+
 def identity_crosswalk(lay: Layers) -> DataFrame:
     """Each CRM customer's ERP matches, plus ERP ids that match no customer."""
     cust = lay.silver("crm_cust_info").select("cst_id", "cst_key")
@@ -262,6 +269,7 @@ duplicate_row_report = _run(duplicate_rows)
 referential_integrity_report = _run(referential_integrity)
 layer_row_reconciliation = _run(reconciliation)
 customer_record_history = _run(record_history)
+dim_customers_history = _run(customer_history_dimension)
 customer_identity_crosswalk = _run(identity_crosswalk)
 fact_sales_point_in_time = _run(point_in_time)
 def quarantined_sales(lay: Layers) -> DataFrame:
@@ -336,7 +344,7 @@ LAYER_ROW_RECONCILIATION_SQL = _sql(
     "(SELECT count(*) FROM g_product_rows) - (SELECT count(*) FROM s_products WHERE prd_end_dt IS NULL) "
     "UNION ALL SELECT 'sales', (SELECT count(*) FROM crm_sales_details), (SELECT count(*) FROM s_sales), "
     "(SELECT count(*) FROM g_star), 0, 0, 0, (SELECT count(*) FROM g_star) - (SELECT count(*) FROM s_sales)")
-CUSTOMER_RECORD_HISTORY_SQL = _sql(
+_RECORD_HISTORY_SELECT = (
     "WITH r AS (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL), "
     "v AS (SELECT *, row_number() OVER w AS version, lead(cst_create_date) OVER w AS next_date, "
     " lead(1) OVER w IS NULL AS is_current FROM r WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date "
@@ -347,6 +355,19 @@ CUSTOMER_RECORD_HISTORY_SQL = _sql(
     "CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END "
     "AS cst_marital_status, CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' "
     "ELSE 'n/a' END AS cst_gndr, cst_create_date AS valid_from, next_date - 1 AS valid_to, is_current FROM v")
+CUSTOMER_RECORD_HISTORY_SQL = _sql(_RECORD_HISTORY_SELECT)
+_HISTORY_ROW_COLUMNS = ["customer_id", "version", "customer_number", "first_name", "last_name", "country",
+                        "marital_status", "gender", "birthdate", "valid_from", "valid_to", "is_current"]
+DIM_CUSTOMERS_HISTORY_SQL = _sql(
+    f"WITH h AS ({_RECORD_HISTORY_SELECT}), "
+    "x AS (SELECT h.cst_id AS customer_id, h.version, h.cst_key AS customer_number, h.cst_firstname AS first_name, "
+    " h.cst_lastname AS last_name, l.cntry AS country, h.cst_marital_status AS marital_status, "
+    " coalesce(nullif(h.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender, d.bdate AS birthdate, h.valid_from, "
+    " h.valid_to, h.is_current FROM h "
+    " LEFT JOIN s_demographics d ON upper(rtrim(h.cst_key, ' ')) = upper(rtrim(d.cid, ' ')) "
+    " LEFT JOIN s_locations l ON upper(rtrim(h.cst_key, ' ')) = upper(rtrim(l.cid, ' '))) "
+    "SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, version NULLS FIRST, "
+    + ", ".join(f"{c} NULLS FIRST" for c in _HISTORY_ROW_COLUMNS) + ") AS customer_version_key, * FROM x")
 CUSTOMER_IDENTITY_CROSSWALK_SQL = _sql(
     "WITH e AS (SELECT cid, 1 AS d, 0 AS l FROM s_demographics UNION ALL SELECT cid, 0, 1 FROM s_locations), "
     "k AS (SELECT upper(rtrim(cid, ' ')) AS k, min(cid) AS cid, CAST(sum(d) AS BIGINT) AS dr, "

@@ -14,8 +14,8 @@ from strata.plans import analytics, loads, profiling, quality, star
 from strata.streaming import jobs as streams
 
 FEEDS = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
-KEYS = {"customer_key", "product_key", "product_version_key"}
-DENSE = {"dim_customers", "dim_products", "dim_products_history"}
+KEYS = {"customer_key", "product_key", "product_version_key", "customer_version_key"}
+DENSE = {"dim_customers", "dim_products", "dim_products_history", "dim_customers_history"}
 
 CASES = {
     "silver_customers": (star.silver_customers, star.SILVER_CUSTOMERS_SQL),
@@ -60,6 +60,7 @@ CASES = {
     "referential_integrity_report": (profiling.referential_integrity_report, profiling.REFERENTIAL_INTEGRITY_SQL),
     "layer_row_reconciliation": (profiling.layer_row_reconciliation, profiling.LAYER_ROW_RECONCILIATION_SQL),
     "customer_record_history": (profiling.customer_record_history, profiling.CUSTOMER_RECORD_HISTORY_SQL),
+    "dim_customers_history": (profiling.dim_customers_history, profiling.DIM_CUSTOMERS_HISTORY_SQL),
     "fact_sales_point_in_time": (profiling.fact_sales_point_in_time, profiling.FACT_SALES_POINT_IN_TIME_SQL),
     "customer_identity_crosswalk": (profiling.customer_identity_crosswalk, profiling.CUSTOMER_IDENTITY_CROSSWALK_SQL),
     "sales_by_category_month": (analytics.sales_by_category_month, analytics.SALES_BY_CATEGORY_MONTH_SQL),
@@ -143,6 +144,7 @@ SALTED = {"min_hot_rows": 500, "rows_per_split": 300}
 @pytest.mark.parametrize("name,build", [
     ("fact_sales", lambda lay: lay.fact_sales()),
     ("dim_customers", lambda lay: lay.dim_customers()),
+    ("dim_customers_history", profiling.customer_history_dimension),
     ("fact_orphans", quality.orphans),
     ("fact_sales_point_in_time", profiling.point_in_time),
     ("sales_validation_quarantine", lambda lay: profiling.sales_validation(lay)[1]),
