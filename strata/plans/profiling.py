@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from strata.functions.dates import int_to_date
 from strata.functions.text import norm
 from strata.operators.joins import skew_left_join, with_scan_salt
+from strata.operators.sequence import sequence_within_key
 from strata.plans import gold
 from strata.plans.silver import CUSTOMER_TIE_BREAK, standardize_customer
 from strata.plans.star import Layers
@@ -152,15 +153,15 @@ def reconciliation(lay: Layers) -> DataFrame:
 def record_history(lay: Layers) -> DataFrame:
     """Every distinct record of each customer with its validity, oldest first.
 
-    Exact copies collapse before the window, so each customer's window
-    holds only its distinct records.
+    Exact copies collapse first; versions are numbered by
+    :func:`sequence_within_key`, so a customer with very many distinct
+    records still spreads over several tasks.
     """
     raw = lay.raw("crm_cust_info").where(F.col("cst_id").isNotNull()).distinct()
     order = [F.col("cst_create_date").asc_nulls_first()] + [F.col(c).desc_nulls_last() for c in CUSTOMER_TIE_BREAK]
-    w = Window.partitionBy("cst_id").orderBy(*order)
-    versioned = raw.select(*columns(BRONZE["crm_cust_info"]), F.row_number().over(w).alias("version"),
-                           F.lead("cst_create_date").over(w).alias("_next"),
-                           F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
+    seq = sequence_within_key(raw, "cst_id", order, "cst_create_date")
+    versioned = seq.select(*columns(BRONZE["crm_cust_info"]), F.col("_seq").cast("int").alias("version"), "_next",
+                           F.col("_last").alias("is_current"))
     std = dict(zip(columns(BRONZE["crm_cust_info"]), standardize_customer(versioned)))
     return versioned.select(
         "cst_id", "version", "cst_key", std["cst_firstname"], std["cst_lastname"], std["cst_marital_status"],

@@ -10,6 +10,7 @@ from strata.operators.keys import dense_key
 from strata.operators.latest import keep_latest
 from strata.operators.ranking import rank_counts
 from strata.operators.scan import prefix_max
+from strata.operators.sequence import sequence_within_key
 
 
 def rows(df):
@@ -175,3 +176,23 @@ def test_rank_counts_many_matches_single(spark):
             v = row[["a", "b", "c"].index(col) + 1]
             want = (None, None) if v is None else (sum(1 for w in present if w < v), sum(1 for w in present if w == v))
             assert (got[row[0]][f"{col}_below"], got[row[0]][f"{col}_equal"]) == want
+
+
+def test_sequence_within_key_brute_force(spark):
+    rnd = random.Random(7)
+    # Key 1 holds most rows, so it spans every range partition; NULL keys, NULL values and tied dates included.
+    rows = [(1 if rnd.random() < 0.7 else rnd.choice([2, 3, None]), rnd.choice([None] + list(range(40))), i)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "k int, d int, tag int")
+    got = sequence_within_key(df, "k", [F.col("d").asc_nulls_first()], "d", partitions=6).collect()
+    assert len(got) == len(rows)
+    by_key = {}
+    for k, d, tag in rows:
+        by_key.setdefault(k, []).append((d is not None, d or 0, tag))
+    want = {}
+    for k, items in by_key.items():
+        items.sort()
+        for i, (_, _, tag) in enumerate(items):
+            nxt = items[i + 1] if i + 1 < len(items) else None
+            want[tag] = (i + 1, None if nxt is None or not nxt[0] else nxt[1], nxt is None)
+    assert {r["tag"]: (r["_seq"], r["_next"], r["_last"]) for r in got} == want
