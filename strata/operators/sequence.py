@@ -3,13 +3,16 @@
 A window partitioned by key puts every row of a key into one task, so a key
 holding a large share of the rows stalls the stage. Here the rows are
 range-partitioned on the key followed by the ordering and every other
-column, so a heavy key spans several partitions, and are sorted and
-checkpointed inside them. Each (partition, key) piece then needs only two
-numbers from other partitions: how many rows of its key sit in earlier
-partitions, and the first row of its key in the next partition. Both come
-from a small table with one row per (partition, key) piece, where a key has
-at most one row per partition; the windows that remain are bounded by the
-partition size or the partition count.
+column, so a heavy key spans several range partitions. Rows are numbered
+inside each (range partition, key) piece, a window bounded by the
+partition size. Each piece then needs only two numbers from other
+partitions: how many rows of its key sit in earlier partitions, and the
+first row of its key in the next partition. Both come from a small table
+with one row per piece, where a key has at most one row per partition.
+
+Range bounds are fixed once per run and the order covers every column, so
+a retried task places and numbers rows exactly as the first attempt did
+(rows equal in every column are interchangeable).
 """
 
 from __future__ import annotations
@@ -17,10 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
-
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def sequence_within_key(df: DataFrame, key: str, order_by: list[Column], value: str,
                         partitions: int | None = None) -> DataFrame:
@@ -33,18 +32,20 @@ def sequence_within_key(df: DataFrame, key: str, order_by: list[Column], value:
     column are in no fixed order among themselves.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    total_order = [F.col(key).asc_nulls_first()] + list(order_by) + [F.col(c).asc_nulls_first() for c in cols]
-    # Positions follow the total order; the checkpoint keeps them fixed when a later stage is retried.
-    ordered = (df.repartitionByRange(n, *total_order)
-               .sortWithinPartitions(*total_order)
-               .withColumn("_sq_pos", F.monotonically_increasing_id())
-               .withColumn("_sq_part", F.shiftright(F.col("_sq_pos"), _POSITION_BITS))
-               .checkpoint(eager=True))
-    pieces = ordered.groupBy("_sq_part", F.col(key).alias("_sq_key")).agg(
-        F.count(F.lit(1)).alias("_sq_rows"), F.min_by(F.col(value), F.col("_sq_pos")).alias("_sq_first"))
+    row_order = list(order_by) + [F.col(c).asc_nulls_first() for c in cols]
+    # The key is wrapped in a struct so that a NULL key is an ordinary, equal-to-itself join key.
+    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *row_order)
+              .select(*cols, F.spark_partition_id().alias("_sq_part"), F.struct(F.col(key)).alias("_sq_key")))
+    # Rows of one key inside one range partition: bounded by the partition size.
+    inside = Window.partitionBy("_sq_part", "_sq_key").orderBy(*row_order)
+    piece_ends = F.lead(F.lit(1)).over(inside).isNull()
+    numbered = ranged.select(
+        "*", F.row_number().over(inside).alias("_sq_rn"), piece_ends.alias("_sq_piece_ends"),
+        F.lead(F.col(value)).over(inside).alias("_sq_lead"))
+    pieces = numbered.groupBy("_sq_part", "_sq_key").agg(
+        F.count(F.lit(1)).alias("_sq_rows"), F.min_by(F.col(value), F.col("_sq_rn")).alias("_sq_first"))
     # One row per partition a key reaches, so these windows hold at most the partition count per key.
     by_key = Window.partitionBy("_sq_key").orderBy("_sq_part")
     pieces = pieces.select(
@@ -53,13 +54,9 @@ def sequence_within_key(df: DataFrame, key: str, order_by: list[Column], value:
         .alias("_sq_before"),
         F.lead("_sq_first").over(by_key).alias("_sq_next_first"),
         F.lead(F.lit(1)).over(by_key).isNull().alias("_sq_key_ends"))
-    joined = ordered.join(pieces, (ordered["_sq_part"] == pieces["_sq_part"])
-                          & ordered[key].eqNullSafe(pieces["_sq_key"])).drop(pieces["_sq_part"])
-    # Rows of one key inside one partition: bounded by the partition size.
-    inside = Window.partitionBy("_sq_part", "_sq_key").orderBy("_sq_pos")
-    piece_ends = F.lead(F.lit(1)).over(inside).isNull()
+    joined = numbered.join(pieces, ["_sq_part", "_sq_key"])
     return joined.select(
         *cols,
-        (F.col("_sq_before") + F.row_number().over(inside)).cast("bigint").alias("_seq"),
-        F.when(piece_ends, F.col("_sq_next_first")).otherwise(F.lead(F.col(value)).over(inside)).alias("_next"),
-        (piece_ends & F.col("_sq_key_ends")).alias("_last"))
+        (F.col("_sq_before") + F.col("_sq_rn")).cast("bigint").alias("_seq"),
+        F.when(F.col("_sq_piece_ends"), F.col("_sq_next_first")).otherwise(F.col("_sq_lead")).alias("_next"),
+        (F.col("_sq_piece_ends") & F.col("_sq_key_ends")).alias("_last"))
