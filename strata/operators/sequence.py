@@ -10,9 +10,10 @@ partitions: how many rows of its key sit in earlier partitions, and the
 first row of its key in the next partition. Both come from a small table
 with one row per piece, where a key has at most one row per partition.
 
-Range bounds are fixed once per run and the order covers every column, so
-a retried task places and numbers rows exactly as the first attempt did
-(rows equal in every column are interchangeable).
+Range bounds come from a sample, so a plan that dealt the rows out twice could
+cut them at different places and lose rows between the two. The dealt rows are
+therefore checkpointed once and read by both sides. Rows equal in every column
+are interchangeable.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_root
+
 
 def sequence_within_key(df: DataFrame, key: str, order_by: list[Column], value: str,
                         partitions: int | None = None) -> DataFrame:
@@ -32,12 +35,14 @@ def sequence_within_key(df: DataFrame, key: str, order_by: list[Column], value:
     column are in no fixed order among themselves.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     row_order = list(order_by) + [F.col(c).asc_nulls_first() for c in cols]
     # The key is wrapped in a struct so that a NULL key is an ordinary, equal-to-itself join key.
     ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *row_order)
-              .select(*cols, F.spark_partition_id().alias("_sq_part"), F.struct(F.col(key)).alias("_sq_key")))
+              .select(*cols, F.spark_partition_id().alias("_sq_part"), F.struct(F.col(key)).alias("_sq_key"))
+              .checkpoint(eager=True))
     # Rows of one key inside one range partition: bounded by the partition size.
     inside = Window.partitionBy("_sq_part", "_sq_key").orderBy(*row_order)
     piece_ends = F.lead(F.lit(1)).over(inside).isNull()
