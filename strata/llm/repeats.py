@@ -187,7 +187,7 @@ def keep_first_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     have the same text; a null id counts as larger than all others.
     """
     spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"),
                         F.col(text_col).cast("string").alias("text"))
