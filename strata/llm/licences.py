@@ -84,7 +84,7 @@ def fit(known: DataFrame, ordinary: DataFrame) -> tuple[DataFrame, list[str], li
     rows = rows.select(number.cast("double").alias("label"), "features", F.coalesce("half", F.lit(0)).alias("half"),
                        F.when(F.col("family") == UNKNOWN, 1.0).otherwise(50.0).alias("weight"))
     rows = rows.coalesce(1).cache()  # a bounded sample, fitted in many short passes
-    model = LogisticRegression(family="multinomial", regParam=1e-3, weightCol="weight", maxIter=60).fit(
+    model = LogisticRegression(family="multinomial", regParam=1e-3, weightCol="weight", maxIter=25).fit(
         rows.where("half = 0"))
     unknown = model.transform(rows.where("half = 1")).select("probability").collect()
     rows.unpersist()
