@@ -73,7 +73,7 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame, version:
     advisory size instead of one file per write task. The published name
     keeps the columns in the order of ``df``.
     """
-    version = version or uuid.uuid4().hex[:12]
+    version = version or uuid.uuid4().hex
     stored = wh.name(layer, f"{table}__v{version}")
     obs = Observation(f"rows_{layer}_{table}_{version}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))

@@ -9,6 +9,7 @@ retried batch rewrites only its own output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +46,16 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote under ``root``; None before the first. Other read errors are raised."""
+    try:
+        return spark.read.parquet(root).where(F.col("batch") < batch_id)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
@@ -100,7 +111,8 @@ def late_lines_stream(spark: SparkSession, source: DataFrame, sink: str, checkpo
                       late_after_days: int = LATE_AFTER_DAYS) -> None:
     """Flag lines whose order date is more than ``late_after_days`` behind the newest seen.
 
-    Lines are ordered by file path, then row position in the file. Inside a
+    Lines are ordered by the arrival of their file, as the stream takes files,
+    then by its path and by row position in it. Inside a
     batch the newest earlier date comes from a distributed running maximum;
     across batches each batch appends its own maximum under ``seen/``, and
     the next batch starts from the maximum of those rows. So the flags
@@ -112,13 +124,13 @@ def late_lines_stream(spark: SparkSession, source: DataFrame, sink: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         dated = batch.select("sls_ord_num", "sls_prd_key", "sls_cust_id",
                              int_to_date("sls_order_dt", True).alias("order_date"),
+                             F.col("_metadata.file_modification_time").alias("_arrived"),
                              F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-        try:
-            before = spark.read.parquet(seen_root).where(F.col("batch") < batch_id).agg(
-                F.max("max_date").alias("_carried"))
-        except Exception:
-            before = spark.createDataFrame([(None,)], "_carried date")
-        ranked = prefix_max(dated, [F.col("_file").asc(), F.col("_row").asc()], "order_date", "_in_batch")
+        seen = _earlier_batches(spark, seen_root, batch_id)
+        before = (spark.createDataFrame([(None,)], "_carried date") if seen is None
+                  else seen.agg(F.max("max_date").alias("_carried")))
+        ranked = prefix_max(dated, [F.col("_arrived").asc(), F.col("_file").asc(), F.col("_row").asc()],
+                            "order_date", "_in_batch")
         flagged = (ranked.crossJoin(F.broadcast(before))
                    .withColumn("max_seen_date", F.greatest("_in_batch", "_carried"))
                    .where(F.col("order_date").isNotNull() & F.col("max_seen_date").isNotNull())
@@ -143,37 +155,38 @@ def customer_upsert_stream(spark: SparkSession, source: DataFrame, table: str, c
                            buckets: int = UPSERT_BUCKETS) -> None:
     """Merge arriving customer records into a current-customer table keyed by id.
 
-    The table stores each id's winning raw record, bucketed by id hash into
-    ``bucket=`` folders. A batch keeps its own winners, reads only the
-    buckets it touches, keeps the winner of stored and new rows, and
-    overwrites just those buckets. Merging is idempotent, so a retried
-    batch changes nothing twice.
+    The table stores each id's winning raw record, bucketed by id hash. A
+    batch keeps its own winners, reads the current rows of the buckets it
+    touches, and writes the winners of both under ``batch=N/bucket=B``. The
+    newest batch of a bucket is its current state, so nothing that readers use
+    is ever overwritten: a batch that stopped half-way is written again from
+    the batches before it.
     """
     cols = columns(BRONZE["crm_cust_info"])
+    bucket = F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = keep_latest(batch.select(*cols), "cst_id", "cst_create_date", CUSTOMER_TIE_BREAK)
-        new = new.withColumn("bucket", F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int"))
-        try:
-            stored = spark.read.parquet(table)
-            touched = new.select("bucket").distinct()
-            merged = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*cols).unionByName(
-                new.select(*cols))
-        except Exception:
-            merged = new.select(*cols)
-        winners = keep_latest(merged, "cst_id", "cst_create_date", CUSTOMER_TIE_BREAK)
-        winners = winners.withColumn("bucket", F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int"))
-        # Cut the lineage to the table before overwriting parts of it.
-        winners = winners.checkpoint(eager=True)
-        (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        stored = _earlier_batches(spark, table, batch_id)
+        if stored is not None:
+            touched = new.select(bucket.alias("bucket")).distinct()  # at most one row per bucket
+            current = _newest_buckets(stored).join(F.broadcast(touched), "bucket", "left_semi")
+            new = keep_latest(current.select(*cols).unionByName(new), "cst_id", "cst_create_date", CUSTOMER_TIE_BREAK)
+        new.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+            _batch_path(table, batch_id))
 
     _run(source.where(F.col("cst_id").isNotNull()).writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _newest_buckets(stored: DataFrame) -> DataFrame:
+    """Rows of each bucket's newest batch."""
+    newest = stored.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(newest), ["bucket", "batch"], "left_semi")
+
+
 def current_customers(spark: SparkSession, table: str) -> DataFrame:
-    stored = spark.read.parquet(table).drop("bucket")
+    stored = _newest_buckets(spark.read.parquet(table)).drop("bucket", "batch")
     return stored.select(*standardize_customer(stored))
 
 

@@ -20,7 +20,11 @@ from strata.streaming import feeds
 def _stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     apply_conf(spark)
     schema = read_raw(spark, source_dir, table).schema
-    return feeds.read_stream(spark, source_dir, schema, glob=f"{table}.parquet")
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if files and files[0].endswith(f"/{table}.parquet"):  # one file: streams read folders, so pick it by name
+        return feeds.read_stream(spark, source_dir, schema, glob=f"{table}.parquet")
+    return feeds.read_stream(spark, path, schema)
 
 
 def stream_sales_dedup_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

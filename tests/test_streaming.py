@@ -7,7 +7,7 @@ import tempfile
 from strata.operators.latest import keep_latest
 from strata.plans.silver import CUSTOMER_TIE_BREAK, standardize_customer
 from strata.schemas import BRONZE
-from strata.streaming import feeds
+from strata.streaming import feeds, jobs
 
 SALES = BRONZE["crm_sales_details"]
 CUSTOMERS = BRONZE["crm_cust_info"]
@@ -166,3 +166,10 @@ def test_late_lines_on_stored_table_order(spark, data_dir):
     key = lambda t: repr(t)
     assert sorted(map(key, got)) == sorted(map(key, want))
     assert want
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_dir, tmp_path):
+    sales = spark.read.parquet(f"{data_dir}/sf0.001/crm_sales_details.parquet")
+    sales.repartition(3).write.parquet(str(tmp_path / "crm_sales_details.parquet"))
+    found = jobs.stream_sales_dedup_ingest(spark, str(tmp_path))
+    assert found.count() == sales.distinct().count()
