@@ -1,11 +1,18 @@
 """Remove long passages that also occur in an earlier document.
 
 A window is a run of 50 words. A word goes if some window over it also starts
-in a document with a smaller id. Hashes stand for windows. Each task first
-settles the windows within its own documents and sends on only one document per
-hash, so a passage that millions of documents share costs one entry per task,
-not one per document. Entries travel packed by hash range, and answers packed
-by document, which keeps the shuffle at some nine bytes a word.
+in a document with a smaller id. Repeats are found by fixed-block anchors:
+
+1. Each document is cut into blocks of 25 words that do not overlap. Every
+   window holds one whole block of its document, so the blocks are an index of
+   all windows at a 25th of their number.
+2. Every run of 25 words, at any place of any document, is looked up in the index.
+3. Around each hit the windows are compared in full. Neighbouring windows that
+   agree with an earlier document make up the longest exact repeat.
+
+Hashes stand for runs of words. A task sends each hash on once, however many
+of its documents share it, so a passage in millions of documents costs one entry
+per task. Hashes travel packed by hash range, and answers packed by document.
 """
 
 from __future__ import annotations
@@ -27,6 +34,8 @@ RUN_WORDS = 1_500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = np.zeros(256, bool)
 _SPACES[[32, 9, 10, 11, 12, 13]] = True
+_PROBES = "part int, home int, blocks binary, others binary"
+_HITS = "part int, hits binary"
 _ENTRIES = "part int, size int, hashes binary, docs binary, places binary"
 _ANSWERS = "part int, docs binary, places binary"
 _POWERS: dict[str, np.ndarray] = {}
@@ -56,22 +65,28 @@ def _runs(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarra
     return _mix((sums[ends] - sums[begins]) * down[begins])
 
 
-def window_hashes(text: bytes, window: int = WINDOW) -> np.ndarray:
-    """One 64-bit hash for each run of ``window`` words; words end at ASCII white space."""
+def word_hashes(text: bytes) -> np.ndarray:
+    """One 64-bit hash for each word; words end at ASCII white space."""
     data = np.frombuffer(text, np.uint8)
     inside = np.concatenate([[False], ~_SPACES[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    words = len(edges) // 2
-    if words < window:
-        return np.zeros(0, np.uint64)
-    hashed = _runs(data.astype(np.uint64) + np.uint64(1), edges[::2], edges[1::2])
-    begins = np.arange(words - window + 1)
-    return _runs(hashed, begins, begins + window)
+    return _runs(data.astype(np.uint64) + np.uint64(1), edges[::2], edges[1::2])
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` words, by the place where it begins."""
+    begins = np.arange(max(0, len(words) - length + 1))
+    return _runs(words, begins, begins + length)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """48 bits are enough to look up blocks, as windows are compared in full afterwards."""
+    return hashes >> np.uint64(16)
 
 
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of sorted numbers with equal places together, as equal leading bytes then compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def _unplaned(data: bytes, kind: type) -> np.ndarray:
@@ -98,59 +113,116 @@ def _by_document(docs: np.ndarray, places: np.ndarray, parts: int) -> Iterator[t
             yield int(p[0]), _planes(d), _planes(w)
 
 
-def _batches(rows: Iterator[tuple], names: list[str], kinds: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple] = []
-    for row in rows:
-        held.append(row)
-        if len(held) >= 64:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
-
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table; ``schema`` has int and binary columns only."""
+    fields = [field.split() for field in schema.split(", ")]
+    kinds = {"int": pa.int32(), "binary": pa.binary()}
+    return pa.table({name: pa.array([r[k] for r in rows], kinds[kind]) for k, (name, kind) in enumerate(fields)})
 
-def _window_entries(docs: DataFrame, parts: int, window: int) -> DataFrame:
-    """Packed windows of all documents: open ones by hash range (size > 0), settled ones by document (size 0)."""
 
-    def pack(held: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
-        hashes = np.concatenate([h for _, h in held])
-        if not len(hashes):
-            return
-        docs = np.repeat(np.array([d for d, _ in held], np.int64), [len(h) for _, h in held])
-        places = np.concatenate([np.arange(len(h), dtype=np.uint32) for _, h in held])
-        order = np.argsort(hashes)
-        hashes, docs, places = hashes[order], docs[order], places[order]
-        late = _follows_smaller(hashes, docs)
-        for part, d, w in _by_document(docs[late], places[late], parts):
-            yield part, 0, b"", d, w
-        hashes, docs, places = hashes[~late], docs[~late], places[~late]  # never empty
-        cuts = np.searchsorted(hashes, (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)))
-        low = docs.min()
-        width = np.uint16 if docs.max() - low < 1 << 16 else np.uint64
-        short = np.uint16 if places.max() < 1 << 16 else np.uint32
-        for p, (h, d, w) in enumerate(zip(*(np.split(x, cuts) for x in (hashes, docs, places)))):
-            if len(h):
-                near = low.tobytes() + _planes((d - low).astype(width))
-                yield p, len(h), _planes(h), near, _planes(w.astype(short))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
+def _hashed_documents(texts: pa.Table) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Ids and word hashes of the documents, for some ``RUN_WORDS`` words at a time."""
+    held, words = [], 0
+    for doc, text in zip(texts.column("doc").to_pylist(), texts.column("text")):
+        hashes = word_hashes((text.as_py() or "").encode("utf-8", "replace"))
+        held.append((doc, hashes))
+        words += len(hashes)
+        if words >= RUN_WORDS:
+            yield held
             held, words = [], 0
-            for batch in batches:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    hashes = window_hashes((text.as_py() or "").encode("utf-8", "replace"), window)
-                    held.append((doc, hashes))
-                    words += len(hashes)
-                    if words >= RUN_WORDS:
-                        yield from pack(held)
-                        held, words = [], 0
-            if held:
-                yield from pack(held)
+    yield held
+
+
+def _range_cuts(hashes: np.ndarray, parts: int, bits: int) -> np.ndarray:
+    """Where sorted hashes of so many bits pass from one of ``parts`` equal ranges to the next."""
+    return np.searchsorted(hashes, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << bits) // parts))
 
-        yield from _batches(rows(), ["part", "size", "hashes", "docs", "places"],
-                            [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()])
 
-    return docs.mapInArrow(run, _ENTRIES)
+def _block_hits(texts: DataFrame, parts: int, block: int) -> DataFrame:
+    """For each part of the documents, the runs of words that are a block in one place and also stand in another.
+
+    A task lists the hashes of its blocks, and those of all other runs. A hash
+    that it has as a block and once more is in both lists.
+    """
+
+    def probe(texts: pa.Table) -> pa.Table:
+        home, rows = texts.column("part")[0].as_py(), []
+        for held in _hashed_documents(texts):
+            runs = [_short(run_hashes(words, block)) for _, words in held]
+            blocks, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *[r[::block] for r in runs]]),
+                                       return_counts=True)
+            others = [np.delete(r, np.s_[::block]) for r in runs]
+            others = np.unique(np.concatenate([blocks[counts > 1], *others]))
+            cut = [np.split(h, _range_cuts(h, parts, 48)) for h in (blocks, others)]
+            rows += [(part, home, _planes(b), _planes(o)) for part, (b, o) in enumerate(zip(*cut)) if len(b) + len(o)]
+        return _table(rows, _PROBES)
+
+    def look_up(probes: pa.Table) -> pa.Table:
+        blocks = [_unplaned(b, np.uint64) for b in probes.column("blocks").to_pylist()]
+        others = [_unplaned(o, np.uint64) for o in probes.column("others").to_pylist()]
+        index, counts = np.unique(np.concatenate(blocks), return_counts=True)
+        found = [o[_among(o, index)] for o in others]
+        shared = np.union1d(index[counts > 1], np.concatenate(found))
+        rows = []
+        for home, b, f in zip(probes.column("home").to_pylist(), blocks, found):
+            hits = np.union1d(b[_among(b, shared)], f)
+            if len(hits):
+                rows.append((home, _planes(hits)))
+        return _table(rows, _HITS)
+
+    return texts.groupBy("part").applyInArrow(probe, _PROBES).groupBy("part").applyInArrow(look_up, _HITS)
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """True for each value that the sorted array ``known`` has."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _pack_windows(held: list[tuple[int, np.ndarray, np.ndarray]], parts: int) -> Iterator[tuple]:
+    """Pack windows, given as id, hashes and places: open ones by hash range, settled ones by document (size 0)."""
+    hashes = np.concatenate([np.zeros(0, np.uint64), *[h for _, h, _ in held]])
+    if not len(hashes):
+        return
+    docs = np.repeat(np.array([d for d, _, _ in held], np.int64), [len(h) for _, h, _ in held])
+    places = np.concatenate([p for _, _, p in held]).astype(np.uint32)
+    order = np.argsort(hashes)
+    hashes, docs, places = hashes[order], docs[order], places[order]
+    late = _follows_smaller(hashes, docs)
+    for part, d, w in _by_document(docs[late], places[late], parts):
+        yield part, 0, b"", d, w
+    hashes, docs, places = hashes[~late], docs[~late], places[~late]  # never empty
+    low = docs.min()
+    width = np.uint16 if docs.max() - low < 1 << 16 else np.uint64
+    short = np.uint16 if places.max() < 1 << 16 else np.uint32
+    cuts = _range_cuts(hashes, parts, 64)
+    for part, (h, d, w) in enumerate(zip(*(np.split(x, cuts) for x in (hashes, docs, places)))):
+        if len(h):
+            yield part, len(h), _planes(h), low.tobytes() + _planes((d - low).astype(width)), _planes(w.astype(short))
+
+
+def _windows_at_hits(texts: DataFrame, hits: DataFrame, parts: int, window: int, block: int) -> DataFrame:
+    """Extend every hit of a block to the windows over it, packed for comparison."""
+
+    def extend(texts: pa.Table, hits: pa.Table) -> pa.Table:
+        known = [_unplaned(h, np.uint64) for h in hits.column("hits").to_pylist()]
+        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *known]))
+        rows = []
+        for held in _hashed_documents(texts) if len(known) else ():
+            windows = []
+            for doc, words in held:
+                count = len(words) - window + 1
+                at = np.flatnonzero(_among(_short(run_hashes(words, block)), known)) if count > 0 else ()
+                if len(at):
+                    change = np.bincount(np.maximum(at + block - window, 0), minlength=len(words) + 1)
+                    change -= np.bincount(at + 1, minlength=len(words) + 1)
+                    places = np.flatnonzero(np.cumsum(change)[:count])
+                    windows.append((doc, _runs(words, places, places + window), places))
+            rows += _pack_windows(windows, parts)
+        return _table(rows, _ENTRIES)
+
+    return texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(extend, _ENTRIES)
 
 
 def _late_windows(entries: DataFrame, parts: int) -> DataFrame:
@@ -169,10 +241,7 @@ def _late_windows(entries: DataFrame, parts: int) -> DataFrame:
         order = np.argsort(hashes)
         docs, places = docs[order], places[order]
         late = _follows_smaller(hashes[order], docs)
-        rows = list(_by_document(docs[late], places[late], parts))
-        kinds = (pa.int32(), pa.binary(), pa.binary())
-        found = pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                         ["part", "docs", "places"])
+        found = _table(list(_by_document(docs[late], places[late], parts)), _ANSWERS)
         return pa.concat_tables([settled.cast(found.schema), found])
 
     return entries.groupBy("part").applyInArrow(compare, _ANSWERS)
@@ -191,7 +260,11 @@ def keep_first_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"),
                         F.col(text_col).cast("string").alias("text"))
-    answers = _late_windows(_window_entries(texts, parts, window), parts)
+    # Spark deals the texts out once; all three steps below read that one shuffle.
+    texts = texts.withColumn("part", F.pmod("doc", F.lit(parts)).cast("int"))
+    block = (window + 1) // 2  # the longest that fits whole into a window wherever that begins
+    hits = _block_hits(texts, parts, block)
+    answers = _late_windows(_windows_at_hits(texts, hits, parts, window, block), parts)
 
     def remove(texts: pa.Table, answers: pa.Table) -> pa.Table:
         pairs = [(_unplaned(d, np.int64), _unplaned(w, np.uint32))
@@ -219,8 +292,7 @@ def keep_first_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
                         ["doc_id", "n_words", "n_removed", "kept"])
 
-    grouped = texts.withColumn("part", F.pmod("doc", F.lit(parts)).cast("int")).groupBy("part")
-    return grouped.cogroup(answers.groupBy("part")).applyInArrow(
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept string")
 
 

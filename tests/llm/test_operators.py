@@ -125,6 +125,30 @@ def test_repeated_passages(spark):
     assert found[10][1] == 0 and found[11] == (57, 55, "c d") and found[12][1] == 0 and found[1] == (0, 0, "")
 
 
+def test_repeated_passages_wherever_they_begin(spark):
+    """Random texts made up of shared stretches, against a direct comparison of all windows."""
+    draw, window = np.random.default_rng(3), 7
+    stock = [draw.choice(WORDS[:30], 25).tolist() for _ in range(6)]
+    texts = []
+    for doc in draw.permutation(60).tolist():
+        words = draw.choice(WORDS, draw.integers(0, 9)).tolist()
+        for k in draw.integers(0, 6, 3):
+            begin, size = draw.integers(0, 12, 2)
+            words += stock[k][begin:begin + size] + draw.choice(WORDS, draw.integers(0, 5)).tolist()
+        texts.append((doc, " ".join(words)))
+    first, expected = {}, {}
+    for doc, text in sorted(texts):
+        words = text.split()
+        late = set()
+        for k in range(len(words) - window + 1):
+            if first.setdefault(tuple(words[k:k + window]), doc) < doc:
+                late.update(range(k, k + window))
+        expected[doc] = " ".join(w for k, w in enumerate(words) if k not in late)
+    found = repeats.keep_first_passages(documents(spark, texts), window=window).collect()
+    assert {r.doc_id: r.kept for r in found} == expected
+    assert sum(r.n_removed for r in found) > 100
+
+
 def test_packing_keeps_every_id(spark):
     docs = documents(spark, ODD)
     path = packing.tokenizer_path()
