@@ -16,9 +16,10 @@ from strata.functions.text import norm
 from strata.operators.joins import join_lookup, skew_left_join, with_scan_salt
 from strata.plans import gold
 from strata.plans.analytics import rfm_base
-from strata.plans.silver import DEFAULT_AS_OF
+from strata.plans.silver import DEFAULT_AS_OF, sales_columns
 from strata.plans.star import Layers
 from strata.session import checkpoint_root
+from strata.sources.tables import read_raw
 
 DISTINCT_RSD = 0.01          # HyperLogLog++ relative standard deviation
 QUANTILE_ACCURACY = 10_000   # rank error about 1 / accuracy
@@ -26,8 +27,7 @@ HEAVY_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-9
-RANK_MAX_ITERATIONS = 200
+RANK_TOLERANCE = 1e-6        # largest relative change of a score at which the walk stops
 SEGMENTS = 4
 FORECAST_MONTHS = 3
 
@@ -65,11 +65,14 @@ def heavy_hitters(lay: Layers, share: float = HEAVY_SHARE) -> DataFrame:
 def sample_by_category(lay: Layers, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Keep each fact row independently with probability ``fraction``, per category stratum.
 
-    The draw is taken from the sales scan before any shuffle (so the same
-    seed on the same files gives the same draw) and mixed with the matched
-    keys, so the rows a line multiplies into are drawn separately.
+    The draw is a hash of the seed and the row's place in its file, however
+    the files are split over tasks, so the same seed on the same files keeps
+    the same rows. It is mixed with the matched keys, so the rows a line
+    multiplies into are drawn separately.
     """
-    sales = lay.silver("crm_sales_details").withColumn("_draw", F.rand(seed))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    raw = read_raw(lay.spark, lay.source_dir, "crm_sales_details", place.alias("_draw"))
+    sales = raw.select(*sales_columns(lay.corrected), "_draw")
     j = gold.sales_star(sales, lay.dim_products(), lay.dim_customers(), ["product_key", "category"],
                         ["customer_key"], **lay.skew)
     mixed = F.xxhash64(F.col("_draw"), F.col("product_key"), F.col("customer_key"))
@@ -80,8 +83,7 @@ def sample_by_category(lay: Layers, fraction: float = SAMPLE_FRACTION, seed: int
         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
 
 
-def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE,
-                    max_iterations: int = RANK_MAX_ITERATIONS) -> DataFrame:
+def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Damped random-walk (PageRank) score of products in the bought-together graph.
 
     The edge weight of two products is the number of orders holding both,
@@ -92,8 +94,10 @@ def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RA
     two joins and two aggregations over the (order, product) incidence
     table, so the work is linear in order lines even when one order holds
     many products. Scores are checkpointed each iteration; iteration stops
-    when the largest change falls below ``tolerance`` (one scalar per
-    iteration reaches the driver).
+    when the largest relative change of a score falls below ``tolerance``
+    (one scalar per iteration reaches the driver). Scores shrink as products
+    grow in number, so only a relative change means the same at every size.
+    Each step shrinks the changes by ``damping``, so the walk always ends.
     """
     from strata.plans.analytics import order_products
 
@@ -110,7 +114,8 @@ def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RA
     if n == 0:
         return spark.createDataFrame([], "product_key string, score double")
     scores = nodes.select("product", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for _ in range(max_iterations):
+    change = None
+    while change is None or change >= tolerance:
         v = scores.join(nodes, "product").select("product", "_deg", (F.col("score") / F.col("_weight")).alias("v"))
         per_order = incidence.join(v, "product").groupBy("order_key").agg(F.sum("v").alias("_order_sum"))
         inflow = incidence.join(per_order, "order_key").groupBy("product").agg(F.sum("_order_sum").alias("_in"))
@@ -119,10 +124,8 @@ def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RA
                    F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_deg") * F.col("v"))).alias("score"))
                .checkpoint(eager=True))
         change = (nxt.alias("a").join(scores.alias("b"), "product")
-                  .agg(F.max(F.abs(F.col("a.score") - F.col("b.score"))).alias("d")).first()["d"])
+                  .agg(F.max(F.abs(F.col("a.score") / F.col("b.score") - 1)).alias("d")).first()["d"])
         scores = nxt
-        if change is not None and change < tolerance:
-            break
     return scores.select(F.col("product").alias("product_key"), "score")
 
 
@@ -169,8 +172,10 @@ def revenue_forecast(lay: Layers, horizon: int = FORECAST_MONTHS) -> DataFrame:
     span = monthly.groupBy("category").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
     grid = span.select("category", "_first", "_last", F.explode(F.sequence("_first", "_last", F.expr("interval 1 month")))
                        .alias("month"))
-    filled = (grid.join(monthly, ["category", "month"], "left")
-              .select("category", "_first", "_last", F.months_between("month", "_first").cast("double").alias("x"),
+    # Null-safe: sales without a category are a group of their own.
+    same = F.col("g.category").eqNullSafe(F.col("m.category")) & (F.col("g.month") == F.col("m.month"))
+    filled = (grid.alias("g").join(monthly.alias("m"), same, "left")
+              .select("g.category", "_first", "_last", F.months_between("g.month", "_first").cast("double").alias("x"),
                       F.coalesce("revenue", F.lit(0.0)).alias("y")))
     fit = filled.groupBy("category", "_last", "_first").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),

@@ -14,6 +14,7 @@ from strata.plans import gold
 from strata.plans.silver import CUSTOMER_TIE_BREAK, standardize_customer
 from strata.plans.star import Layers
 from strata.schemas import BRONZE, FEED_ORDER, columns
+from strata.sources.catalog import full_refresh, run_warehouse, written
 
 
 def _count() -> Column:
@@ -269,16 +270,26 @@ column_profile_all_feeds = _run(column_profile)
 duplicate_row_report = _run(duplicate_rows)
 referential_integrity_report = _run(referential_integrity)
 layer_row_reconciliation = _run(reconciliation)
-customer_record_history = _run(record_history)
 dim_customers_history = _run(customer_history_dimension)
 customer_identity_crosswalk = _run(identity_crosswalk)
 fact_sales_point_in_time = _run(point_in_time)
-def quarantined_sales(lay: Layers) -> DataFrame:
-    """Raw sales lines breaking at least one validation rule, with every rule they break."""
-    return sales_validation(lay)[1]
 
 
-sales_validation_quarantine = _run(quarantined_sales)
+def customer_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every CRM customer record with its validity, written as a silver table."""
+    return written(record_history(Layers(spark, source_dir)), "silver", "customer_record_history")
+
+
+def sales_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines breaking at least one validation rule, with every rule they break.
+
+    Accepted and quarantined lines are written as two silver tables; the second is returned.
+    """
+    accepted, quarantined = sales_validation(Layers(spark, source_dir))
+    wh = run_warehouse(spark, "sales-validation")
+    full_refresh(wh, "silver", "sales_accepted", accepted)
+    full_refresh(wh, "silver", "sales_quarantine", quarantined)
+    return wh.table("silver", "sales_quarantine")
 
 
 # Reference SQL (DuckDB dialect) for the reports above, over the layer CTEs of strata.plans.star.

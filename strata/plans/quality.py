@@ -18,6 +18,7 @@ from strata.operators.checks import check_key, profile_values
 from strata.plans import gold
 
 from strata.plans.star import Layers
+from strata.sources.catalog import written
 
 OLDEST_PLAUSIBLE_BIRTHDATE = _dt.date(1924, 1, 1)
 # Plausible range of yyyyMMdd numbers in the raw sales feed.
@@ -264,6 +265,11 @@ def report(lay: Layers) -> DataFrame:
     return out
 
 
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows found by every quality check and whether it passed, written as a gold table."""
+    return written(report(Layers(spark, source_dir)), "gold", "quality_report")
+
+
 def _run(build):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return build(Layers(spark, source_dir))
@@ -290,7 +296,6 @@ profile_maintenance = _run(maintenance_profile)
 check_gold_customer_keys = _run(gold_customer_keys)
 check_gold_product_keys = _run(gold_product_keys)
 fact_orphans = _run(orphans)
-quality_report = _run(report)
 check_dim_natural_keys = _run(dim_natural_keys)
 check_erp_id_uniqueness = _run(erp_id_uniqueness)
 check_product_category_links = _run(product_category_links)

@@ -4,7 +4,7 @@
 run and shares them, so a fact's surrogate keys always come from the
 dimension rows published with it. The module-level functions are the
 warehouse's named queries; each takes a session and the folder holding the
-raw tables.
+raw tables, writes its result as a table and returns that table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from strata.plans import gold, silver
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.schemas import BRONZE
 from strata.session import apply_conf, run_clock
+from strata.sources.catalog import full_refresh, run_warehouse, written
 from strata.sources.tables import read_raw
 
 
@@ -101,60 +102,65 @@ class Layers:
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest record per CRM customer with standardized names and labels."""
-    return Layers(spark, source_dir).silver("crm_cust_info")
+    return written(Layers(spark, source_dir).silver("crm_cust_info"), "silver", "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions with split keys, repaired cost and line, rebuilt validity."""
-    return Layers(spark, source_dir).silver("crm_prd_info")
+    return written(Layers(spark, source_dir).silver("crm_prd_info"), "silver", "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines with parsed dates and repaired amounts, following the load rules as written."""
-    return Layers(spark, source_dir).silver("crm_sales_details")
+    return written(Layers(spark, source_dir).silver("crm_sales_details"), "silver", "crm_sales_details")
 
 
 def silver_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines with the repairs the quality checks imply."""
-    return Layers(spark, source_dir, corrected=True).silver("crm_sales_details")
+    return written(Layers(spark, source_dir, corrected=True).silver("crm_sales_details"), "silver", "crm_sales_details")
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP demographics: NAS prefix removed, future birthdates dropped, gender decoded."""
-    return Layers(spark, source_dir).silver("erp_cust_az12")
+    return written(Layers(spark, source_dir).silver("erp_cust_az12"), "silver", "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP locations: hyphens removed from ids, countries standardized."""
-    return Layers(spark, source_dir).silver("erp_loc_a101")
+    return written(Layers(spark, source_dir).silver("erp_loc_a101"), "silver", "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category lookup, stamped with the load time."""
-    return Layers(spark, source_dir).silver("erp_px_cat_g1v2")
+    return written(Layers(spark, source_dir).silver("erp_px_cat_g1v2"), "silver", "erp_px_cat_g1v2")
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with a dense surrogate key."""
-    return Layers(spark, source_dir).dim_customers()
+    return written(Layers(spark, source_dir).dim_customers(), "gold", "dim_customers")
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension of current versions with a dense surrogate key."""
-    return Layers(spark, source_dir).dim_products()
+    return written(Layers(spark, source_dir).dim_products(), "gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales fact keyed to the dimensions of the same run."""
-    return Layers(spark, source_dir).fact_sales()
+    """Sales fact keyed to the dimensions of the same run, which are written first."""
+    lay = Layers(spark, source_dir)
+    wh = run_warehouse(spark, "sales-star")
+    for name, dimension in (("dim_customers", lay.dim_customers()), ("dim_products", lay.dim_products())):
+        full_refresh(wh, "gold", name, dimension)
+        lay.use(name, wh.table("gold", name))
+    full_refresh(wh, "gold", "fact_sales", lay.fact_sales())
+    return wh.table("gold", "fact_sales")
 
 
 def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with every version, validity dates and a current flag."""
     lay = Layers(spark, source_dir)
-    return gold.dim_products_history(lay.silver("crm_prd_info"), lay.silver("erp_px_cat_g1v2"))
-
-
+    history = gold.dim_products_history(lay.silver("crm_prd_info"), lay.silver("erp_px_cat_g1v2"))
+    return written(history, "gold", "dim_products_history")
 
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
 # The common table expressions build silver and gold; each query selects from them.

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import scratch_path
+
 LAYERS = ("bronze", "silver", "gold", "audit")
 
 
@@ -74,6 +76,14 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame, version:
     keeps the columns in the order of ``df``.
     """
     version = version or uuid.uuid4().hex
+    rows = write_version(wh, layer, table, df, version, partition_by)
+    switch_version(wh, layer, table, version, df.columns)
+    return rows
+
+
+def write_version(wh: Warehouse, layer: str, table: str, df: DataFrame, version: str,
+                  partition_by: tuple[str, ...] = ()) -> int:
+    """Write ``df`` as a version of ``layer.table`` that no reader sees yet; returns the rows written."""
     stored = wh.name(layer, f"{table}__v{version}")
     obs = Observation(f"rows_{layer}_{table}_{version}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -83,10 +93,27 @@ def full_refresh(wh: Warehouse, layer: str, table: str, df: DataFrame, version:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(stored)
-    rows = int(obs.get["rows"])
-    columns = ", ".join(f"`{c}`" for c in df.columns)
-    publish_view(wh.spark, wh.name(layer, table), f"SELECT {columns} FROM {stored}")
-    return rows
+    return int(obs.get["rows"])
+
+
+def switch_version(wh: Warehouse, layer: str, table: str, version: str, columns: list[str]) -> None:
+    """Point the name ``layer.table`` at a version already written."""
+    listed = ", ".join(f"`{c}`" for c in columns)
+    publish_view(wh.spark, wh.name(layer, table), f"SELECT {listed} FROM {wh.name(layer, f'{table}__v{version}')}")
+
+
+def run_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A fresh warehouse in the shared checkpoint folder, for one run of a job."""
+    wh = Warehouse(spark, "w" + uuid.uuid4().hex[:10] + "_", scratch_path(spark, purpose))
+    wh.init_layers()
+    return wh
+
+
+def written(df: DataFrame, layer: str, table: str) -> DataFrame:
+    """Store ``df`` as ``layer.table`` in a warehouse of its own and read the table back."""
+    wh = run_warehouse(df.sparkSession, table)
+    full_refresh(wh, layer, table, df)
+    return wh.table(layer, table)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:

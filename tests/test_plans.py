@@ -6,6 +6,8 @@ import io
 import pytest
 
 from strata.jobs import registry
+from strata.plans.star import Layers
+from strata.schemas import SILVER_ORDER
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 BATCH_JOBS = sorted(n for n in registry() if not n.startswith("stream_")
@@ -26,11 +28,17 @@ def test_no_python_in_plan(spark, data_dir, name):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_no_python_in_table_builds(spark, data_dir):
+    lay = Layers(spark, f"{data_dir}/sf0.001")
+    for df in (*map(lay.silver, SILVER_ORDER), lay.dim_customers(), lay.dim_products(), lay.fact_sales()):
+        assert not any(node in plan_text(df) for node in PYTHON_NODES)
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(registry()["check_bronze_due_dates"](spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<sls_due_dt:int>" in text
 
 
 def test_null_key_filter_reaches_the_scan(spark, data_dir):
-    text = plan_text(registry()["silver_customers"](spark, f"{data_dir}/sf0.001"))
+    text = plan_text(Layers(spark, f"{data_dir}/sf0.001").silver("crm_cust_info"))
     assert "PushedFilters: [IsNotNull(cst_id)]" in text
