@@ -55,17 +55,38 @@ def with_windows(texts: DataFrame, words: Column) -> DataFrame:
             .drop("_words", "_one", "_two", "_four"))
 
 
-def _slots(hits: Column, words: Column, item_words: Column) -> Column:
-    """Distinct (copy and question value, document value) of all placeholders in the matched windows."""
+def _filled(hits: Column, words: Column, item_words: Column) -> Column:
+    """Matched windows, each with its placeholders as (question value, document value)."""
 
-    def pairs(hit):
+    def fill(hit):
         mine = F.slice(words, hit["shift"] + hit["item_at"] + 1, WINDOW)
         theirs = F.slice(item_words, hit["item_at"] + 1, WINDOW)
-        both = F.zip_with(mine, theirs, lambda a, b: F.struct(F.concat_ws(" ", hit["shift"], b).alias("asked"),
-                                                              a.alias("found")))
-        return F.filter(both, lambda p: p["found"].startswith(_SLOT))
+        both = F.zip_with(mine, theirs, lambda a, b: F.struct(b.alias("asked"), a.alias("found")))
+        return F.struct(hit["shift"].alias("shift"), hit["window"].alias("window"),
+                        F.filter(both, lambda p: p["found"].startswith(_SLOT)).alias("slots"))
 
-    return F.array_distinct(F.flatten(F.transform(hits, pairs)))
+    return F.transform(hits, fill)
+
+
+def _consistent(checked: DataFrame) -> DataFrame:
+    """Share and changed slots of each ``row`` by the alignments that fill every question value in one way.
+
+    An alignment is all that matches at one distance between document and
+    question. A copy with words put in or left out has several of them, so the
+    windows of all consistent ones add up.
+    """
+    row = ["row", "doc_id", "item_id", "windows"]
+    hits = checked.select(*row, F.explode("filled").alias("hit")).select(*row, "hit.*")
+    aligned = hits.groupBy(*row, "shift").agg(F.collect_set("window").alias("matched"), F.array_distinct(
+        F.flatten(F.collect_set("slots"))).alias("slots"))
+    asked = F.array_distinct(F.transform("slots", lambda s: s["asked"]))
+    same = F.transform(F.filter("slots", lambda s: s["asked"] == s["found"]), lambda s: s["asked"])
+    aligned = aligned.where(F.size(asked) == F.size("slots")).select(
+        *row, "matched", asked.alias("asked"), same.alias("same"))
+    every = {c: F.array_distinct(F.flatten(F.collect_set(c))) for c in ("matched", "asked", "same")}
+    return aligned.groupBy(*row).agg(
+        (F.size(every["matched"]) / F.col("windows")).alias("share"),
+        F.size(F.array_except(every["asked"], every["same"])).alias("changed_slots"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -73,8 +94,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     ``share`` is the part of the item's word windows that the document has, at
     least ``min_share``; ``changed_slots`` counts question values that the
-    document replaced. Copies that fill one question value in several ways do
-    not count. Null texts and texts under five words match nothing.
+    document has only replaced. Copies that fill one question value in several
+    ways do not count, but leave other copies in the document as they are. Null texts and texts under five words match nothing.
     Repeated document rows or items count once; a null id is an id of its own.
     """
     docs = docs.select("doc_id", "text")
@@ -88,20 +109,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     # The outer form keeps Spark from working out all hashes twice, to filter empty arrays first.
     seen = seen.select("doc_id", F.posexplode_outer("hashes").alias("at", "hash"))
     hits = seen.join(asked, "hash").groupBy("doc_id", "item_id").agg(
-        (F.count_distinct("hash") / F.max("windows")).alias("share"),
-        F.collect_set(F.struct((F.col("at") - F.col("item_at")).alias("shift"), "item_at")).alias("hits"))
-    found = saved(hits.where(F.col("share") >= min_share), "benchmark-hits")
+        F.count_distinct("hash").alias("matched"), F.max("windows").alias("windows"),
+        F.collect_set(F.struct((F.col("at") - F.col("item_at")).alias("shift"), "item_at",
+                               F.col("hash").alias("window"))).alias("hits"))
+    found = saved(hits.where(F.col("matched") / F.col("windows") >= min_share).drop("matched"), "benchmark-hits")
     # Only documents with enough matching windows are read again, with the values of their slots.
     found = found.withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
     texts = docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
     items = items.select("item_id", template_words(F.col("text"), True).alias("item_words"))
     checked = found.join(items, "item_id").join(texts, "_id").withColumn("words", template_words(F.col("text"), True))
     # Saved, as the words would otherwise be worked out anew inside the loop over hits.
-    checked = saved(checked.drop("text"), "benchmark-candidates").withColumn("slots", _slots(F.col("hits"), F.col("words"), F.col("item_words")))
-    one_value = F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))) == F.size("slots")
-    changed = F.size(F.filter("slots", lambda s: F.substring_index(s["asked"], " ", -1) != s["found"]))
-    return checked.where(one_value).groupBy("doc_id", "item_id").agg(
-        F.max("share").alias("share"), F.min(changed).alias("changed_slots"))
+    checked = saved(checked.drop("text").withColumn("row", F.monotonically_increasing_id()), "benchmark-candidates")
+    copies = _consistent(checked.withColumn("filled", _filled(F.col("hits"), F.col("words"), F.col("item_words"))))
+    return copies.where(F.col("share") >= min_share).groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.min("changed_slots").alias("changed_slots"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

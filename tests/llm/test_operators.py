@@ -118,6 +118,17 @@ def test_reworded_questions(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(9, 1)]
 
 
+def test_copies_beside_inconsistent_matches(spark):
+    run = "How far does Anna run if Anna runs 5 km on 3 days each week"
+    median = "Find the median of 4, 4, 7, 9, 12, 15 and write it down"
+    items = spark.createDataFrame([(1, run), (2, median)], "item_id long, text string")
+    mixed = "how far does Bert run if Carl runs 12 km on 4 days each week"
+    texts = [(1, f"{run}. And {mixed}"), (2, median), (3, f"And {mixed}. Then {mixed}"),
+             (4, median.replace("4, 4", "5, 6"))]
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.changed_slots) for r in found} == {(1, 1, 1.0, 0), (2, 2, 1.0, 0)}
+
+
 def test_repeated_passages(spark):
     shared = WORDS[:55]
     texts = [*ODD[:6], (10, " ".join(["a", *shared, "b"])), (11, " ".join(["c", *shared, "d"])), (12, " ".join(WORDS[5:54]))]
