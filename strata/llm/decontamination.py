@@ -5,6 +5,9 @@ units of both sides become typed placeholders before windows of words are
 compared. Slots must then be filled consistently: one value of the question
 has to stand for one value of the document throughout a copy.
 
+A capital letter at the start of a sentence may belong to a name or not. So texts
+are compared twice, with such words as they are and as names.
+
 All work on documents is done by Spark's own functions.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.fingerprints import COMMON_WORDS
 from strata.llm.tables import read_table, saved
 
 WINDOW = 5
@@ -26,17 +30,38 @@ _UNIT = rf"([0-9]) ?({_UNITS})(?!\p{{L}})"
 _NUMBER = r"[0-9]+(?:[.,\u0002][0-9]+)*"
 # A (Western) capital letter inside a sentence starts a name.
 _NAME = r"[A-ZÀ-ÖØ-Þ](?<=[\p{Ll}0-9,;] .)\p{L}*"
+# At the start of a sentence it may, unless the word is a common one. A pronoun changes with the name it stands for.
+_OPENERS = COMMON_WORDS - {"he", "she"} | set("""
+    how what when where which who whom whose why if there these those then each every all some many most after before
+    during while because but so do does did can could will would should may find name give list state choose select
+    calculate compute determine evaluate estimate solve simplify show prove explain describe write draw identify let
+    suppose assume consider given wie was wann wo welche welcher welches wer warum wenn berechne bestimme nenne
+    comment quand où quel quelle pourquoi combien si calculez trouvez cómo qué cuándo dónde cuál quién cuánto cuántos
+    cuántas calcula encuentra
+""".split())
+# The letter comes first in the pattern, so that nothing else is tried at other places of a text.
+_COMMON = "|".join(f"(?<={c})(?:{'|'.join(sorted(w[1:] for w in _OPENERS if w[0].upper() == c))})"
+                   for c in sorted({w[0].upper() for w in _OPENERS}))
+_OPENING_NAME = rf"[A-ZÀ-ÖØ-Þ](?<!\p{{L}}.)(?!(?:{_COMMON})(?!\p{{L}}))\p{{L}}*"
+# Windows that have openers as names need so many plain words, or any headline would match any other.
+MIN_PLAIN_WORDS = 2
 _BREAK = r"[ \t\r\n.,!?\"'()\[\]{}<>:;*#$%&/\\|=+~^`_-]+"
 
 
-def template_words(text: Column, with_values: bool = False) -> Column:
-    """Lower-case words with placeholders; ``with_values`` keeps what each placeholder stands for after its kind."""
+def _marked(text: Column, with_values: bool = False) -> Column:
+    """``text`` with placeholders; ``with_values`` keeps what each placeholder stands for after its kind."""
     name, unit, number = f"{_SLOT}a", f"$1 {_SLOT}u", f"{_SLOT}n"
     if with_values:  # a value must stay one word, so the points inside numbers change first
         text = F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9])", "\u0002")
         name, unit, number = name + "$0", unit + "$2", number + "$0"
     marked = F.regexp_replace(text, _NAME, name)
-    marked = F.regexp_replace(F.regexp_replace(marked, _UNIT, unit), _NUMBER, number)
+    return F.regexp_replace(F.regexp_replace(marked, _UNIT, unit), _NUMBER, number)
+
+
+def _words(marked: Column, openers: bool = False, with_values: bool = False) -> Column:
+    """Lower-case words of a marked text; with ``openers``, names that open sentences become placeholders too."""
+    if openers:  # all other names are marked by now
+        marked = F.regexp_replace(marked, _OPENING_NAME, f"{_SLOT}a" + ("$0" if with_values else ""))
     return F.split(F.lower(marked), _BREAK)
 
 
@@ -55,14 +80,43 @@ def with_windows(texts: DataFrame, words: Column) -> DataFrame:
             .drop("_words", "_one", "_two", "_four"))
 
 
-def _filled(hits: Column, words: Column, item_words: Column) -> Column:
+def _both_windows(texts: DataFrame) -> DataFrame:
+    """Add ``plain`` and ``named``: hashes of all windows of ``text``, without and with names that open sentences."""
+    marked = texts.withColumn("_marked", _marked(F.col("text")))
+    plain = with_windows(marked, _words(F.col("_marked"))).withColumnRenamed("hashes", "plain")
+    named = with_windows(plain, _words(F.col("_marked"), True)).drop("_marked")
+    # Inverted, so that windows match only windows of their own kind.
+    return named.withColumn("named", F.transform("hashes", lambda h: F.bitwise_not(h))).drop("hashes")
+
+
+def _benchmark_windows(items: DataFrame) -> DataFrame:
+    """One row for every window and kind: its place, ``hash``, and the plain hash as the ``window`` it counts for."""
+    both = _both_windows(items).withColumn("words", _words(_marked(F.col("text")), True))
+
+    def telling(at):
+        return F.size(F.filter(F.slice("words", at + 1, WINDOW), lambda w: ~w.startswith(_SLOT))) >= MIN_PLAIN_WORDS
+
+    rows = F.transform("plain", lambda h, at: F.struct(
+        h.alias("window"), at.alias("item_at"), h.alias("plain"),
+        F.when(telling(at), F.get("named", at)).alias("named")))
+    rows = both.select("item_id", F.size(F.array_distinct("plain")).alias("windows"), F.explode(rows).alias("row"))
+    kinds = F.array(F.struct(F.lit(False).alias("openers"), F.col("row.plain").alias("hash")),
+                    F.struct(F.lit(True).alias("openers"), F.col("row.named").alias("hash")))
+    return rows.select("item_id", "windows", "row.item_at", "row.window", F.explode(kinds).alias("kind")).select(
+        "item_id", "windows", "item_at", "window", "kind.*").where("hash IS NOT NULL")
+
+
+def _filled(hits: Column) -> Column:
     """Matched windows, each with its placeholders as (question value, document value)."""
 
     def fill(hit):
-        mine = F.slice(words, hit["shift"] + hit["item_at"] + 1, WINDOW)
-        theirs = F.slice(item_words, hit["item_at"] + 1, WINDOW)
+        def part(plain, named, at):
+            return F.when(hit["openers"], F.slice(named, at + 1, WINDOW)).otherwise(F.slice(plain, at + 1, WINDOW))
+
+        mine = part("words", "named_words", hit["shift"] + hit["item_at"])
+        theirs = part("item_words", "named_item_words", hit["item_at"])
         both = F.zip_with(mine, theirs, lambda a, b: F.struct(b.alias("asked"), a.alias("found")))
-        return F.struct(hit["shift"].alias("shift"), hit["window"].alias("window"),
+        return F.struct(hit["openers"].alias("openers"), hit["shift"].alias("shift"), hit["window"].alias("window"),
                         F.filter(both, lambda p: p["found"].startswith(_SLOT)).alias("slots"))
 
     return F.transform(hits, fill)
@@ -72,12 +126,12 @@ def _consistent(checked: DataFrame) -> DataFrame:
     """Share and changed slots of each ``row`` by the alignments that fill every question value in one way.
 
     An alignment is all that matches at one distance between document and
-    question. A copy with words put in or left out has several of them, so the
+    question, with or without names that open sentences. A copy with words put in or left out has several of them, so the
     windows of all consistent ones add up.
     """
     row = ["row", "doc_id", "item_id", "windows"]
     hits = checked.select(*row, F.explode("filled").alias("hit")).select(*row, "hit.*")
-    aligned = hits.groupBy(*row, "shift").agg(F.collect_set("window").alias("matched"), F.array_distinct(
+    aligned = hits.groupBy(*row, "openers", "shift").agg(F.collect_set("window").alias("matched"), F.array_distinct(
         F.flatten(F.collect_set("slots"))).alias("slots"))
     asked = F.array_distinct(F.transform("slots", lambda s: s["asked"]))
     same = F.transform(F.filter("slots", lambda s: s["asked"] == s["found"]), lambda s: s["asked"])
@@ -100,27 +154,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    asked = with_windows(items, template_words(F.col("text")))
-    asked = saved(asked.select("item_id", F.size(F.array_distinct("hashes")).alias("windows"),
-                               F.posexplode("hashes").alias("item_at", "hash")), "benchmark-windows")
+    asked = saved(_benchmark_windows(items), "benchmark-windows")
     if asked.count() <= MAX_BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    seen = with_windows(docs, template_words(F.col("text")))
+    seen = _both_windows(docs).select("doc_id", F.size("plain").alias("size"), F.concat("plain", "named").alias("hashes"))
     # The outer form keeps Spark from working out all hashes twice, to filter empty arrays first.
-    seen = seen.select("doc_id", F.posexplode_outer("hashes").alias("at", "hash"))
+    seen = seen.select("doc_id", "size", F.posexplode_outer("hashes").alias("at", "hash"))
+    at = F.when(F.col("openers"), F.col("at") - F.col("size")).otherwise(F.col("at"))
     hits = seen.join(asked, "hash").groupBy("doc_id", "item_id").agg(
-        F.count_distinct("hash").alias("matched"), F.max("windows").alias("windows"),
-        F.collect_set(F.struct((F.col("at") - F.col("item_at")).alias("shift"), "item_at",
-                               F.col("hash").alias("window"))).alias("hits"))
+        F.count_distinct("window").alias("matched"), F.max("windows").alias("windows"),
+        F.collect_set(F.struct("openers", (at - F.col("item_at")).alias("shift"), "item_at", "window")).alias("hits"))
     found = saved(hits.where(F.col("matched") / F.col("windows") >= min_share).drop("matched"), "benchmark-hits")
     # Only documents with enough matching windows are read again, with the values of their slots.
     found = found.withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
     texts = docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-    items = items.select("item_id", template_words(F.col("text"), True).alias("item_words"))
-    checked = found.join(items, "item_id").join(texts, "_id").withColumn("words", template_words(F.col("text"), True))
+    marked = _marked(F.col("text"), True)
+    items = items.select("item_id", _words(marked).alias("item_words"), _words(marked, True, True).alias("named_item_words"))
+    checked = found.join(items, "item_id").join(texts, "_id").withColumn("words", _words(marked)).withColumn(
+        "named_words", _words(marked, True, True))
     # Saved, as the words would otherwise be worked out anew inside the loop over hits.
     checked = saved(checked.drop("text").withColumn("row", F.monotonically_increasing_id()), "benchmark-candidates")
-    copies = _consistent(checked.withColumn("filled", _filled(F.col("hits"), F.col("words"), F.col("item_words"))))
+    copies = _consistent(checked.withColumn("filled", _filled(F.col("hits"))))
     return copies.where(F.col("share") >= min_share).groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min("changed_slots").alias("changed_slots"))
 

@@ -129,6 +129,16 @@ def test_copies_beside_inconsistent_matches(spark):
     assert {(r.doc_id, r.item_id, r.share, r.changed_slots) for r in found} == {(1, 1, 1.0, 0), (2, 2, 1.0, 0)}
 
 
+def test_names_that_open_sentences(spark):
+    tom = "Tom has 3 apples. Tom buys 5 more. Tom eats 2. How many apples does Tom have?"
+    items = spark.createDataFrame([(1, tom), (2, "What is the capital of France?"), (3, "The Old Man And The Sea")],
+                                  "item_id long, text string")
+    texts = [(1, tom.replace("Tom", "Anna")), (2, tom.replace("Tom buys", "Anna buys").replace("Tom eats", "Carl eats")), (3, "Berlin is the capital of Germany"),
+             (4, "Some Other Words In Big Letters"), (5, tom.lower().replace("tom", "Tom"))]
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {(1, 1, 1), (5, 1, 0)}
+
+
 def test_repeated_passages(spark):
     shared = WORDS[:55]
     texts = [*ODD[:6], (10, " ".join(["a", *shared, "b"])), (11, " ".join(["c", *shared, "d"])), (12, " ".join(WORDS[5:54]))]
