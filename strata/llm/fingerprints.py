@@ -5,11 +5,16 @@ behind it. Spots fall mostly into running prose and hardly into menus or lists,
 so their set tells what a text says. The fingerprint lists the set, and two
 fingerprints are compared by their Jaccard similarity, as long as the sizes of
 the sets allow a similarity worth working out.
+
+To find all similar texts of a corpus, distinct sets are dealt out by their size,
+so that each meets only sets of about its own size, and there by their rarest
+spots: two similar sets always share one of those.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import re
 from collections.abc import Iterator
 
@@ -19,9 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table
+from strata.llm.components import label_components
+from strata.llm.tables import join_groups, read_table, saved
 
 CHAIN = 2
+# Texts whose spots are alike to this degree belong together.
+MIN_LIKENESS = 0.5
 # Common words of English, German, French and Spanish; all of them are anchors and none is a content word.
 COMMON_WORDS = frozenset("""
     the a an and of to in is are was were be been it that this for with on as at by from or not have has he she they
@@ -68,6 +76,70 @@ def encode(found: np.ndarray) -> str:
     return base64.b64encode(found.astype("<u4").tobytes()).decode()
 
 
+def _spot_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id`` and ``spots`` of every whole text; null counts as empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [spots(t.as_py() or "").astype(np.int64) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "spots"])
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
+        run, "doc_id long, spots array<long>")
+
+
+def _candidates(sets: DataFrame, at_least: float) -> DataFrame:
+    """Pairs ``(id, other)`` of sets whose sizes and rarest spots allow a likeness of ``at_least``."""
+    each = sets.select("set", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
+    counts = each.groupBy("spot").agg(F.count("*").alias("sets"))
+    rare_first = join_groups(each, counts, "spot", "sets", "set").groupBy("set", "size").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "spot"))).alias("spots"))
+    # Of n spots a similar set shares at least n * at_least, so one of these. The small term is for rounding.
+    prefix = F.col("size") - F.ceil(F.col("size") * at_least - 1e-9) + 1
+    # Sizes of one range and the next differ by the allowed factor at least.
+    sizes = F.col("size") if at_least == 1 else F.floor(F.log("size") / -math.log(at_least) + 1e-9)
+    rows = rare_first.select("set", "size", sizes.cast("long").alias("range"),
+                             F.explode(F.slice("spots", 1, prefix.cast("int"))).alias("rare"))
+    rows = saved(rows.where("rare.sets > 1").select("set", "size", "range", "rare.spot"), "rare-spots")
+    small = rows.select(F.col("set").alias("id"), F.col("size").alias("small"), "spot",
+                        F.explode(F.array("range", F.col("range") + 1)).alias("range"))
+    large = rows.withColumnRenamed("set", "other")
+    fits = (F.col("small") >= F.col("size") * at_least - 1e-9) & (
+        (F.col("small") < F.col("size")) | (F.col("small") == F.col("size")) & (F.col("id") < F.col("other")))
+    return small.join(large, ["spot", "range"]).where(fits).select("id", "other").distinct()
+
+
+def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 at_least: float = MIN_LIKENESS) -> DataFrame:
+    """``doc_id`` and ``representative_id`` of every document, for similar texts anywhere in ``docs``.
+
+    Texts are linked if their spots have a likeness of ``at_least`` (above 0, at
+    most 1). The representative is the document with the smallest id that links
+    lead to. Null and empty texts belong together. Repeated rows come back
+    repeated; a null id represents only groups without any other.
+    """
+    if not 0 < at_least <= 1:
+        raise ValueError("at_least must be above 0 and at most 1")
+    found = saved(_spot_sets(docs, id_col, text_col), "spots")
+    sets = found.groupBy("spots").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    sets = saved(sets.withColumn("set", F.monotonically_increasing_id()), "spot-sets")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("mine"), batch.column("theirs"))
+            near = [likeness(a.values.to_numpy(), b.values.to_numpy(), at_least) >= at_least for a, b in pairs]
+            yield batch.select(["id", "other"]).filter(pa.array(near, pa.bool_()))
+
+    pairs = _candidates(sets, at_least).join(sets.select(F.col("set").alias("id"), F.col("spots").alias("mine")), "id")
+    pairs = pairs.join(sets.select(F.col("set").alias("other"), F.col("spots").alias("theirs")), "other")
+    labels = label_components(pairs.select("id", "other", "mine", "theirs").mapInArrow(compare, "id long, other long"))
+    sets = saved(sets.join(labels.withColumnRenamed("id", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set")), "spot-components")
+    first = sets.groupBy("component").agg(F.min("first").alias("representative_id"))
+    groups = sets.join(first, "component").select("spots", "copies", "representative_id")
+    return join_groups(found, groups, "spots", "copies", "doc_id").select("doc_id", "representative_id")
+
+
 def in_id_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Deal documents into ranges of ids, each followed by the first document of the range below.
 

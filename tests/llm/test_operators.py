@@ -89,6 +89,22 @@ def test_spot_signatures(spark):
     assert found[1].fingerprint == found[2].fingerprint == ""
 
 
+def test_similar_texts_anywhere(spark):
+    """Random texts and edits of them, against a direct comparison of all pairs."""
+    draw = np.random.default_rng(7)
+    words = ["the", "of", "and", *(f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(90))]
+    texts = [(k, " ".join(draw.choice(words, draw.integers(20, 200), p=[.1] * 3 + [.7 / 90] * 90))) for k in range(30)]
+    texts += [(100 - k, t[:len(t) * (k % 5 + 5) // 10]) for k, t in texts] + [(200, None), (201, ""), (202, texts[0][1])]
+    found = {r.doc_id: r.representative_id for r in fingerprints.find_similar(documents(spark, texts)).collect()}
+    sets = {i: fingerprints.spots(t or "") for i, t in texts}
+    smallest = {i: i for i in sets}
+    near = [(i, j) for i in sets for j in sets if fingerprints.likeness(sets[i], sets[j]) >= fingerprints.MIN_LIKENESS]
+    for _ in sets:
+        for i, j in near:
+            smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+    assert found == smallest and len(set(smallest.values())) < 50
+
+
 def test_cross_parsing_counts_longest_matches():
     sample, text = b"the cat sat on the mat", b"that cat on the xat"
     moves = language.suffix_automaton(sample)
