@@ -1,10 +1,11 @@
 """Find licence notices in documents and name the licence family.
 
-Each paragraph is classified by a logistic regression over word pairs. It
+Each line is classified, and so is each run of neighbouring lines, over which a
+notice may be wrapped. This is done by a logistic regression over word pairs. It
 learns from short notices of every family, and from ordinary paragraphs of the
 corpus as the unknown class. How sure it has to be is calibrated on ordinary
 paragraphs that it did not learn from. A predicted family counts only if the
-paragraph also has most word pairs of one of the family's notices.
+line or run also has most word pairs of one of the family's notices.
 
 All work on documents is done by Spark's own functions.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read_table, saved
@@ -24,6 +25,8 @@ SAMPLE_PARAGRAPHS = 4_000
 # Of ordinary paragraphs, one in so many may look like a licence before templates are compared.
 FALSE_ALARMS = 1_000
 MIN_TEMPLATE_SHARE = 0.6
+# Lines that a wrapped notice may take; the longest one has 165 characters.
+RUN_LINES = 8
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
@@ -47,9 +50,12 @@ NOTICES = {
 }
 
 
+_BREAK = r"[ \t\r.,;:!?\"'()\[\]{}<>/\\|*#$%&=+~^`_-]+"
+
+
 def with_pairs(texts: DataFrame, text_col: str) -> DataFrame:
     """Replace a text column by ``pairs``: neighbouring lower-case words, and the last word alone."""
-    words = F.split(F.lower(text_col), r"[ \t\r.,;:!?\"'()\[\]{}<>/\\|*#$%&=+~^`_-]+")
+    words = F.split(F.lower(text_col), _BREAK)
     later = F.slice("_words", 2, F.size("_words"))
     return texts.withColumn("_words", words).withColumn(
         "pairs", F.zip_with("_words", later, lambda a, b: F.concat_ws(" ", a, b))).drop("_words", text_col)
@@ -62,6 +68,34 @@ def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return with_pairs(lines, "line")
 
 
+def known_pairs(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Word pairs of notices in texts that have enough of them: ``doc_id``, ``text_id``, ``line``, ``pair``, ``within``.
+
+    ``within`` is false for the last word of a line with the first of the next.
+    """
+    lines = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_id"),
+                        F.split(text_col, "\n").alias("_lines"))
+    lines = lines.withColumn("_next", F.slice("_lines", 2, F.size("_lines")))
+    lines = lines.select("doc_id", "text_id", F.posexplode_outer(F.arrays_zip("_lines", "_next")).alias("line", "both"))
+    lines = lines.select("doc_id", "text_id", "line", F.split(F.lower("both._lines"), _BREAK).alias("words"),
+                         # Marks that begin a line, as in comments, leave an empty word in front.
+                         F.split(F.lower("both._next"), _BREAK, 3).alias("next"))
+    last = F.coalesce(F.nullif(F.get("words", F.size("words") - 1), F.lit("")), F.get("words", F.size("words") - 2))
+    first = F.coalesce(F.nullif(F.get("next", F.lit(0)), F.lit("")), F.get("next", F.lit(1)))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    pairs = lines.select("doc_id", "text_id", "line", F.size("words").alias("size"), F.posexplode_outer(
+        F.concat(pairs, F.array(F.concat_ws(" ", last, first)))).alias("at", "pair"))
+    vocabulary = known.select(F.explode("pairs").alias("pair")).distinct()
+    hits = pairs.join(F.broadcast(vocabulary), "pair").groupBy("doc_id", "text_id").agg(
+        F.collect_set("pair").alias("pairs"),
+        F.collect_set(F.struct("line", "pair", (F.col("at") < F.col("size")).alias("within"))).alias("hits"))
+    enough = F.lit(False)
+    for r in known.collect():
+        enough = enough | (F.size(F.array_intersect("pairs", F.lit(r.pairs))) >= MIN_TEMPLATE_SHARE * len(r.pairs))
+    return hits.where(enough).select("doc_id", "text_id", F.explode("hits").alias("hit")).select(
+        "doc_id", "text_id", "hit.*")
+
+
 def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
     """``family`` and ``pairs`` of each notice."""
     rows = [(family, text) for family, texts in notices.items() for text in texts]
@@ -98,8 +132,10 @@ def fit(known: DataFrame, ordinary: DataFrame) -> tuple[DataFrame, list[str], li
 def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """Licence paragraphs: ``doc_id``, ``paragraph``, ``family``, ``probability`` and ``template_share``.
 
-    Paragraphs are lines. Those of the unknown class give no row, nor do null
-    and empty texts. Repeated rows of a document count once.
+    ``paragraph`` is the line, from 0, in which a notice begins; it may go on
+    over ``RUN_LINES`` lines. Wrapped notices of one family that begin so near
+    to each other count as one. What is of the unknown class gives no row, nor
+    do null and empty texts. Repeated rows of a document count once.
     """
     known = notice_table(docs.sparkSession, notices or NOTICES)
     lines = paragraphs(docs)
@@ -111,20 +147,33 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None)
     for other in notice_like:  # licence notices that the sample happens to hold are not ordinary
         ordinary = ordinary.where(other)
     weights, families, intercepts, least = fit(known, ordinary)
-    seen = lines.select("doc_id", "paragraph", F.explode_outer("pairs").alias("pair")).join(
-        F.broadcast(weights), "pair").distinct()
-    sums = seen.groupBy("doc_id", "paragraph").agg(
+    seen = saved(known_pairs(docs, known), "licence-pairs")
+    alone = seen.where("within").select("doc_id", "text_id", F.col("line").alias("paragraph"), F.lit(False).alias("run"), "pair")
+    # A line belongs to every run that begins at it or at one of the lines before it.
+    begins = F.sequence(F.greatest(F.col("line") - RUN_LINES + 1, F.lit(0)), "line")
+    runs = seen.select("doc_id", "text_id", F.explode(begins).alias("paragraph"), F.lit(True).alias("run"), "pair")
+    place = ["doc_id", "text_id", "paragraph", "run"]
+    sums = alone.union(runs).distinct().join(F.broadcast(weights), "pair").groupBy(*place).agg(
         F.collect_set("pair").alias("pairs"),
         F.array(*[F.sum(F.col("weights")[k]) + b for k, b in enumerate(intercepts)]).alias("scores"))
     best = F.array_max("scores")
     odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - best))
-    judged = sums.select("doc_id", "paragraph", "pairs", F.element_at(
+    judged = sums.select(*place, "pairs", F.element_at(
         F.lit(families), F.array_position("scores", best).cast("int")).alias("family"), (1 / odds).alias("probability"))
     judged = judged.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least))
     templates = F.broadcast(known.withColumnRenamed("pairs", "template"))
-    shares = judged.join(templates, "family").groupBy("doc_id", "paragraph", "family", "probability").agg(
+    shares = judged.join(templates, "family").groupBy(*place, "family", "probability").agg(
         F.max(F.size(F.array_intersect("pairs", "template")) / F.size("template")).alias("template_share"))
-    return shares.where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
+    shares = shares.where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
+    # Of the runs that hold a notice, the last one with all of it begins where the notice does.
+    near = Window.partitionBy("doc_id", "text_id", "family").orderBy("paragraph")
+    ahead, behind = near.rangeBetween(0, RUN_LINES - 1), near.rangeBetween(1 - RUN_LINES, -1)
+    later = near.rangeBetween(1, RUN_LINES - 1)
+    share = F.when(F.col("run"), F.col("template_share"))
+    whole = (~F.max(~F.col("run")).over(ahead) & (F.coalesce(F.max(share).over(later), F.lit(0.0)) < F.col("template_share"))
+             & (F.coalesce(F.max(share).over(behind), F.lit(0.0)) <= F.col("template_share")))
+    kept = shares.withColumn("whole", whole).where(~F.col("run") | F.col("whole"))
+    return kept.select("doc_id", "paragraph", "family", "probability", "template_share").distinct()
 
 
 def licence_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -50,6 +51,15 @@ def test_licence_notices(spark):
     assert found == {(9, 1, "MIT")}
 
 
+def test_wrapped_licence_notices(spark):
+    longest = {family: max(texts, key=len) for family, texts in licences.NOTICES.items()}
+    texts = [(k, "\n".join(["/*", " * A short program.", " *", *(f" * {line}" for line in textwrap.wrap(notice, width)), " */",
+                            "int main() {", "}"]))
+             for k, (notice, width) in enumerate((n, w) for n in longest.values() for w in (25, 70))]
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_licences(documents(spark, texts)).collect())
+    assert found == [(k, 3, family) for k, family in enumerate(f for f in longest for _ in range(2))]
+
+
 def test_quality_learns_from_pairs(spark):
     texts = [(k, " ".join(WORDS[k % 50:k % 50 + 60]) if k % 2 else "!!! $$$ ### " * 30) for k in range(200)]
     labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, quality int")
