@@ -5,7 +5,8 @@ occurs says little, but who has it says a lot: a key that many owners hold is
 an example that was copied around, while one that stays with a single owner
 looks live. So candidates are counted by their hash over distinct repositories
 and owners of the whole corpus. A value that looks live is then also marked
-where it stands alone, without the name that gave it away elsewhere.
+where it stands alone, without the name that gave it away elsewhere. Values are
+compared without the punctuation behind them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,42 +30,96 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-# Stand-alone values worth a look: long, with a digit and a letter in the first 40 characters.
-_BARE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]{0,39}[0-9])(?=[0-9+/_.=-]{0,39}[A-Za-z])"
-                   r"[A-Za-z0-9+/_.=-]{8,}")
+_BARE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+_PART = re.compile(r"[^=/]+")
+MIN_LENGTH = 8
+# What follows a = or / up to the end of a run is looked up as one value up to this length, or after the first of them.
+MAX_TAIL = 1_000
+# Named values set one of so many bits each by the start of their hash, so that few other words become candidates.
+FILTER_DIGITS = 6
 CANDIDATES = "array<struct<kind:string,start:long,end:long,secret_start:long,value:string>>"
 
 
-def find_candidates(text: str) -> list[tuple[str, int, int, int, str]]:
+def _value_end(text: str, start: int, end: int) -> int:
+    """Where a value ends without the punctuation behind it; short values keep theirs."""
+    trimmed = start + len(text[start:end].rstrip("+/_.=-"))
+    return trimmed if trimmed - start >= MIN_LENGTH else end
+
+
+def _digest(value: str) -> str:
+    return hashlib.sha256(value.encode("utf-8", "replace")).hexdigest()
+
+
+def _stand_alone(text: str) -> set[tuple[int, int]]:
+    """Places of all runs that may be a value, of their parts between = and /, and of what follows these."""
+    found = set()
+    for run in _BARE.finditer(text):
+        begin, end = run.span()
+        found.add((begin, _value_end(text, begin, end)))
+        if "=" not in run[0] and "/" not in run[0]:
+            continue
+        for k, part in enumerate(_PART.finditer(run[0])):
+            start = begin + part.start()
+            ends = {begin + part.end()} | ({end} if k < 2 or end - start <= MAX_TAIL else set())
+            found.update((start, _value_end(text, start, e)) for e in ends if e - start >= MIN_LENGTH)
+    return found
+
+
+def find_candidates(text: str, named: np.ndarray | None = None) -> list[tuple[str, int, int, int, str]]:
     """``(kind, start, end, start of the value, value hash)`` of all candidates, by start and kind.
 
     Positions count code points. An ``assign`` span starts at the name of the
     setting, the others at their value. ``bare`` values are only suspicious if
-    another document names them.
+    another document names them, so they are looked for only with ``named``, the
+    filter of named values.
     """
     found = []
     lower = text.lower()
     if any(name in lower for name in _NAMES):
-        found += [("assign", m.start(), m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+        found += [("assign", m.start(), m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_LENGTH]
     found += [("access", m.start(), m.end(), m.start()) for m in _ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), m.start()) for m in _HEX.finditer(text)]
-    if any(d in text for d in "0123456789"):
-        known = {(start, end) for _, _, end, start in found}
-        found += [("bare", m.start(), m.end(), m.start()) for m in _BARE.finditer(text)
-                  if (m.start(), m.end()) not in known]
-    found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    return [(*s, hashlib.sha256(text[s[3]:s[2]].encode("utf-8", "replace")).hexdigest()) for s in found]
+    spans = [(*s, _digest(text[s[3]:_value_end(text, s[3], s[2])])) for s in found]
+    if named is not None and named.any():
+        known = {(start, _value_end(text, start, end)) for _, _, end, start in found}
+        for start, end in _stand_alone(text) - known:
+            value = _digest(text[start:end])
+            place = int(value[:FILTER_DIGITS], 16)
+            if named[place >> 3] >> (place & 7) & 1:
+                spans.append(("bare", start, end, start, value))
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+
+
+def named_values(docs: DataFrame, text_col: str) -> np.ndarray:
+    """Filter of all values that some text names: a bit for each start of a hash, 2 MB in all."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = {int(s[4][:FILTER_DIGITS], 16) for t in batch.column(0) for s in find_candidates(t.as_py() or "")}
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64())], ["place"])
+
+    places = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "place long")
+    number = F.col("place") + 1  # bits are numbered from 1
+    bits = places.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    out = np.zeros(16 ** FILTER_DIGITS // 8, np.uint8)
+    for r in bits.collect():
+        part = np.frombuffer(r.bits, np.uint8)
+        out[(r.bucket - 1) * len(part):r.bucket * len(part)] = part
+    return out
 
 
 def scan_candidates(docs: DataFrame, id_col: str, owner_col: str, text_col: str) -> DataFrame:
     """Candidates of every whole text beside its id and owner; null texts have none."""
+    named = docs.sparkSession.sparkContext.broadcast(named_values(docs, text_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                    ("secret_start", pa.int64()), ("value", pa.string())]))
         names = ("kind", "start", "end", "secret_start", "value")
         for batch in batches:
-            rows = [[dict(zip(names, s)) for s in find_candidates(t.as_py() or "")] for t in batch.column(2)]
+            rows = [[dict(zip(names, s)) for s in find_candidates(t.as_py() or "", named.value)]
+                    for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, kind)],
                                              ["doc_id", "owner", "candidates"])
 

@@ -86,6 +86,20 @@ def test_secrets_and_owners(spark):
     assert clean[3][0] == f"password: {example}" and clean[9] == (None, 0)
 
 
+def test_secrets_in_other_surroundings(spark):
+    # All credentials here are made up for the test.
+    live, plain, example = "q7w8e9r0t1y2", "correcthorsebattery", "changeme12345"
+    texts = [(0, f"token = {live}"), (1, f"see {live}."), (4, f"password: {plain}"), (5, f"it was {plain}, he said"),
+             (2, f"DB_PASS={live}"), (3, f"/a/{live}/b"), (6, f"secret={example}"),
+             (7, f"secret={example}."), (10, f"secret={example}-"), (12, "somethingelse entirely different")]
+    docs = documents(spark, texts)
+    found = secrets.find_secrets(docs)
+    clean = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}
+    assert [clean[k] for k in range(6)] == ["token = [secret]", "see [secret].", "DB_PASS=[secret]", "/a/[secret]/b",
+                                            "password: [secret]", "it was [secret], he said"]
+    assert [clean[k] for k in (6, 7, 10, 12)] == [t for k, t in texts if k > 5]
+
+
 def test_spot_signatures(spark):
     texts = [*ODD, (9, "the cat sat on the mat and the dog ran to the big house"), (10, "the cat sat on the mat")]
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(spark, texts)).collect()}
