@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, folder)`` and returns what it keeps, with the
 columns of the documents table; the last one returns packed sequences. Stages
 are written as Parquet and read back, so a later one never recomputes an
 earlier one, and a restart can go on from the last table written.
+
+Ids may be missing or repeated. So each stage numbers the rows and applies what
+it finds to exactly the row it was found in.
 """
 
 from __future__ import annotations
@@ -15,30 +18,40 @@ from strata.llm import decontamination, language, packing, secrets, simhash
 from strata.llm.tables import read_table, saved
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a unique number for each row; saved, so that it stays the same."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set each document's language to the one its text is in; texts without a language go."""
-    found = language.document_languages(docs).select(F.col("doc_id").alias("_id"), "lang_pred")
-    found = found.where(F.col("lang_pred") != language.UNDETERMINED).dropDuplicates(["_id"])
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("lang", F.col("lang_pred")).select(
-        *docs.columns)
+    rows = numbered(docs)
+    found = language.identify_languages(rows, language.learn_from_labels(rows), "_row").withColumnRenamed("doc_id", "_row")
+    found = found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return rows.join(found, "_row").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates only the document with the smallest id stays."""
-    found = simhash.near_duplicates(docs)
-    others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates only one document with the smallest id stays; a missing id comes last."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain a benchmark question, also a re-parameterised one, go."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                       read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Live-looking credentials are masked in the texts; every document stays."""
-    return secrets.redact(docs, secrets.find_secrets(docs))
+    rows = numbered(docs)
+    return secrets.redact(rows, secrets.find_secrets(rows, "_row"), id_col="_row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -202,10 +202,14 @@ def identify_languages(docs: DataFrame, parser: CrossParser, id_col: str = "doc_
         predict, f"doc_id {kind}, lang_pred string, score double")
 
 
+def learn_from_labels(docs: DataFrame) -> CrossParser:
+    """Fit a parser on the labels of ``docs``, leaving a third of them out."""
+    return learn_languages(docs.where(~held_out(F.col("doc_id"))), "text", "lang", "doc_id")
+
+
 def document_languages(docs: DataFrame) -> DataFrame:
     """Predict languages of ``docs`` from its own labels, leaving a third of them out of the training."""
-    parser = learn_languages(docs.where(~held_out(F.col("doc_id"))), "text", "lang", "doc_id")
-    return identify_languages(docs, parser).withColumn("held_out", held_out(F.col("doc_id"))).select(
+    return identify_languages(docs, learn_from_labels(docs)).withColumn("held_out", held_out(F.col("doc_id"))).select(
         "doc_id", "held_out", "lang_pred", "score")
 
 

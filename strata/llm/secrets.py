@@ -171,10 +171,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", owner_col: str = "sour
     return scanned.join(per_row, "row", "left").select("doc_id", F.coalesce("secrets", none).alias("secrets"))
 
 
-def redact(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """Replace live values in ``docs`` by ``mask`` and correct ``n_chars``; other rows stay as they are."""
-    live = found.select("doc_id", F.filter("secrets", lambda s: s["live"]).alias("_live"))
-    live = live.where(F.size("_live") > 0).dropDuplicates(["doc_id"])
+def redact(docs: DataFrame, found: DataFrame, mask: str = "[secret]", id_col: str = "doc_id") -> DataFrame:
+    """Replace live values in ``docs`` by ``mask`` and correct ``n_chars``; other rows stay as they are.
+
+    ``id_col`` has the ids that ``found`` was made with. Only rows with an id of their own are masked reliably.
+    """
+    live = found.select(F.col("doc_id").alias(id_col), F.filter("secrets", lambda s: s["live"]).alias("_live"))
+    live = live.where(F.size("_live") > 0).dropDuplicates([id_col])
     # Walk the spans by start; of overlapping ones only what the earlier left is cut.
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
@@ -187,7 +190,7 @@ def redact(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFra
     cleaned = F.aggregate("_live", start, cut,
                           lambda d: F.concat(d["text"], F.col("text").substr(d["at"].cast("int") + 1, F.length("text"))))
     columns = docs.columns
-    out = docs.join(live, "doc_id", "left").withColumn(
+    out = docs.join(live, id_col, "left").withColumn(
         "text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cleaned))
     return out.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars"))
                           .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))).select(*columns)
