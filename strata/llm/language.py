@@ -28,6 +28,8 @@ from strata.llm.tables import held_out, read_table
 # Sample for each language: so many documents, and so many bytes of them in all.
 SAMPLE_DOCS = 60
 SAMPLE_BYTES = 18_000
+# Where long texts are too few, short ones fill the sample, which then needs so many at most.
+SHORT_BYTES = 10
 BLOCK = 1_024
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -141,18 +143,26 @@ def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, order_col
                     sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> CrossParser:
     """Fit a parser on a bounded sample: ``sample_docs`` random documents of each language.
 
-    The draw depends on ``order_col`` alone, so a rerun learns the same.
+    Short texts are taken only where long ones are too few, and then up to
+    ``sample_bytes``. The draw depends on ``order_col`` and the texts' lengths
+    alone, so a rerun learns the same.
     """
     share = sample_bytes // sample_docs
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    rows = (labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) >= share // 2))
+    pick = Window.partitionBy("lang").orderBy("short", F.xxhash64("id"), "id")
+    rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
             .select(F.col(lang_col).alias("lang"), F.col(order_col).alias("id"),
+                    (F.length(F.trim(text_col)) < share // 2).alias("short"),
                     F.substring(text_col, 1, share).alias("text"))
-            .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= sample_docs)
-            .orderBy("lang", "place").collect())
+            .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= sample_bytes // SHORT_BYTES)
+            .where(F.col("short") | (F.col("place") <= sample_docs)).orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}
+    size: dict[str, int] = {}
+    filled = {r.lang for r in rows if not r.short and r.place == sample_docs}
     for r in rows:
+        if r.short and (r.lang in filled or size.get(r.lang, 0) >= sample_bytes):
+            continue
         samples.setdefault(r.lang, []).append(r.text)
+        size[r.lang] = size.get(r.lang, 0) + len(r.text.encode("utf-8", "replace"))
     return _parser(without_foreign(samples))
 
 

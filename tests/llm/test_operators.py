@@ -149,6 +149,14 @@ def test_language_of_odd_texts(spark):
     assert [found[k] for k in (1, 2, 3, 6, 9, 10)] == ["und"] * 4 + ["en", "de"]
 
 
+def test_languages_with_short_texts_only(spark):
+    stock = {"en": "the dog and the cat sat on the old mat by the door ", "ja": "犬と猫が古い敷物の上に座っている"}
+    rows = [(k, stock["en"] * 8 if k % 2 else stock["ja"][k % 5:k % 5 + 9], "s", "en" if k % 2 else "ja", 0, 0, 0, "x")
+            for k in range(80)]
+    found = language.document_languages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id % 2, r.lang_pred) for r in found} == {(0, "ja"), (1, "en")}
+
+
 def test_reworded_questions(spark):
     items = spark.createDataFrame([(1, "How far does Anna run if Anna runs 5 km on 3 days each week"), (2, None)],
                                   "item_id long, text string")
