@@ -28,8 +28,9 @@ from strata.llm.tables import held_out, read_table
 # Sample for each language: so many documents, and so many bytes of them in all.
 SAMPLE_DOCS = 60
 SAMPLE_BYTES = 18_000
-# Where long texts are too few, short ones fill the sample, which then needs so many at most.
-SHORT_BYTES = 10
+# Where long texts are too few, short ones fill the sample, one for so many of its bytes at most. That keeps the draw
+# under 1,000 rows, up to which Spark drops other rows before it shuffles them.
+SHORT_BYTES = 20
 BLOCK = 1_024
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
