@@ -6,8 +6,9 @@ many capitals, (D) symbols of markup or code, (E) the same text under a smaller
 A, B, C and D are seen in the text alone. E is a self-join that only asks whether a
 partner exists: a left-semi join on a hash, the exact text and a smaller id. The right
 side has one row per distinct text with its smallest id, combined before the shuffle,
-so a text in a third of all documents meets one partner, not all others. The ids marked
-E are then united with the failures of the other filters.
+so a text in a third of all documents meets one partner, not all others. Such frequent
+texts are also split over many tasks. The ids marked E are then united with the failures
+of the other filters.
 
 What a filter removes depends on those before it, but only through the combination of
 filters that a document fails. So documents are counted per combination (at most 32 for
@@ -31,6 +32,8 @@ MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITALS_PERCENT = 5
 SYMBOLS = "[#$%&*|]"
+# A text is frequent when it is more than one document in so many.
+FREQUENT = 1_000
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -46,6 +49,19 @@ def with_text_failures(rows: DataFrame) -> DataFrame:
         + F.when(F.col("text").rlike(SYMBOLS), 8).otherwise(0))).drop("words")
 
 
+def _split_frequent(rows: DataFrame) -> DataFrame:
+    """Add ``smallest`` (id) and ``splits`` for texts that more than one row in ``FREQUENT`` has, else null.
+
+    There are at most ``FREQUENT`` such texts, so the list is broadcast. It names them by 128 bits.
+    """
+    rows = rows.withColumn("check", F.xxhash64(F.lit(1), "text"))
+    share = max(rows.count() // FREQUENT, 1)
+    frequent = (rows.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("smallest"))
+                .where(F.col("copies") > share)
+                .select("hash", "check", "smallest", F.ceil(F.col("copies") / share).alias("splits")))
+    return rows.join(F.broadcast(frequent), ["hash", "check"], "left")
+
+
 def failing_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     part_col: str = "source") -> DataFrame:
     """``id``, ``part``, text ``hash``, ``failed`` (bits, 16 for E) and ``n`` (rows) for every document.
@@ -58,10 +74,17 @@ def failing_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"))
     rows = rows.withColumn("hash", F.xxhash64("text"))
     alone = with_text_failures(rows).select("id", "part", "hash", "failed", F.lit(1).alias("n"))
-    first = (rows.where(F.col("id").isNotNull()).groupBy("hash", "text").agg(F.min("id").alias("first"))
-             .select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first"))
-    repeats = rows.join(first, (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text"))
-                        & (F.col("first") < F.col("id")), "left_semi")
+    split = _split_frequent(rows.where(F.col("id").isNotNull()))
+    # Of a frequent text only the row with the smallest id can be a partner; each of its splits gets a copy.
+    partners = split.where("splits is null or id = smallest").withColumn(
+        "split", F.explode(F.when(F.col("splits").isNull(), F.array(F.lit(0).cast("long")))
+                           .otherwise(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1))))
+    first = partners.groupBy("hash", "split", "text").agg(F.min("id").alias("first")).select(
+        F.struct("hash", "split", "text").alias("partner"), "first")
+    own = F.coalesce(F.pmod(F.xxhash64("id"), "splits"), F.lit(0).cast("long"))
+    repeats = split.withColumn("split", own).join(
+        first, (F.col("hash") == F.col("partner.hash")) & (F.col("split") == F.col("partner.split"))
+        & (F.col("text") == F.col("partner.text")) & (F.col("first") < F.col("id")), "left_semi")
     marked = repeats.select("id", "part", "hash", F.lit(16).alias("failed"), F.lit(0).alias("n"))
     return (alone.union(marked).groupBy("id", "part", "hash")
             .agg(F.bit_or("failed").alias("failed"), F.sum("n").alias("n")))
