@@ -32,6 +32,7 @@ MIN_COUNT = 5
 MIN_RATIO = 5
 # About so many words share a bucket; a half that more words have is split over several.
 BUCKET_WORDS = 8_000
+TASK_BUCKETS = 8
 # A task hands on its counts whenever it holds so many distinct words.
 HELD_WORDS = 500_000
 
@@ -139,6 +140,8 @@ def near_words(words: DataFrame) -> DataFrame:
         return pa.table([pa.array([a for a, _ in pairs], pa.string()), pa.array([b for _, b in pairs], pa.string()),
                          pa.array([counts[b] for _, b in pairs], pa.int64())], ["word", "near", "near_n"])
 
+    # The rows are few and the work on each is long, so the number of tasks follows the buckets and not the bytes.
+    dealt = dealt.repartition(buckets // TASK_BUCKETS + 1, "bucket")
     return dealt.groupBy("bucket").applyInArrow(compare, "word string, near string, near_n long").distinct()
 
 
