@@ -18,11 +18,12 @@ have it, so no common passage gathers anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +34,13 @@ TRIGGER = 12
 # One place in so many is a trigger.
 TRIGGER_EVERY = 24
 # Texts are dealt into parts of about so many bytes, and hashed so many at a time.
-PART_BYTES = 16_000_000
+PART_BYTES = 8_000_000
 RUN_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _NAMES = "part int, home int, once binary, more binary"
-_FOUND = "part int, names binary"
+_FOUND = "part int, range int, marks binary"
+# Names of phrases only rule places out, so 48 bits are enough.
+_SHORT = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _powers(base: int, size: int) -> np.ndarray:
@@ -115,7 +118,7 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 def _open_windows(run: Run, repeated: np.ndarray) -> np.ndarray:
     """Places where a window begins in which every phrase is one of ``repeated``."""
     begins, ends = run.phrases()
-    unique = ~_among(run.names(begins, ends), repeated)
+    unique = ~_among(run.names(begins, ends) & _SHORT, repeated)
     size = len(run.limit)
     # A phrase that occurs once rules out the windows around it, which begin between these places.
     first, last = np.maximum(ends[unique] - WINDOW, 0), begins[unique] + 1
@@ -124,7 +127,7 @@ def _open_windows(run: Run, repeated: np.ndarray) -> np.ndarray:
 
 
 def _unpacked(lists: pa.ChunkedArray) -> np.ndarray:
-    """Names packed by :func:`_packed`, from all rows."""
+    """Names packed by :func:`_packed`, from all rows in turn."""
     rows = [np.frombuffer(x, np.uint8).reshape(8, -1).T for x in lists.to_pylist() if x]
     return np.ascontiguousarray(np.concatenate([np.zeros((0, 8), np.uint8), *rows])).view(np.uint64).ravel()
 
@@ -134,31 +137,45 @@ def _packed(names: np.ndarray) -> bytes:
     return np.ascontiguousarray(names.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _listed(names: list[np.ndarray], home: int, parts: int) -> pa.Table:
-    """The distinct names of one part, dealt by range; those it has once and more than once apart."""
-    distinct, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *names]), return_counts=True)
-    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
-    lists = [np.split(x, np.searchsorted(x, edges)) for x in (distinct[counts == 1], distinct[counts > 1])]
-    rows = [(part, _packed(once), _packed(more)) for part, (once, more) in enumerate(zip(*lists)) if len(once) + len(more)]
-    return pa.table([pa.array([r[0] for r in rows], pa.int32()), pa.array([home] * len(rows), pa.int32()),
-                     pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())],
-                    ["part", "home", "once", "more"])
+class Names:
+    """The distinct names that one part lists, in order, and where they pass from one range to the next."""
 
+    def __init__(self, names: list[np.ndarray], parts: int):
+        distinct, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *names]), return_counts=True)
+        self.once, self.more, self.parts = distinct[counts == 1], distinct[counts > 1], parts
+        self.edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
 
-def _repeated(names: DataFrame) -> DataFrame:
-    """Tell each part which of the names that it listed occur more than once in the corpus."""
+    def to_table(self, home: int) -> pa.Table:
+        """One row for each range."""
+        lists = [np.split(x, np.searchsorted(x, self.edges)) for x in (self.once, self.more)]
+        rows = [(k, _packed(once), _packed(more)) for k, (once, more) in enumerate(zip(*lists)) if len(once) + len(more)]
+        return pa.table([pa.array([r[0] for r in rows], pa.int32()), pa.array([home] * len(rows), pa.int32()),
+                         pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())],
+                        ["part", "home", "once", "more"])
+
+    def repeated(self, answers: pa.Table) -> np.ndarray:
+        """Names that the corpus has more than once, sorted; ``answers`` mark them among those that this part has once."""
+        marks = dict(zip(answers.column("range").to_pylist(), answers.column("marks").to_pylist()))
+        cuts = [0, *np.searchsorted(self.once, self.edges).tolist(), len(self.once)]
+        found = [self.once[low:high][np.unpackbits(np.frombuffer(marks[k], np.uint8), count=high - low).astype(bool)]
+                 for k, (low, high) in enumerate(zip(cuts, cuts[1:])) if k in marks]
+        return np.sort(np.concatenate([self.more, *found]))
+
+
+def _answers(names: DataFrame) -> DataFrame:
+    """Mark for each part which of the names it has once are in other parts too: one bit for each name."""
 
     def compare(lists: pa.Table) -> pa.Table:
-        once, more = lists.column("once"), lists.column("more")
-        distinct, counts = np.unique(np.concatenate([_unpacked(once), np.repeat(_unpacked(more), 2)]), return_counts=True)
-        known, rows = distinct[counts > 1], []
+        once, rows = lists.column("once"), []
+        distinct, counts = np.unique(np.concatenate([_unpacked(once), np.repeat(_unpacked(lists.column("more")), 2)]),
+                                     return_counts=True)
+        known = distinct[counts > 1]
         for k, home in enumerate(lists.column("home").to_pylist()):
-            single = _unpacked(once.slice(k, 1))
-            found = np.sort(np.concatenate([single[_among(single, known)], _unpacked(more.slice(k, 1))]))
-            if len(found):
-                rows.append((home, _packed(found)))
-        return pa.table([pa.array([h for h, _ in rows], pa.int32()), pa.array([n for _, n in rows], pa.binary())],
-                        ["part", "names"])
+            marks = _among(_unpacked(once.slice(k, 1)), known)
+            if marks.any():
+                rows.append((home, np.packbits(marks).tobytes()))
+        return pa.table([pa.array([h for h, _ in rows], pa.int32()), pa.array(lists.column("part")[:1].to_pylist() * len(rows),
+                         pa.int32()), pa.array([m for _, m in rows], pa.binary())], ["part", "range", "marks"])
 
     return names.groupBy("part").applyInArrow(compare, _FOUND)
 
@@ -190,28 +207,34 @@ def cut_repeats(texts: DataFrame, total_bytes: int, part_bytes: int = PART_BYTES
     def encoded(table: pa.Table) -> list[bytes]:
         return table.column("text").cast(pa.binary()).to_pylist()
 
-    def list_phrases(table: pa.Table) -> pa.Table:
-        return _listed([run.names(*run.phrases()) for run in lay_out(encoded(table))], table.column("part")[0].as_py(), parts)
+    def phrases_of(whole: list[bytes]) -> Names:
+        return Names([run.names(*run.phrases()) & _SHORT for run in lay_out(whole)], parts)
 
-    def list_windows(table: pa.Table, phrases: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _listed([], 0, parts)
-        repeated, names = np.sort(_unpacked(phrases.column("names"))), []
-        for run in lay_out(encoded(table)):
+    def open_windows(whole: list[bytes], answers: pa.Table) -> list[tuple[list, np.ndarray, np.ndarray]]:
+        """The pieces of each run of texts with the places where a repeat may begin, and the names of these."""
+        repeated, found = phrases_of(whole).repeated(answers), []
+        for run in lay_out(whole) if len(repeated) else ():
             places = _open_windows(run, repeated)
-            names.append(run.names(places, places + WINDOW))
-        return _listed(names, table.column("part")[0].as_py(), parts)
+            found.append((run.pieces, places, run.names(places, places + WINDOW)))
+        return found
 
-    def cut(table: pa.Table, windows: pa.Table) -> pa.Table:
-        known, whole = np.sort(_unpacked(windows.column("names"))), encoded(table)
-        copies = table.column("copies").to_pylist()
+    def list_phrases(table: pa.Table) -> pa.Table:
+        return phrases_of(encoded(table)).to_table(table.column("part")[0].as_py())
+
+    def list_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
+        home = answers.column("part")[0].as_py() if answers.num_rows else 0
+        return Names([names for _, _, names in open_windows(encoded(table), answers)], parts).to_table(home)
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        whole, copies = encoded(table), table.column("copies").to_pylist()
+        about_phrases = pc.equal(answers.column("about"), "phrases")
+        found = open_windows(whole, answers.filter(about_phrases))
+        known = Names([names for _, _, names in found], parts).repeated(answers.filter(pc.invert(about_phrases)))
         begins: dict[int, list[np.ndarray]] = {}
-        for run in lay_out(whole) if len(known) else ():
-            places = np.flatnonzero(np.arange(len(run.limit)) + WINDOW <= run.limit)
-            places = places[_among(run.names(places, places + WINDOW), known)]
-            starts = np.array([start for _, _, start in run.pieces])
-            cuts = np.searchsorted(places, starts[1:])
-            for (k, at, start), mine in zip(run.pieces, np.split(places, cuts)):
+        for pieces, places, names in found:
+            places = places[_among(names, known)]
+            cuts = np.searchsorted(places, [start for _, _, start in pieces[1:]])
+            for (k, at, start), mine in zip(pieces, np.split(places, cuts)):
                 if len(mine):
                     begins.setdefault(k, []).append(mine - start + at)
         rows = []
@@ -225,11 +248,12 @@ def cut_repeats(texts: DataFrame, total_bytes: int, part_bytes: int = PART_BYTES
                          pa.array([r[2] for r in rows], pa.binary())],
                         ["digest", "copies", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    def with_answers(task: Callable[[pa.Table, pa.Table], pa.Table], names: DataFrame, schema: str) -> DataFrame:
-        return texts.groupBy("part").cogroup(_repeated(names).groupBy("part")).applyInArrow(task, schema)
-
-    windows = with_answers(list_windows, texts.groupBy("part").applyInArrow(list_phrases, _NAMES), _NAMES)
-    return with_answers(cut, windows, "digest string, copies long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Spark deals the texts out once; all three steps read that one shuffle.
+    phrases = _answers(texts.groupBy("part").applyInArrow(list_phrases, _NAMES))
+    windows = _answers(texts.groupBy("part").cogroup(phrases.groupBy("part")).applyInArrow(list_windows, _NAMES))
+    both = phrases.withColumn("about", F.lit("phrases")).union(windows.withColumn("about", F.lit("windows")))
+    return texts.groupBy("part").cogroup(both.groupBy("part")).applyInArrow(
+        cut, "digest string, copies long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def for_documents(docs: DataFrame, cut: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
