@@ -28,8 +28,8 @@ _UNITS = ("mm|cm|km|m|mg|kg|g|ml|l|mph|kmh|ft|inches|inch|miles|mile|meters|metr
 _SLOT = "\u0001"  # marks a placeholder; its kind follows: u, n or a
 _UNIT = rf"([0-9]) ?({_UNITS})(?!\p{{L}})"
 _NUMBER = r"[0-9]+(?:[.,\u0002][0-9]+)*"
-# A (Western) capital letter inside a sentence starts a name.
-_NAME = r"[A-ZÀ-ÖØ-Þ](?<=[\p{Ll}0-9,;] .)\p{L}*"
+# A capital letter of any script inside a sentence starts a name.
+_NAME = r"\p{Lu}(?<=[\p{Ll}0-9,;] .)\p{L}*"
 # At the start of a sentence it may, unless the word is a common one. A pronoun changes with the name it stands for.
 _OPENERS = COMMON_WORDS - {"he", "she"} | set("""
     how what when where which who whom whose why if there these those then each every all some many most after before
@@ -42,7 +42,7 @@ _OPENERS = COMMON_WORDS - {"he", "she"} | set("""
 # The letter comes first in the pattern, so that nothing else is tried at other places of a text.
 _COMMON = "|".join(f"(?<={c})(?:{'|'.join(sorted(w[1:] for w in _OPENERS if w[0].upper() == c))})"
                    for c in sorted({w[0].upper() for w in _OPENERS}))
-_OPENING_NAME = rf"[A-ZÀ-ÖØ-Þ](?<!\p{{L}}.)(?!(?:{_COMMON})(?!\p{{L}}))\p{{L}}*"
+_OPENING_NAME = rf"\p{{Lu}}(?<!\p{{L}}.)(?!(?:{_COMMON})(?!\p{{L}}))\p{{L}}*"
 # Windows that have openers as names need so many plain words, or any headline would match any other.
 MIN_PLAIN_WORDS = 2
 _BREAK = r"[ \t\r\n.,!?\"'()\[\]{}<>:;*#$%&/\\|=+~^`_-]+"
@@ -167,7 +167,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     found = saved(hits.where(F.col("matched") / F.col("windows") >= min_share).drop("matched"), "benchmark-hits")
     # Only documents with enough matching windows are read again, with the values of their slots.
     found = found.withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
-    texts = docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
+    wanted = saved(found.select("_id").distinct(), "matching-documents")
+    texts = docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id").join(wanted, "_id", "left_semi")
     marked = _marked(F.col("text"), True)
     items = items.select("item_id", _words(marked).alias("item_words"), _words(marked, True, True).alias("named_item_words"))
     checked = found.join(items, "item_id").join(texts, "_id").withColumn("words", _words(marked)).withColumn(

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.tables import held_out, read_table
 
@@ -33,11 +34,16 @@ SAMPLE_BYTES = 18_000
 SHORT_BYTES = 20
 BLOCK = 1_024
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 _LINE_ENDS = bytes.maketrans(b"\t\n\r", b"   ")
 _MARKS = bytes(c for c in range(128) if not chr(c).isalpha() and chr(c) not in " \t\n\r")
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds any letter; fractions and raised or circled digits are none."""
+    return any(m.group().isalpha() for m in _WORD_CHARACTER.finditer(text or ""))
+
+
 def letters(text: str) -> bytes:
     """Lower-case UTF-8 bytes of ``text`` without ASCII digits and marks, which tell nothing of a language."""
     return text.lower().encode("utf-8", "replace").translate(_LINE_ENDS, _MARKS)
@@ -126,7 +132,7 @@ class CrossParser:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score of each text; see ``identify_languages``."""
-        lettered = [t is not None and _LETTER.search(t) is not None for t in texts]
+        lettered = [has_letter(t) for t in texts]
         data = [letters(t) if has else b"" for t, has in zip(texts, lettered)]
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
@@ -149,11 +155,13 @@ def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, order_col
     alone, so a rerun learns the same.
     """
     share = sample_bytes // sample_docs
+    # The piece of a long text may begin anywhere in it.
+    start = (1 + F.pmod(F.xxhash64(order_col, F.lit(1)), F.greatest(F.length(text_col) - share, F.lit(0)) + 1)).cast("int")
     pick = Window.partitionBy("lang").orderBy("short", F.xxhash64("id"), "id")
     rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
             .select(F.col(lang_col).alias("lang"), F.col(order_col).alias("id"),
                     (F.length(F.trim(text_col)) < share // 2).alias("short"),
-                    F.substring(text_col, 1, share).alias("text"))
+                    F.substring(F.col(text_col), start, F.lit(share)).alias("text"))
             .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= sample_bytes // SHORT_BYTES)
             .where(F.col("short") | (F.col("place") <= sample_docs)).orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}
@@ -189,9 +197,12 @@ def without_foreign(samples: dict[str, list[str]]) -> dict[str, list[str]]:
 
 
 def identify_languages(docs: DataFrame, parser: CrossParser, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+                       text_col: str = "text", kept_in: str | None = None) -> DataFrame:
     """Language of every whole text: id, ``lang_pred`` and ``score``.
 
+    With ``kept_in``, each row also carries its whole input row in a struct of that name,
+    which saves a join with the texts.
+
     The score compares the phrase counts of the best two languages: 0.5 for a
     tie (the first name in alphabetical order wins), near 1 for a sure choice.
     A null text or one without any letter is ``und`` with score 0, and so is
@@ -205,12 +216,15 @@ def identify_languages(docs: DataFrame, parser: CrossParser, id_col: str = "doc_
                 part = batch.slice(k, 1_000)
                 names, scores = shared.value.predict(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+                    [part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *part.columns[2:]],
+                    ["doc_id", "lang_pred", "score", *[kept_in] * (kept_in is not None)])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double")
+    schema = StructType.fromDDL(f"doc_id {kind}, lang_pred string, score double")
+    whole = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(kept_in)] if kept_in is not None else []
+    if whole:
+        schema = schema.add(kept_in, docs.select(*whole).schema[0].dataType)
+    return docs.select(id_col, F.col(text_col).cast("string"), *whole).mapInArrow(predict, schema)
 
 
 def learn_from_labels(docs: DataFrame) -> CrossParser:

@@ -44,3 +44,27 @@ def test_secrets_of_single_rows(spark):
     rows = [(i, text, "s", "en") for i in (None, 7) for text in texts]
     assert run(corpus_pipeline.redact_secrets, spark, rows) == sorted(
         ((i, text.replace("q7w8e9r0t1y2", "[secret]"), "en") for i in (None, 7) for text in texts), key=str)
+
+
+def test_whole_run_on_odd_documents(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    own = [" ".join(f"{w}{draw.integers(99)}" for w in (text * 6).split()) for text in (ENGLISH, GERMAN) for _ in range(8)]
+    texts = [*own, own[0], None, "", "½ ② 3", "How many apples are left in the basket after lunch", ENGLISH * 3_000]
+    rows = [(k if k % 7 else None, t, "s", "de" if 8 <= k < 16 else "en", 1, 0.5, k, "x") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, COLUMNS + ", score double, row_number long, lang_pred string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, texts[-2])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+        kept = corpus_pipeline.saved(kept, "stage")
+    assert sorted(r.row_number for r in kept.collect()) == [*range(1, 16), *([0] if rows[16][0] is None else [16]), 21]
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() > 0
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

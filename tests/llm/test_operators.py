@@ -149,6 +149,10 @@ def test_language_of_odd_texts(spark):
     assert [found[k] for k in (1, 2, 3, 6, 9, 10)] == ["und"] * 4 + ["en", "de"]
 
 
+def test_marks_that_are_no_letters():
+    assert [language.has_letter(t) for t in ("½ ③ ²", None, "", "12_", "½ é", "字")] == [False] * 4 + [True] * 2
+
+
 def test_languages_with_short_texts_only(spark):
     stock = {"en": "the dog and the cat sat on the old mat by the door ", "ja": "犬と猫が古い敷物の上に座っている"}
     rows = [(k, stock["en"] * 8 if k % 2 else stock["ja"][k % 5:k % 5 + 9], "s", "en" if k % 2 else "ja", 0, 0, 0, "x")
@@ -166,6 +170,13 @@ def test_reworded_questions(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(9, 1)]
 
 
+def test_renamed_questions_in_any_script(spark):
+    question = "On Monday Łukasz gave 12 apples to Жанна and then Łukasz ate 3 of them with Жанна at home"
+    copy = question.replace("Łukasz", "Żaneta").replace("Жанна", "Игорь").replace("12", "40")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.find_leaks(documents(spark, [(5, copy), *ODD]), items).collect() if r.doc_id == 5]
+
+
 def test_copies_beside_inconsistent_matches(spark):
     run = "How far does Anna run if Anna runs 5 km on 3 days each week"
     median = "Find the median of 4, 4, 7, 9, 12, 15 and write it down"
