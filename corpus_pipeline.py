@@ -3,55 +3,86 @@
 Each stage takes ``(spark, docs, folder)`` and returns what it keeps, with the
 columns of the documents table; the last one returns packed sequences. Stages
 are written as Parquet and read back, so a later one never recomputes an
-earlier one, and a restart can go on from the last table written.
+earlier one.
 
-Ids may be missing or repeated. So each stage numbers the rows and applies what
-it finds to exactly the row it was found in.
+Ids may be missing or repeated. So the stages tell rows apart by their place in the
+files, and apply what they find to exactly the row it was found in. Only what they find is
+saved beside their results, never another copy of the texts.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language, packing, secrets, simhash
 from strata.llm.tables import read_table, saved
 
+# Numbers of rows within a file take so many bits.
+_ROW_BITS = 36
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a unique number for each row; saved, so that it stays the same."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a unique number for each row that is the same whenever ``docs`` is read; returns the new column's name.
+
+    Rows read from files are numbered by file and place. Others are written once, which fixes their places.
+    """
+    row, name = unused_name(docs, "row_number"), unused_name(docs, "row_file")
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        placed = docs.select("*", path.alias(name), place.alias(row))
+    except AnalysisException:
+        docs = saved(docs, "documents")
+        placed = docs.select("*", path.alias(name), place.alias(row))
+    # One row for each file, which the driver lists anyway to read them.
+    files = saved(docs.select(path.alias(name)).distinct().coalesce(1).withColumn("number", F.monotonically_increasing_id()),
+                  "files").select(name, F.shiftleft("number", _ROW_BITS).alias("first"))
+    files = files.withColumnRenamed("first", unused_name(docs, "first_row"))
+    joined = placed.join(F.broadcast(files), name)
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], (F.col(files.columns[1]) + F.col(row)).alias(row)), row
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set each document's language to the one its text is in; texts without a language go."""
-    rows = numbered(docs)
-    found = language.identify_languages(rows, language.learn_from_labels(rows), "_row").withColumnRenamed("doc_id", "_row")
+    found = language.identify_languages(docs, language.learn_from_labels(docs), kept_in="document")
     found = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return rows.join(found, "_row").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates only one document with the smallest id stays; a missing id comes last."""
-    rows = numbered(docs)
-    found = simhash.near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows, row = numbered(docs)
+    found = simhash.near_duplicates(rows, row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    members = rows.select(row, "doc_id").join(found, row)
+    first = members.groupBy("component_id").agg(F.min_by(row, order).alias("first"))
+    others = members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row)
+    return rows.join(saved(others, "near-duplicates"), row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain a benchmark question, also a re-parameterised one, go."""
-    rows = numbered(docs)
-    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"),
+    rows, row = numbered(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col(row).alias("doc_id"), "text"),
                                        read_table(spark, folder, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    leaks = saved(leaks.select(F.col("doc_id").alias(row)).distinct(), "leaking-documents")
+    return rows.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Live-looking credentials are masked in the texts; every document stays."""
-    rows = numbered(docs)
-    return secrets.redact(rows, secrets.find_secrets(rows, "_row"), id_col="_row").select(*docs.columns)
+    rows, row = numbered(docs)
+    found = secrets.find_secrets(rows, row).where(F.exists("secrets", lambda s: s["live"]))
+    return secrets.redact(rows, saved(found, "live-secrets"), id_col=row).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
