@@ -77,6 +77,12 @@ GOLD = {
         "shipping_date DATE, due_date DATE, sales_amount INT, quantity INT, price INT"),
 }
 
+# Declared columns of every table that the loads write, by layer and name.
+DECLARED = {(layer, name): schema for layer, tables in (("bronze", BRONZE), ("silver", SILVER), ("gold", GOLD))
+            for name, schema in tables.items()}
+# The source systems store text in fields of so many characters; the raw and cleansed layers hold no longer text.
+MAX_TEXT = 50
+
 
 def columns(schema: StructType, drop: tuple[str, ...] = ()) -> list[str]:
     """Column names of a schema in declared order, minus ``drop``."""
