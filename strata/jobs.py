@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, estimates, loads, profiling, quality, star
+from strata.plans import analytics, customers, estimates, exports, loads, profiling, quality, star
 from strata.streaming import jobs as streams
 
-_MODULES = (star, quality, profiling, analytics, estimates, streams)
+_MODULES = (star, quality, profiling, analytics, customers, exports, estimates, streams)
 _EXTRA = {"load_silver_tables": loads.load_silver_tables, "publish_gold_star": loads.publish_gold_star}
 
 

@@ -27,8 +27,8 @@ from strata.session import run_clock, scratch_path
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 VERSIONS_TABLE = "table_versions"
-VERSIONS_SCHEMA = ("layer string, table_name string, version string, published_at timestamp_ntz, row_count bigint, "
-                   "columns array<string>, parts array<struct<stored: string, holds: string>>")
+VERSIONS_TYPE = ("struct<layer: string, table_name: string, version: string, published_at: timestamp_ntz, row_count: bigint, "
+                 "columns: array<string>, parts: array<struct<stored: string, holds: string>>>")
 
 
 class Version(NamedTuple):
@@ -94,6 +94,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
 
+def define_tables(wh: Warehouse, schemas: dict[tuple[str, str], StructType]) -> None:
+    """Define those of several tables, given by layer and name, that do not exist yet, together."""
+    version = uuid.uuid4().hex
+    publish_versions(wh, [write_version(wh, *name, wh.spark.createDataFrame([], schema), version)
+                          for name, schema in schemas.items() if not wh.exists(*name)])
+
+
 def define_table(wh: Warehouse, layer: str, table: str, schema: StructType, reset: bool = False) -> None:
     """Define ``layer.table`` with a fixed schema, empty.
 
@@ -180,10 +187,16 @@ def write_slice(wh: Warehouse, layer: str, table: str, df: DataFrame, holds: str
 
 def publish_versions(wh: Warehouse, versions: list[Version]) -> None:
     """Make versions of one or more tables the ones that readers see, together."""
+    if not versions:
+        return
     now = run_clock()
     versions = [v._replace(published_at=now) for v in versions]
-    wh.spark.createDataFrame(versions, VERSIONS_SCHEMA).coalesce(1).write.format("parquet").mode("append").saveAsTable(
-        wh.name("audit", VERSIONS_TABLE))
+    rows = F.array(*[F.struct(
+        *map(F.lit, v[:3]), F.lit(now), F.lit(v.row_count), F.lit(v.columns),
+        F.array(*[F.struct(F.lit(stored), F.lit(holds)) for stored, holds in v.parts])) for v in versions])
+    # One row makes them all, so they are written in one file or not at all.
+    record = wh.spark.range(1, numPartitions=1).select(F.inline(rows.cast(f"array<{VERSIONS_TYPE}>")))
+    record.write.format("parquet").mode("append").saveAsTable(wh.name("audit", VERSIONS_TABLE))
     for version in versions:
         show_version(wh, version)
 
@@ -219,17 +232,20 @@ def kept_versions(wh: Warehouse, keep: int) -> list[Version]:
     return [v for of_table in found.values() for v in of_table.values()]
 
 
-def remove_old_versions(wh: Warehouse, keep: int) -> list[Version]:
+def remove_old_versions(wh: Warehouse, keep: int, table: tuple[str, str] | None = None) -> list[Version]:
     """Drop all but the newest ``keep`` versions of every table, with their files; returns those that are left.
 
+    ``table`` (layer and name) confines this to one table.
+
     The version that readers see is the newest and always stays. A stored table that a kept
     version still reads stays too. A second call finds nothing to drop.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
-    kept = kept_versions(wh, keep)
+    kept = [v for v in kept_versions(wh, keep) if table in (None, v[:2])]
     needed = {(v.layer, stored) for v in kept for stored, _ in v.parts}
-    for layer, stored in sorted({(v.layer, stored) for v in recorded_versions(wh) for stored, _ in v.parts} - needed):
+    found = {(v.layer, stored) for v in recorded_versions(wh) if table in (None, v[:2]) for stored, _ in v.parts}
+    for layer, stored in sorted(found - needed):
         wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name(layer, stored)}")
     return kept
 
