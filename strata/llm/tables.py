@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.session import scratch_path
 
+# Rows sent to a Python worker at a time.
+TEXTS_AT_A_TIME = 1_000
 # A key is heavy when it holds more than one row in so many; there are at most as many heavy keys.
 HEAVY_SHARE = 1_000
 
@@ -16,6 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def send_few_texts(spark: SparkSession) -> None:
+    """Let Python workers get ``TEXTS_AT_A_TIME`` rows at a time from now on.
+
+    Spark's default of 10,000 suits numbers. Whole texts of that many rows fill a worker's memory,
+    which it keeps for later jobs.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_A_TIME)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
