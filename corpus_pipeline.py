@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language, packing, secrets, simhash
-from strata.llm.tables import read_table, saved
+from strata.llm.tables import read_table, saved, send_few_texts
 
 # Numbers of rows within a file take so many bits.
 _ROW_BITS = 36
@@ -53,6 +53,7 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set each document's language to the one its text is in; texts without a language go."""
+    send_few_texts(spark)
     found = language.identify_languages(docs, language.learn_from_labels(docs), kept_in="document")
     found = found.where(F.col("lang_pred") != language.UNDETERMINED)
     return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns])
@@ -60,6 +61,7 @@ def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates only one document with the smallest id stays; a missing id comes last."""
+    send_few_texts(spark)
     rows, row = numbered(docs)
     found = simhash.near_duplicates(rows, row).select(F.col("doc_id").alias(row), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
@@ -80,6 +82,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Live-looking credentials are masked in the texts; every document stays."""
+    send_few_texts(spark)
     rows, row = numbered(docs)
     found = secrets.find_secrets(rows, row).where(F.exists("secrets", lambda s: s["live"]))
     return secrets.redact(rows, saved(found, "live-secrets"), id_col=row).select(*docs.columns)
@@ -87,6 +90,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into training sequences."""
+    send_few_texts(spark)
     return packing.pack_documents(docs, packing.tokenizer_path())
 
 
