@@ -35,7 +35,7 @@ TAIL = 64
 END_OF_DOCUMENT = 2
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 # Words kept with their ids in each Python worker; the table starts anew when it is full.
-MAX_CACHED_WORDS = 1_500_000
+MAX_CACHED_WORDS = 400_000
 # Western letters in one code point each, then punctuation other than an apostrophe.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
