@@ -80,11 +80,11 @@ def failing_filters(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "split", F.explode(F.when(F.col("splits").isNull(), F.array(F.lit(0).cast("long")))
                            .otherwise(F.sequence(F.lit(0).cast("long"), F.col("splits") - 1))))
     first = partners.groupBy("hash", "split", "text").agg(F.min("id").alias("first")).select(
-        F.struct("hash", "split", "text").alias("partner"), "first")
+        F.col("hash").alias("first_hash"), F.col("split").alias("first_split"), F.col("text").alias("first_text"), "first")
     own = F.coalesce(F.pmod(F.xxhash64("id"), "splits"), F.lit(0).cast("long"))
     repeats = split.withColumn("split", own).join(
-        first, (F.col("hash") == F.col("partner.hash")) & (F.col("split") == F.col("partner.split"))
-        & (F.col("text") == F.col("partner.text")) & (F.col("first") < F.col("id")), "left_semi")
+        first, (F.col("hash") == F.col("first_hash")) & (F.col("split") == F.col("first_split"))
+        & (F.col("text") == F.col("first_text")) & (F.col("first") < F.col("id")), "left_semi")
     marked = repeats.select("id", "part", "hash", F.lit(16).alias("failed"), F.lit(0).alias("n"))
     return (alone.union(marked).groupBy("id", "part", "hash")
             .agg(F.bit_or("failed").alias("failed"), F.sum("n").alias("n")))

@@ -35,7 +35,7 @@ TAIL = 64
 END_OF_DOCUMENT = 2
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 # Words kept with their ids in each Python worker; the table starts anew when it is full.
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_500_000
 # Western letters in one code point each, then punctuation other than an apostrophe.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -43,8 +43,9 @@ _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 class _WordIds(dict):
     """Ids of each word (text between spaces), as little-endian 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = MAX_CACHED_WORDS):
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.parts: dict[str, bytes] = {}
         whole = "Abcd ef,. gh\n\taéb 12"
@@ -68,7 +69,7 @@ class _WordIds(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_CACHED_WORDS:
+        if len(self) >= self.most:
             self.clear()
             self.parts.clear()
         plain = self.by_part and _PLAIN_WORD.fullmatch(word)
@@ -88,8 +89,8 @@ class _WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> _WordIds:
-    return _WordIds(path)
+def _word_ids(path: str, most: int) -> _WordIds:
+    return _WordIds(path, most)
 
 
 class _Packer:
@@ -143,7 +144,8 @@ class _Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY, tail: int = TAIL, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                   capacity: int = CAPACITY, tail: int = TAIL, end_id: int = END_OF_DOCUMENT,
+                   cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
     """Tokenize every document and pack it; one row per piece, with its token ids.
 
     ``start`` counts the document's ids before the piece, ``doc_tokens`` all of
@@ -151,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     sequence. A null or empty text is a document of the closing id alone.
     Repeated rows are packed each on its own; a null id stays null. An empty
     table gives no rows. ``capacity`` and ``tail`` must be powers of two.
-    ``tokenizer_file`` must be readable on the executors.
+    ``tokenizer_file`` must be readable on the executors. Fewer ``cached_words`` take less memory and more time.
     """
     if capacity & (capacity - 1) or tail & (tail - 1) or not 1 <= tail <= capacity:
         raise ValueError("capacity and tail must be powers of two, tail at most capacity")
@@ -160,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                         ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer_file)
+        words = _word_ids(tokenizer_file, cached_words)
         packer = _Packer(capacity, tail, TaskContext.get().partitionId() << 40)
 
         def batch(rows: list) -> pa.RecordBatch:
