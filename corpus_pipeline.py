@@ -21,6 +21,8 @@ from strata.llm.tables import read_table, saved, send_few_texts
 
 # Numbers of rows within a file take so many bits.
 _ROW_BITS = 36
+# Workers still hold memory from the stages before, so packing keeps fewer words than it would alone.
+CACHED_WORDS = 400_000
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -91,7 +93,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into training sequences."""
     send_few_texts(spark)
-    return packing.pack_documents(docs, packing.tokenizer_path())
+    return packing.pack_documents(docs, packing.tokenizer_path(), cached_words=CACHED_WORDS)
 
 
 STAGES = [
