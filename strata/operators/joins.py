@@ -1,11 +1,13 @@
 """Joins that stay safe when one key holds a large share of the rows.
 
 ``skew_left_join`` first finds the heavy keys of one side with a partially
-aggregated count and a distributed top-k, so the list holds at most
-``max_hot_keys`` rows and may be fetched and broadcast. With no heavy key
-the join is a plain left join; otherwise each heavy key is spread over
-several salt buckets, the other side's rows for that key copied into every
-bucket, while lighter keys join unchanged.
+aggregated count. A heavy key holds at least one row in ``SMALLEST_SHARE``,
+so the list holds at most that many keys at any size of the table, and may
+be fetched and broadcast. With no heavy key the join is a plain left join;
+otherwise each heavy key is spread over several salt buckets, the other
+side's rows for that key copied into every bucket, while lighter keys join
+unchanged. Rows without a key match nothing, but a shuffle would still put
+them all in one task, so they are spread as well.
 
 ``join_lookup`` broadcasts a lookup only after counting it.
 """
@@ -22,7 +24,7 @@ from strata.operators.copies import content_hash, expand_copies
 
 DEFAULT_MIN_HOT_ROWS = 2_000_000
 DEFAULT_ROWS_PER_SPLIT = 500_000
-DEFAULT_MAX_HOT_KEYS = 1_000
+SMALLEST_SHARE = 100_000
 DEFAULT_LOOKUP_ROWS = 100_000
 
 
@@ -34,43 +36,28 @@ def join_lookup(base: DataFrame, lookup: DataFrame, on: Column, how: str = "left
     return base.join(lookup, on, how)
 
 
-def _hot_keys(side: DataFrame, key: str, min_hot_rows: int, rows_per_split: int, max_hot_keys: int) -> DataFrame:
-    """The heaviest keys holding at least ``min_hot_rows`` rows, at most ``max_hot_keys`` of them.
-
-    Counting combines map-side and the top keys come from a distributed
-    top-k, so the result is bounded by ``max_hot_keys`` rows. Keys past that
-    bound are not dropped: they take the ordinary join path.
-    """
-    counts = (side.where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") >= max(min_hot_rows, 2)))
-    top = counts.orderBy(F.col("_rows").desc()).limit(max_hot_keys)
-    return top.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits"))
-
-
 def heavy_keys_of(df: DataFrame, keys: dict[str, Column], min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                  rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> dict[str, list]:
-    """Heavy keys of several key columns of one table, found in a single scan.
+                  rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> dict[str, list]:
+    """Heavy keys of several key columns of one table, found in one job and a single scan.
 
-    Grouping sets count every key column in one map-side combined
-    aggregation; each column keeps at most ``max_hot_keys`` keys (the
-    heaviest). Returns ``{name: [(key, splits), ...]}`` for ``skew_left_join``.
+    Returns ``{name: [(key, splits), ...]}`` for ``skew_left_join``, heaviest
+    first: the keys with at least ``min_hot_rows`` rows and one row in
+    ``SMALLEST_SHARE``. NULL counts as a key.
     """
     names = list(keys)
-    projected = df.select(*[keys[n].alias(n) for n in names])
-    counted = (projected.groupingSets([[n] for n in names], *names)
+    everything = (1 << len(names)) - 1  # grouping_id has a 1 bit for every column that is not in the set
+    counted = (df.select(*[keys[n].alias(n) for n in names])
+               .groupingSets([[], *([n] for n in names)], *names)
                .agg(F.count(F.lit(1)).alias("_rows"), F.grouping_id().alias("_set"))
                .where(F.col("_rows") >= max(min_hot_rows, 2)))
-    width = len(names)
+    # No more keys than this can hold such a share; the first row counts the whole table.
+    top = counted.orderBy(F.col("_rows").desc(), F.col("_set").desc()).limit(1 + SMALLEST_SHARE * len(names)).collect()
     found: dict[str, list] = {n: [] for n in names}
-    for i, n in enumerate(names):
-        # grouping_id has a 1 bit for every column not in the set; set i leaves only bit i clear.
-        gid = (1 << width) - 1 - (1 << (width - 1 - i))
-        rows = (counted.where((F.col("_set") == gid) & F.col(n).isNotNull())
-                .orderBy(F.col("_rows").desc()).limit(max_hot_keys)
-                .select(n, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int").alias("_splits")).collect())
-        found[n] = [(r[n], r["_splits"]) for r in rows]
+    column_of = {everything - (1 << (len(names) - 1 - i)): n for i, n in enumerate(names)}
+    for r in top[1:]:
+        if r["_rows"] * SMALLEST_SHARE >= top[0]["_rows"]:
+            name = column_of[r["_set"]]
+            found[name].append((r[name], -(-r["_rows"] // rows_per_split)))
     return found
 
 
@@ -89,8 +76,7 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
                    heavy_source: tuple[DataFrame, Column] | None = None,
                    heavy_keys: list | None = None,
                    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Left outer equi-join of ``left`` and ``right`` on ``left_key == right_key``.
 
     Same rows as ``left.join(right, left_key == right_key, 'left')``: every
@@ -136,22 +122,23 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
         side = lk if hot_side == "left" else rk
         if heavy_source is not None:
             side = heavy_source[0].select(heavy_source[1].alias("_jk"))
-        # At most max_hot_keys rows, so the list may come to the driver; the join is then planned
-        # for the data at hand: a plain join when no key is heavy.
-        heavy_keys = [(r["_jk"], r["_splits"]) for r in
-                      _hot_keys(side, "_jk", min_hot_rows, rows_per_split, max_hot_keys).collect()]
-    if not heavy_keys:
+        # The join is planned for the data at hand: a plain join when no key is heavy.
+        heavy_keys = heavy_keys_of(side, {"_jk": F.col("_jk")}, min_hot_rows, rows_per_split)["_jk"]
+    # Spark drops right rows without a key by itself.
+    null_splits = max((n for k, n in heavy_keys if k is None), default=1) if hot_side == "left" else 1
+    heavy_keys = [(k, n) for k, n in heavy_keys if k is not None]
+    if not heavy_keys and null_splits == 1:
         a, b = lk.alias("pl"), rk.alias("pr")
         return a.join(b, on("pl", "pr", False), "left").select(*pick("pl", "pr"))
     key_type = lk.schema["_jk"].dataType
     hot = F.broadcast(lk.sparkSession.createDataFrame(
-        [(k, n) for k, n in heavy_keys], StructType([StructField("_jk", key_type), StructField("_splits", IntegerType())])))
+        heavy_keys, StructType([StructField("_jk", key_type), StructField("_splits", IntegerType())])))
 
     if hot_side == "left" and salt_source is not None:
         # Salts drawn at the scan: heavy rows spread without collapsing copies.
-        spread = F.pmod(F.col(salt_source), F.col("_splits")).cast("int")
+        splits = F.when(F.col("_jk").isNull(), F.lit(null_splits)).otherwise(F.coalesce("_splits", F.lit(1)))
         ls = lk.join(hot, "_jk", "left").withColumn(
-            "_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(spread)).drop("_splits").alias("sl")
+            "_salt", F.pmod(F.col(salt_source), splits).cast("int")).drop("_splits").alias("sl")
         rs = rk.join(hot, "_jk", "left").withColumn(
             "_salt", F.explode(F.when(F.col("_splits").isNull(), F.array(F.lit(0)))
                                .otherwise(F.sequence(F.lit(0), F.col("_splits") - 1)))).drop("_splits").alias("sr")
@@ -160,7 +147,13 @@ def skew_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_ke
     # Keys below the threshold join unchanged; their rows never meet a heavy key.
     cl = lk.join(hot, "_jk", "left_anti").alias("cl")
     cr = rk.join(hot, "_jk", "left_anti").alias("cr")
-    cold = cl.join(cr, on("cl", "cr", False), "left").select(*pick("cl", "cr"))
+    if null_splits > 1:
+        keyless = lk.where(F.col("_jk").isNull()).select(
+            *lcols, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in rcols])
+        cold = (cl.where(F.col("_jk").isNotNull()).join(cr, on("cl", "cr", False), "left").select(*pick("cl", "cr"))
+                .unionByName(keyless))
+    else:
+        cold = cl.join(cr, on("cl", "cr", False), "left").select(*pick("cl", "cr"))
     # Heavy keys: the heavy side's rows collapse to (row, copies) and take a bucket from a hash of
     # their content, so a retried task puts every row in the same bucket; the other side's rows
     # are copied into every bucket. Results expand back by the copy counts.

@@ -341,35 +341,31 @@ daily_revenue_running_totals = _run(daily_running)
 product_margin_by_category_month = _run(margin_by_category_month)
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the layer CTEs of strata.plans.star.
-def _sql(select: str) -> str:
-    from strata.plans.star import with_layers
-    return with_layers(select)
-
+# Reference SQL (DuckDB dialect) for the reports: s_* are the cleaned tables, g_* the gold ones.
 
 _CUSTOMER_LINES = "s_sales WHERE sls_cust_id IN (SELECT cst_id FROM s_customers)"
 
-SALES_BY_CATEGORY_MONTH_SQL = _sql(
+SALES_BY_CATEGORY_MONTH_SQL = (
     "SELECT category, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, "
     "CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_quantity) AS BIGINT) AS units, count(*) AS lines, "
     "count(DISTINCT sls_ord_num) AS orders FROM g_star GROUP BY ALL")
-SALES_BY_COUNTRY_YEAR_SQL = _sql(
+SALES_BY_COUNTRY_YEAR_SQL = (
     "SELECT min(min(country)) OVER (PARTITION BY upper(rtrim(country, ' '))) AS country, "
     "CAST(year(sls_order_dt) AS INTEGER) AS order_year, CAST(sum(sls_sales) AS BIGINT) AS revenue, "
     "count(DISTINCT sls_ord_num) AS orders, count(DISTINCT customer_id) AS customers "
     "FROM g_star GROUP BY upper(rtrim(country, ' ')), year(sls_order_dt)")
-TOP_PRODUCTS_BY_CATEGORY_SQL = _sql(
+TOP_PRODUCTS_BY_CATEGORY_SQL = (
     "SELECT category, CAST(rank AS INTEGER) AS rank, product_number, product_name, revenue FROM ("
     " SELECT category, product_number, min(product_name) AS product_name,"
     " CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, row_number() OVER (PARTITION BY category"
     " ORDER BY coalesce(sum(sls_sales), 0) DESC, product_number ASC) AS rank"
     " FROM g_star WHERE product_key IS NOT NULL GROUP BY category, product_number) t WHERE rank <= 10")
-CUSTOMER_LIFETIME_VALUE_SQL = _sql(
+CUSTOMER_LIFETIME_VALUE_SQL = (
     "SELECT sls_cust_id AS customer_id, min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date, "
     "count(DISTINCT sls_ord_num) AS orders, count(*) AS lines, CAST(sum(sls_quantity) AS BIGINT) AS units, "
     "CAST(sum(sls_sales) AS BIGINT) AS revenue, CAST(sum(sls_sales) AS DOUBLE) / count(sls_sales) AS avg_line_value "
     f"FROM {_CUSTOMER_LINES} GROUP BY sls_cust_id")
-CUSTOMER_RFM_SCORES_SQL = _sql(
+CUSTOMER_RFM_SCORES_SQL = (
     "SELECT customer_id, recency_days, frequency, monetary, "
     "CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score, "
     "CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS f_score, "
@@ -377,7 +373,7 @@ CUSTOMER_RFM_SCORES_SQL = _sql(
     "FROM (SELECT sls_cust_id AS customer_id, CAST(DATE '2025-01-01' - max(sls_order_dt) AS INTEGER) AS recency_days, "
     " count(DISTINCT sls_ord_num) AS frequency, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS monetary "
     f" FROM {_CUSTOMER_LINES} AND sls_order_dt <= DATE '2025-01-01' GROUP BY sls_cust_id) t")
-MONTHLY_COHORT_RETENTION_SQL = _sql(
+MONTHLY_COHORT_RETENTION_SQL = (
     "WITH m AS (SELECT DISTINCT sls_cust_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month "
     f" FROM {_CUSTOMER_LINES} AND sls_order_dt IS NOT NULL), "
     "c AS (SELECT sls_cust_id, min(order_month) AS cohort_month FROM m GROUP BY sls_cust_id), "
@@ -386,25 +382,25 @@ MONTHLY_COHORT_RETENTION_SQL = _sql(
     "s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month) "
     "SELECT a.cohort_month, month_offset, cohort_size, active_customers, "
     "CAST(active_customers AS DOUBLE) / cohort_size AS retention FROM a JOIN s USING (cohort_month)")
-SHIPPING_LEAD_TIMES_SQL = _sql(
+SHIPPING_LEAD_TIMES_SQL = (
     "SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS lines, "
     "count(sls_ship_dt) AS shipped_lines, avg(sls_ship_dt - sls_order_dt) AS avg_ship_days, "
     "CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER) AS max_ship_days, "
     "count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS late_lines, "
     "count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS early_lines "
     "FROM s_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1")
-ORDER_SUMMARIES_SQL = _sql(
+ORDER_SUMMARIES_SQL = (
     "SELECT min(sls_ord_num) AS order_number, min(sls_cust_id) AS customer_id, min(sls_order_dt) AS order_date, "
     "count(*) AS lines, CAST(sum(sls_quantity) AS BIGINT) AS units, CAST(sum(sls_sales) AS BIGINT) AS amount, "
     "count(DISTINCT upper(rtrim(sls_prd_key, ' '))) AS products "
     "FROM s_sales WHERE sls_ord_num IS NOT NULL GROUP BY upper(rtrim(sls_ord_num, ' '))")
-PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = _sql(
+PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = (
     "WITH op AS (SELECT DISTINCT upper(rtrim(sls_ord_num, ' ')) AS o, upper(rtrim(sls_prd_key, ' ')) AS p "
     " FROM s_sales WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) "
     "SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders_together, "
     "CAST(count(*) AS DOUBLE) / (SELECT count(DISTINCT o) FROM op) AS support "
     "FROM op a JOIN op b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2")
-SALES_BY_GENDER_AGE_BAND_SQL = _sql(
+SALES_BY_GENDER_AGE_BAND_SQL = (
     "SELECT gender, CASE WHEN sls_order_dt IS NULL OR birthdate IS NULL OR age < 0 THEN 'unknown' "
     " WHEN age <= 24 THEN '<25' WHEN age <= 34 THEN '25-34' WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54' "
     " WHEN age <= 64 THEN '55-64' ELSE '65+' END AS age_band, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, "
@@ -412,20 +408,20 @@ SALES_BY_GENDER_AGE_BAND_SQL = _sql(
     "FROM (SELECT *, year(sls_order_dt) - year(birthdate) - CASE WHEN month(sls_order_dt) < month(birthdate) "
     " OR (month(sls_order_dt) = month(birthdate) AND day(sls_order_dt) < day(birthdate)) THEN 1 ELSE 0 END AS age "
     " FROM g_star WHERE customer_key IS NOT NULL) t GROUP BY 1, 2")
-DAILY_REVENUE_RUNNING_TOTALS_SQL = _sql(
+DAILY_REVENUE_RUNNING_TOTALS_SQL = (
     "WITH d AS (SELECT sls_order_dt AS order_date, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, "
     " count(*) AS lines FROM s_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1) "
     "SELECT order_date, revenue, lines, CAST(sum(revenue) OVER (PARTITION BY year(order_date) ORDER BY order_date) "
     "AS BIGINT) AS ytd_revenue, CAST(sum(revenue) OVER (ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING "
     "AND CURRENT ROW) AS DOUBLE) / 7 AS avg_7d FROM d")
-CATEGORY_YOY_GROWTH_SQL = _sql(
+CATEGORY_YOY_GROWTH_SQL = (
     "WITH y AS (SELECT category, CAST(year(sls_order_dt) AS INTEGER) AS order_year, "
     " CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue FROM g_star WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) "
     "SELECT a.category, a.order_year, a.revenue, b.revenue AS prev_revenue, "
     "CASE WHEN b.revenue IS NULL OR b.revenue = 0 THEN NULL "
     " ELSE CAST(a.revenue - b.revenue AS DOUBLE) / b.revenue END AS growth "
     "FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1")
-CUSTOMER_PURCHASE_INTERVALS_SQL = _sql(
+CUSTOMER_PURCHASE_INTERVALS_SQL = (
     "WITH d AS (SELECT DISTINCT sls_cust_id, sls_order_dt FROM s_sales WHERE sls_order_dt IS NOT NULL "
     " AND sls_cust_id IN (SELECT cst_id FROM s_customers)), "
     "g AS (SELECT sls_cust_id, sls_order_dt - lag(sls_order_dt) OVER (PARTITION BY sls_cust_id "
@@ -433,7 +429,7 @@ CUSTOMER_PURCHASE_INTERVALS_SQL = _sql(
     "SELECT sls_cust_id AS customer_id, count(*) AS order_days, avg(gap) AS mean_gap_days, "
     "CAST(min(gap) AS INTEGER) AS min_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days "
     "FROM g GROUP BY 1 HAVING count(*) >= 2")
-NEW_VS_RETURNING_MONTHLY_SQL = _sql(
+NEW_VS_RETURNING_MONTHLY_SQL = (
     "WITH m AS (SELECT sls_cust_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, "
     " CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue "
     f" FROM {_CUSTOMER_LINES} AND sls_order_dt IS NOT NULL GROUP BY 1, 2), "
@@ -443,15 +439,15 @@ NEW_VS_RETURNING_MONTHLY_SQL = _sql(
     "CAST(coalesce(sum(revenue) FILTER (WHERE order_month = first_month), 0) AS BIGINT) AS new_revenue, "
     "CAST(coalesce(sum(revenue) FILTER (WHERE order_month > first_month), 0) AS BIGINT) AS returning_revenue "
     "FROM m JOIN f USING (sls_cust_id) GROUP BY 1")
-CATEGORY_YEAR_PIVOT_SQL = _sql(
+CATEGORY_YEAR_PIVOT_SQL = (
     "SELECT category, " + ", ".join(
         f"CAST(sum(sls_sales) FILTER (WHERE year(sls_order_dt) = {y}) AS BIGINT) AS revenue_{y}" for y in PIVOT_YEARS)
     + " FROM g_star GROUP BY category")
-CATEGORY_SUBCATEGORY_ROLLUP_SQL = _sql(
+CATEGORY_SUBCATEGORY_ROLLUP_SQL = (
     "SELECT CASE grouping(category, subcategory) WHEN 0 THEN 'subcategory' WHEN 1 THEN 'category' ELSE 'total' END "
     "AS level, category, subcategory, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, count(*) AS lines "
     "FROM g_star GROUP BY ROLLUP (category, subcategory)")
-PRODUCT_MARGIN_BY_CATEGORY_MONTH_SQL = _sql(
+PRODUCT_MARGIN_BY_CATEGORY_MONTH_SQL = (
     "WITH p AS (SELECT s.sls_order_dt, s.sls_sales, s.sls_quantity, v.cat_id, v.prd_cost, "
     " CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * v.prd_cost AS margin "
     " FROM s_sales s JOIN s_products v ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(v.prd_key, ' ')) "

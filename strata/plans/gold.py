@@ -139,7 +139,7 @@ def sales_star(sales: DataFrame, products: DataFrame, customers: DataFrame,
     salt is drawn once from the sales scan so retries reuse it.
     """
     s = with_scan_salt(sales, SALES_SEED)
-    tuning = {k: v for k, v in skew.items() if k in ("min_hot_rows", "rows_per_split", "max_hot_keys")}
+    tuning = {k: v for k, v in skew.items() if k in ("min_hot_rows", "rows_per_split")}
     heavy = heavy_keys_of(sales, {"product": norm("sls_prd_key"), "customer": F.col("sls_cust_id")}, **tuning)
     p = products.select(F.col("product_number").alias("_p_number"), *product_cols,
                         F.lit(True).alias("_product_hit"))

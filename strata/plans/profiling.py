@@ -292,11 +292,7 @@ def sales_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFra
     return wh.table("silver", "sales_quarantine")
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over the layer CTEs of strata.plans.star.
-def _sql(select: str) -> str:
-    from strata.plans.star import with_layers
-    return with_layers(select)
-
+# Reference SQL (DuckDB dialect) for the reports above: s_* are the cleaned tables, g_* the gold ones.
 
 def _column_profile_select() -> str:
     parts = []
@@ -316,8 +312,8 @@ def _column_profile_select() -> str:
     return " UNION ALL ".join(parts)
 
 
-COLUMN_PROFILE_SQL = _sql(_column_profile_select())
-DUPLICATE_ROWS_SQL = _sql(" UNION ALL ".join(
+COLUMN_PROFILE_SQL = _column_profile_select()
+DUPLICATE_ROWS_SQL = (" UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, count(*) AS distinct_rows, "
     f"count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(coalesce(sum(n), 0) AS BIGINT) - count(*) AS surplus_rows "
     f"FROM (SELECT count(*) AS n FROM {t} GROUP BY {', '.join(columns(BRONZE[t]))}) g" for t in FEED_ORDER))
@@ -335,7 +331,7 @@ def _n(c: str) -> str:
 
 
 _CURRENT = "(SELECT * FROM s_products WHERE prd_end_dt IS NULL) cur"
-REFERENTIAL_INTEGRITY_SQL = _sql(" UNION ALL ".join([
+REFERENTIAL_INTEGRITY_SQL = (" UNION ALL ".join([
     _link_sql("sales_customer", "s_sales", "sls_cust_id", "s_customers", "cst_id"),
     _link_sql("sales_product", "s_sales", _n("sls_prd_key"), _CURRENT, _n("prd_key")),
     _link_sql("product_category", _CURRENT, _n("cat_id"), "s_categories", _n("id")),
@@ -344,7 +340,7 @@ REFERENTIAL_INTEGRITY_SQL = _sql(" UNION ALL ".join([
     _link_sql("customer_demographics", "s_customers", _n("cst_key"), "s_demographics", _n("cid")),
     _link_sql("customer_location", "s_customers", _n("cst_key"), "s_locations", _n("cid")),
 ]))
-LAYER_ROW_RECONCILIATION_SQL = _sql(
+LAYER_ROW_RECONCILIATION_SQL = (
     "SELECT 'customers' AS flow, (SELECT count(*) FROM crm_cust_info) AS raw_rows, "
     "(SELECT count(*) FROM s_customers) AS silver_rows, (SELECT count(*) FROM g_customer_rows) AS gold_rows, "
     "(SELECT count(*) FROM crm_cust_info WHERE cst_id IS NULL) AS null_key_dropped, "
@@ -367,10 +363,10 @@ _RECORD_HISTORY_SELECT = (
     "CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END "
     "AS cst_marital_status, CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' "
     "ELSE 'n/a' END AS cst_gndr, cst_create_date AS valid_from, next_date - 1 AS valid_to, is_current FROM v")
-CUSTOMER_RECORD_HISTORY_SQL = _sql(_RECORD_HISTORY_SELECT)
+CUSTOMER_RECORD_HISTORY_SQL = _RECORD_HISTORY_SELECT
 _HISTORY_ROW_COLUMNS = ["customer_id", "version", "customer_number", "first_name", "last_name", "country",
                         "marital_status", "gender", "birthdate", "valid_from", "valid_to", "is_current"]
-DIM_CUSTOMERS_HISTORY_SQL = _sql(
+DIM_CUSTOMERS_HISTORY_SQL = (
     f"WITH h AS ({_RECORD_HISTORY_SELECT}), "
     "x AS (SELECT h.cst_id AS customer_id, h.version, h.cst_key AS customer_number, h.cst_firstname AS first_name, "
     " h.cst_lastname AS last_name, l.cntry AS country, h.cst_marital_status AS marital_status, "
@@ -380,7 +376,7 @@ DIM_CUSTOMERS_HISTORY_SQL = _sql(
     " LEFT JOIN s_locations l ON upper(rtrim(h.cst_key, ' ')) = upper(rtrim(l.cid, ' '))) "
     "SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, version NULLS FIRST, "
     + ", ".join(f"{c} NULLS FIRST" for c in _HISTORY_ROW_COLUMNS) + ") AS customer_version_key, * FROM x")
-CUSTOMER_IDENTITY_CROSSWALK_SQL = _sql(
+CUSTOMER_IDENTITY_CROSSWALK_SQL = (
     "WITH e AS (SELECT cid, 1 AS d, 0 AS l FROM s_demographics UNION ALL SELECT cid, 0, 1 FROM s_locations), "
     "k AS (SELECT upper(rtrim(cid, ' ')) AS k, min(cid) AS cid, CAST(sum(d) AS BIGINT) AS dr, "
     " CAST(sum(l) AS BIGINT) AS lr FROM e GROUP BY 1) "
@@ -391,7 +387,7 @@ CUSTOMER_IDENTITY_CROSSWALK_SQL = _sql(
     "FROM s_customers c LEFT JOIN k ON upper(rtrim(c.cst_key, ' ')) = k.k "
     "UNION ALL SELECT CAST(NULL AS BIGINT), cid, dr, lr, 'erp_only' FROM k "
     "WHERE k.k IS NULL OR k.k NOT IN (SELECT upper(rtrim(cst_key, ' ')) FROM s_customers WHERE cst_key IS NOT NULL)")
-FACT_SALES_POINT_IN_TIME_SQL = _sql(
+FACT_SALES_POINT_IN_TIME_SQL = (
     "SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_cust_id AS customer_id, "
     "s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity, p.prd_id, p.cat_id, "
     "p.prd_cost AS unit_cost, CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS margin "
@@ -404,7 +400,7 @@ def _raw_date(c: str) -> str:
             f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
 
 
-SALES_VALIDATION_QUARANTINE_SQL = _sql(
+SALES_VALIDATION_QUARANTINE_SQL = (
     "WITH t AS (SELECT r.*, list_filter([CASE WHEN sls_ord_num IS NULL THEN 'order_number' END, "
     " CASE WHEN sls_cust_id IS NULL OR sls_cust_id NOT IN (SELECT cst_id FROM s_customers) THEN 'customer' END, "
     " CASE WHEN sls_prd_key IS NULL OR upper(rtrim(sls_prd_key, ' ')) NOT IN "

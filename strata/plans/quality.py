@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from strata.functions.text import leading_space_visible, norm, untrimmed
 from strata.operators.checks import check_key, profile_values
 from strata.plans import gold
-
 from strata.plans.star import Layers
-from strata.sources.catalog import written
+from strata.schemas import SILVER_ORDER
+from strata.sources.catalog import run_warehouse, written
 
 OLDEST_PLAUSIBLE_BIRTHDATE = _dt.date(1924, 1, 1)
 # Plausible range of yyyyMMdd numbers in the raw sales feed.
@@ -266,8 +266,18 @@ def report(lay: Layers) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows found by every quality check and whether it passed, written as a gold table."""
-    return written(report(Layers(spark, source_dir)), "gold", "quality_report")
+    """Rows found by every quality check and whether it passed, written as a gold table.
+
+    The silver tables and dimensions are written first, so the checks read
+    the columns they need instead of each building its table again.
+    """
+    lay = Layers(spark, source_dir)
+    wh = run_warehouse(spark, "quality-report")
+    for feed in SILVER_ORDER:
+        lay.use("silver:" + feed, written(lay.silver(feed), "silver", feed, wh))
+    lay.use("dim_customers", written(lay.dim_customers(), "gold", "dim_customers", wh))
+    lay.use("dim_products", written(lay.dim_products(), "gold", "dim_products", wh))
+    return written(report(lay), "gold", "quality_report", wh)
 
 
 def _run(build):
@@ -303,71 +313,29 @@ check_untrimmed_text_corrected = _run(untrimmed_text)
 check_bronze_sales_dates = _run(bronze_sales_dates)
 
 
-
-# Reference SQL (DuckDB dialect) for the checks, over the layer CTEs of strata.plans.star.
-def _sql(select: str) -> str:
-    from strata.plans.star import with_layers
-    return with_layers(select)
-
-
-CUSTOMER_ID_KEYS_SQL = _sql("SELECT cst_id, count(*) AS row_count FROM s_customers GROUP BY cst_id "
-                            "HAVING count(*) > 1 OR cst_id IS NULL")
-CUSTOMER_KEY_SPACES_SQL = _sql("SELECT cst_key FROM s_customers WHERE rtrim(cst_key, ' ') != trim(cst_key, ' ')")
-MARITAL_STATUS_PROFILE_SQL = _sql("SELECT min(cst_marital_status) AS cst_marital_status FROM s_customers "
-                                  "GROUP BY upper(rtrim(cst_marital_status, ' '))")
-PRODUCT_ID_KEYS_SQL = _sql("SELECT prd_id, count(*) AS row_count FROM s_products GROUP BY prd_id "
-                           "HAVING count(*) > 1 OR prd_id IS NULL")
-PRODUCT_NAME_SPACES_SQL = _sql("SELECT prd_nm FROM s_products WHERE rtrim(prd_nm, ' ') != trim(prd_nm, ' ')")
-PRODUCT_COST_SQL = _sql("SELECT prd_cost FROM s_products WHERE prd_cost < 0 OR prd_cost IS NULL")
-PRODUCT_LINE_PROFILE_SQL = _sql("SELECT min(prd_line) AS prd_line FROM s_products GROUP BY upper(rtrim(prd_line, ' '))")
-PRODUCT_DATES_ORDER_SQL = _sql("SELECT * FROM s_products WHERE prd_end_dt < prd_start_dt")
-BRONZE_DUE_DATES_SQL = _sql(
-    "SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details WHERE sls_due_dt <= 0 "
-    "OR length(CAST(sls_due_dt AS VARCHAR)) != 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101")
-SALES_DATE_ORDER_SQL = _sql("SELECT * FROM s_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt")
-SALES_ARITHMETIC_SQL = _sql(
-    "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM s_sales "
-    "WHERE CAST(sls_sales AS BIGINT) != CAST(sls_quantity AS BIGINT) * sls_price OR sls_sales IS NULL "
-    "OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0")
-BIRTHDATES_SQL = _sql("SELECT DISTINCT bdate FROM s_demographics "
-                      "WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'")
-ERP_GENDER_PROFILE_SQL = _sql("SELECT min(gen) AS gen FROM s_demographics GROUP BY upper(rtrim(gen, ' '))")
-COUNTRY_PROFILE_SQL = _sql("SELECT min(cntry) AS cntry FROM s_locations GROUP BY upper(rtrim(cntry, ' '))")
-CATEGORY_SPACES_SQL = _sql(
-    "SELECT id, cat, subcat, maintenance FROM s_categories WHERE rtrim(cat, ' ') != trim(cat, ' ') "
-    "OR rtrim(subcat, ' ') != trim(subcat, ' ') OR rtrim(maintenance, ' ') != trim(maintenance, ' ')")
-MAINTENANCE_PROFILE_SQL = _sql("SELECT min(maintenance) AS maintenance FROM s_categories "
-                               "GROUP BY upper(rtrim(maintenance, ' '))")
-GOLD_CUSTOMER_KEYS_SQL = _sql("SELECT customer_key, count(*) AS duplicate_count FROM g_dim_customers "
-                              "GROUP BY customer_key HAVING count(*) > 1")
-GOLD_PRODUCT_KEYS_SQL = _sql("SELECT product_key, count(*) AS duplicate_count FROM g_dim_products "
-                             "GROUP BY product_key HAVING count(*) > 1")
-FACT_ORPHANS_SQL = _sql(
-    "SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date, "
-    "sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_sales AS sales_amount, sls_quantity AS quantity, "
-    "sls_price AS price, customer_id, product_number FROM g_star WHERE customer_key IS NULL OR product_key IS NULL")
-PRODUCT_CATEGORY_LINKS_SQL = _sql(
+# Reference SQL (DuckDB dialect) for the further checks: s_* are the cleaned tables, g_* the gold ones.
+PRODUCT_CATEGORY_LINKS_SQL = (
     "SELECT min(cat_id) AS cat_id, count(*) AS product_count FROM s_products p WHERE prd_end_dt IS NULL AND NOT EXISTS "
     "(SELECT 1 FROM s_categories c WHERE upper(rtrim(c.id, ' ')) = upper(rtrim(p.cat_id, ' '))) "
     "GROUP BY upper(rtrim(cat_id, ' '))")
-UNTRIMMED_TEXT_SQL = _sql(
+UNTRIMMED_TEXT_SQL = (
     "SELECT 'crm_cust_info' AS table_name, 'cst_key' AS column_name, cst_key AS value FROM s_customers "
     "WHERE cst_key != trim(cst_key, ' ') UNION ALL "
     "SELECT 'crm_prd_info', 'prd_nm', prd_nm FROM s_products WHERE prd_nm != trim(prd_nm, ' ') UNION ALL "
     "SELECT 'erp_px_cat_g1v2', 'cat', cat FROM s_categories WHERE cat != trim(cat, ' ') UNION ALL "
     "SELECT 'erp_px_cat_g1v2', 'subcat', subcat FROM s_categories WHERE subcat != trim(subcat, ' ') UNION ALL "
     "SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM s_categories WHERE maintenance != trim(maintenance, ' ')")
-DIM_NATURAL_KEYS_SQL = _sql(
+DIM_NATURAL_KEYS_SQL = (
     "SELECT 'customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS row_count "
     "FROM g_customer_rows GROUP BY customer_id HAVING count(*) > 1 UNION ALL "
     "SELECT 'products', min(product_number), count(*) FROM g_product_rows "
     "GROUP BY upper(rtrim(product_number, ' ')) HAVING count(*) > 1")
-ERP_ID_UNIQUENESS_SQL = _sql(
+ERP_ID_UNIQUENESS_SQL = (
     "SELECT 'demographics' AS source, min(cid) AS cid, count(*) AS row_count, "
     "count(DISTINCT (cid, bdate, gen)) AS distinct_rows FROM s_demographics GROUP BY upper(rtrim(cid, ' ')) "
     "HAVING count(*) > 1 UNION ALL SELECT 'locations', min(cid), count(*), count(DISTINCT (cid, cntry)) "
     "FROM s_locations GROUP BY upper(rtrim(cid, ' ')) HAVING count(*) > 1")
-BRONZE_SALES_DATES_SQL = _sql(
+BRONZE_SALES_DATES_SQL = (
     "SELECT sls_ord_num, column_name, value, CASE WHEN value = 0 THEN 'zero' "
     " WHEN length(CAST(value AS VARCHAR)) != 8 THEN 'length' "
     " WHEN try_strptime(CAST(value AS VARCHAR), '%Y%m%d') IS NULL THEN 'invalid' "
@@ -376,30 +344,3 @@ BRONZE_SALES_DATES_SQL = _sql(
     " ON sls_order_dt, sls_ship_dt, sls_due_dt INTO NAME column_name VALUE value) u "
     "WHERE value IS NOT NULL AND (value = 0 OR length(CAST(value AS VARCHAR)) != 8 "
     " OR try_strptime(CAST(value AS VARCHAR), '%Y%m%d') IS NULL OR value < 19000101 OR value > 20500101)")
-
-
-
-def _report_sql() -> str:
-    checks = {
-        "check_customer_id_keys": CUSTOMER_ID_KEYS_SQL, "check_customer_key_spaces": CUSTOMER_KEY_SPACES_SQL,
-        "profile_marital_status": MARITAL_STATUS_PROFILE_SQL, "check_product_id_keys": PRODUCT_ID_KEYS_SQL,
-        "check_product_name_spaces": PRODUCT_NAME_SPACES_SQL, "check_product_cost": PRODUCT_COST_SQL,
-        "profile_product_line": PRODUCT_LINE_PROFILE_SQL, "check_product_dates_order": PRODUCT_DATES_ORDER_SQL,
-        "check_bronze_due_dates": BRONZE_DUE_DATES_SQL, "check_sales_date_order": SALES_DATE_ORDER_SQL,
-        "check_sales_arithmetic": SALES_ARITHMETIC_SQL, "check_birthdates": BIRTHDATES_SQL,
-        "profile_erp_gender": ERP_GENDER_PROFILE_SQL, "profile_countries": COUNTRY_PROFILE_SQL,
-        "check_category_spaces": CATEGORY_SPACES_SQL, "profile_maintenance": MAINTENANCE_PROFILE_SQL,
-        "check_gold_customer_keys": GOLD_CUSTOMER_KEYS_SQL, "check_gold_product_keys": GOLD_PRODUCT_KEYS_SQL,
-        "fact_orphans": FACT_ORPHANS_SQL,
-    }
-    parts = []
-    for name, table, _ in SOURCE_CHECKS:
-        profile = name.startswith("profile_")
-        passed = "CAST(NULL AS BOOLEAN)" if profile else "count(*) = 0"
-        parts.append(f"SELECT '{name}' AS check_name, '{table}' AS table_name, "
-                     f"'{'profile' if profile else 'assertion'}' AS kind, count(*) AS n_rows, {passed} AS passed "
-                     f"FROM ({checks[name]}) q")
-    return " UNION ALL ".join(parts)
-
-
-QUALITY_REPORT_SQL = _report_sql()

@@ -12,13 +12,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.schemas import BRONZE
 from strata.session import apply_conf, run_clock
-from strata.sources.catalog import full_refresh, run_warehouse, written
+from strata.sources.catalog import run_warehouse, written
 from strata.sources.tables import read_raw
 
 
@@ -149,11 +148,9 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact keyed to the dimensions of the same run, which are written first."""
     lay = Layers(spark, source_dir)
     wh = run_warehouse(spark, "sales-star")
-    for name, dimension in (("dim_customers", lay.dim_customers()), ("dim_products", lay.dim_products())):
-        full_refresh(wh, "gold", name, dimension)
-        lay.use(name, wh.table("gold", name))
-    full_refresh(wh, "gold", "fact_sales", lay.fact_sales())
-    return wh.table("gold", "fact_sales")
+    lay.use("dim_customers", written(lay.dim_customers(), "gold", "dim_customers", wh))
+    lay.use("dim_products", written(lay.dim_products(), "gold", "dim_products", wh))
+    return written(lay.fact_sales(), "gold", "fact_sales", wh)
 
 
 def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,123 +158,3 @@ def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     history = gold.dim_products_history(lay.silver("crm_prd_info"), lay.silver("erp_px_cat_g1v2"))
     return written(history, "gold", "dim_products_history")
-
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the queries above.
-# The common table expressions build silver and gold; each query selects from them.
-LAYER_CTES_SQL = """
-s_customers AS (
-  SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
-    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
-      AS cst_marital_status,
-    CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
-    cst_create_date
-  FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
-          cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
-          cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-        FROM crm_cust_info WHERE cst_id IS NOT NULL) t
-  WHERE rn = 1),
-s_products AS (
-  SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key, prd_nm,
-    coalesce(prd_cost, 0) AS prd_cost,
-    CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'MOUNTAIN' WHEN 'R' THEN 'ROAD' WHEN 'S' THEN 'Other Sales'
-      WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
-    CAST(prd_start_dt AS DATE) AS prd_start_dt,
-    CAST(lead(prd_start_dt) OVER (PARTITION BY upper(rtrim(prd_key, ' '))
-      ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST) AS DATE) - 1 AS prd_end_dt
-  FROM crm_prd_info),
-s_sales AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-    CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) != 8 THEN NULL
-      ELSE CAST(strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
-    CASE WHEN sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) != 8 THEN NULL
-      ELSE CAST(strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_ship_dt,
-    CASE WHEN sls_due_dt = 0 OR length(CAST(sls_due_dt AS VARCHAR)) != 8 THEN NULL
-      ELSE CAST(strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_due_dt,
-    CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
-      THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-    sls_quantity,
-    CASE WHEN sls_price IS NULL OR sls_price = 0 THEN CAST(trunc(sls_price / nullif(sls_quantity, 0)) AS INTEGER)
-      ELSE sls_price END AS sls_price
-  FROM crm_sales_details),
-s_demographics AS (
-  SELECT CASE WHEN cid ILIKE 'NAS%' THEN substring(cid, 4) ELSE cid END AS cid,
-    CASE WHEN bdate > DATE '2025-01-01' THEN NULL ELSE bdate END AS bdate,
-    CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
-      WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
-  FROM erp_cust_az12),
-s_locations AS (
-  SELECT replace(cid, '-', '') AS cid,
-    CASE WHEN upper(trim(cntry, ' ')) = 'DE' THEN 'GERMANY'
-      WHEN upper(trim(cntry, ' ')) IN ('US', 'USA') THEN 'united states'
-      WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a' ELSE trim(cntry, ' ') END AS cntry
-  FROM erp_loc_a101),
-s_categories AS (SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2),
-g_customer_rows AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-    c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-    coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender, d.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM s_customers c
-  LEFT JOIN s_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
-  LEFT JOIN s_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))),
-g_dim_customers AS (
-  SELECT row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST, gender NULLS FIRST, birthdate NULLS FIRST, create_date NULLS FIRST)
-    AS customer_key, * FROM g_customer_rows),
-g_product_rows AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
-    c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS product_cost, p.prd_line AS product_line,
-    p.prd_start_dt AS product_start_date
-  FROM s_products p LEFT JOIN s_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))
-  WHERE p.prd_end_dt IS NULL),
-g_dim_products AS (
-  SELECT row_number() OVER (ORDER BY product_start_date NULLS FIRST, product_number NULLS FIRST,
-    product_id NULLS FIRST, product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST, product_cost NULLS FIRST, product_line NULLS FIRST, product_start_date NULLS FIRST) AS product_key, *
-  FROM g_product_rows),
-g_star AS (
-  SELECT s.*, p.product_key, p.product_number, p.product_name, p.category, p.subcategory,
-    c.customer_key, c.customer_id, c.country, c.gender, c.birthdate
-  FROM s_sales s
-  LEFT JOIN g_dim_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
-  LEFT JOIN g_dim_customers c ON s.sls_cust_id = c.customer_id)
-"""
-
-
-def with_layers(select: str) -> str:
-    """A query over the layer CTEs; a query starting with WITH adds its own CTEs after them."""
-    if select.startswith("WITH "):
-        return "WITH " + LAYER_CTES_SQL.strip() + ",\n" + select[len("WITH "):]
-    return "WITH " + LAYER_CTES_SQL.strip() + "\n" + select
-
-
-SILVER_CUSTOMERS_SQL = with_layers("SELECT *, localtimestamp AS dwh_create_date FROM s_customers")
-SILVER_PRODUCTS_SQL = with_layers("SELECT *, localtimestamp AS dwh_create_date FROM s_products")
-SILVER_SALES_SQL = with_layers("SELECT *, localtimestamp AS dwh_create_date FROM s_sales")
-SILVER_DEMOGRAPHICS_SQL = with_layers("SELECT *, localtimestamp AS dwh_create_date FROM s_demographics")
-SILVER_LOCATIONS_SQL = with_layers("SELECT *, localtimestamp AS dwh_create_date FROM s_locations")
-SILVER_CATEGORIES_SQL = with_layers("SELECT *, localtimestamp AS dwh_create_date FROM s_categories")
-DIM_CUSTOMERS_SQL = with_layers(
-    "SELECT customer_key, customer_id, customer_number, first_name, last_name, country, marital_status, gender, "
-    "birthdate, create_date FROM g_dim_customers")
-DIM_PRODUCTS_SQL = with_layers(
-    "SELECT product_key, product_id, product_number, product_name, category_id, category, subcategory, maintenance, "
-    "product_cost, product_line, product_start_date FROM g_dim_products")
-FACT_SALES_SQL = with_layers(
-    "SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date, "
-    "sls_ship_dt AS shipping_date, sls_due_dt AS due_date, sls_sales AS sales_amount, sls_quantity AS quantity, "
-    "sls_price AS price FROM g_star")
-SILVER_SALES_CORRECTED_SQL = "SELECT sls_ord_num, sls_prd_key, sls_cust_id, " + ", ".join(
-    f"CASE WHEN {c} = 0 OR length(CAST({c} AS VARCHAR)) != 8 THEN NULL "
-    f"ELSE CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}"
-    for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) + (
-    ", CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(nullif(sls_price, 0)) "
-    "THEN sls_quantity * abs(nullif(sls_price, 0)) ELSE sls_sales END AS sls_sales, sls_quantity, "
-    "CASE WHEN sls_price IS NOT NULL AND sls_price != 0 THEN abs(sls_price) "
-    "WHEN sls_sales > 0 THEN CAST(trunc(sls_sales / nullif(sls_quantity, 0)) AS INTEGER) END AS sls_price, "
-    "localtimestamp AS dwh_create_date FROM crm_sales_details")
-DIM_PRODUCTS_HISTORY_SQL = with_layers(
-    "SELECT row_number() OVER (ORDER BY product_number NULLS FIRST, valid_from NULLS FIRST, product_id NULLS FIRST, "
-    "product_id NULLS FIRST, product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST, product_cost NULLS FIRST, product_line NULLS FIRST, valid_from NULLS FIRST, valid_to NULLS FIRST, is_current NULLS FIRST) AS product_version_key, * FROM ("
-    "SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, "
-    "p.cat_id AS category_id, c.cat AS category, c.subcat AS subcategory, c.maintenance, p.prd_cost AS product_cost, "
-    "p.prd_line AS product_line, p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, "
-    "p.prd_end_dt IS NULL AS is_current "
-    "FROM s_products p LEFT JOIN s_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))) h")

@@ -257,9 +257,9 @@ def run_warehouse(spark: SparkSession, purpose: str, layers: tuple[str, ...] = L
     return wh
 
 
-def written(df: DataFrame, layer: str, table: str) -> DataFrame:
-    """Store ``df`` as ``layer.table`` in a warehouse of its own and read the table back."""
-    wh = run_warehouse(df.sparkSession, table, (layer,))
+def written(df: DataFrame, layer: str, table: str, wh: Warehouse | None = None) -> DataFrame:
+    """Store ``df`` as ``layer.table`` and read the table back; in a warehouse of its own if none is given."""
+    wh = wh or run_warehouse(df.sparkSession, table, (layer,))
     show_version(wh, write_version(wh, layer, table, df, uuid.uuid4().hex))
     return wh.table(layer, table)
 

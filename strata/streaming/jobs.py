@@ -58,16 +58,10 @@ def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.current_customers(spark, f"{root}/table")
 
 
-
-
-# Reference SQL (DuckDB dialect) for the final results of the streams, over the raw tables.
-def _layer_sql(select: str) -> str:
-    from strata.plans.star import with_layers
-    return with_layers(select)
-
+# Reference SQL (DuckDB dialect) for the final results of the streams: s_* are the cleaned tables, g_* the gold ones.
 
 STREAM_SALES_DEDUP_INGEST_SQL = "SELECT DISTINCT * FROM crm_sales_details"
-STREAM_DAILY_REVENUE_SQL = _layer_sql(
+STREAM_DAILY_REVENUE_SQL = (
     "SELECT sls_order_dt AS order_date, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, count(*) AS lines "
     "FROM s_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1")
-STREAM_CUSTOMER_UPSERT_SQL = _layer_sql("SELECT * FROM s_customers")
+STREAM_CUSTOMER_UPSERT_SQL = "SELECT * FROM s_customers"

@@ -3,6 +3,7 @@
 import random
 
 from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.joins import skew_left_join
@@ -158,7 +159,28 @@ def test_heavy_keys_of_two_columns_in_one_scan(spark):
     df = spark.createDataFrame([("a", 1)] * 50 + [("b", 2)] * 5 + [("a", 3)] * 30 + [(None, None)] * 60,
                                "p string, c int")
     found = heavy_keys_of(df, {"p": F.col("p"), "c": F.col("c")}, min_hot_rows=20, rows_per_split=25)
-    assert found == {"p": [("a", 4)], "c": [(1, 2), (3, 2)]}
+    assert found == {"p": [("a", 4), (None, 3)], "c": [(None, 3), (1, 2), (3, 2)]}
+
+
+def test_heavy_keys_of_an_empty_table(spark):
+    from strata.operators.joins import heavy_keys_of
+
+    assert heavy_keys_of(spark.createDataFrame([], "p string"), {"p": F.col("p")}, min_hot_rows=2) == {"p": []}
+
+
+@pytest.mark.parametrize("salted", [True, False])
+def test_rows_without_a_key_are_spread(spark, salted):
+    from pyspark.sql.types import StringType
+
+    from strata.operators.joins import with_scan_salt
+
+    left = spark.createDataFrame([(None, i) for i in range(300)] + [(1, 1), (2, 2)], "lk int, lv int")
+    right = spark.createDataFrame([(None, "n"), (1, "a"), (1, "b")], "rk int, rv string")
+    want = rows(left.join(right, left["lk"] == right["rk"], "left"))
+    side, source = (with_scan_salt(left, 3), "_rnd") if salted else (left, None)
+    got = skew_left_join(side, right, F.col("lk"), F.col("rk"), salt_source=source, min_hot_rows=10, rows_per_split=40)
+    assert got.schema["rv"].dataType == StringType()
+    assert rows(got.drop("_rnd")) == want
 
 
 def test_rank_counts_many_matches_single(spark):
