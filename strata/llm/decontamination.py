@@ -8,12 +8,15 @@ has to stand for one value of the document throughout a copy.
 A capital letter at the start of a sentence may belong to a name or not. So texts
 are compared twice, with such words as they are and as names.
 
+Questions that are too short for a window are compared whole, with the sentences
+and phrases of a document that are as short.
+
 All work on documents is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.fingerprints import COMMON_WORDS
@@ -45,6 +48,8 @@ _COMMON = "|".join(f"(?<={c})(?:{'|'.join(sorted(w[1:] for w in _OPENERS if w[0]
 _OPENING_NAME = rf"\p{{Lu}}(?<!\p{{L}}.)(?!(?:{_COMMON})(?!\p{{L}}))\p{{L}}*"
 # Windows that have openers as names need so many plain words, or any headline would match any other.
 MIN_PLAIN_WORDS = 2
+# What ends a sentence or phrase, so that a short question may begin or end there.
+_PHRASE_END = r"[!?:;\r\n\"“”„«»()\[\]]+|\.(?=\s|$)"
 _BREAK = r"[ \t\r\n.,!?\"'()\[\]{}<>:;*#$%&/\\|=+~^`_-]+"
 
 
@@ -143,17 +148,64 @@ def _consistent(checked: DataFrame) -> DataFrame:
         F.size(F.array_except(every["asked"], every["same"])).alias("changed_slots"))
 
 
+def _short_phrases(texts: DataFrame) -> DataFrame:
+    """Every run of phrases in ``text`` with fewer words than a window: ``template``, its ``hash`` and ``values``."""
+    trimmed = F.transform(F.split("text", _PHRASE_END), F.trim)
+    parts = texts.withColumn("_parts", F.filter(trimmed, lambda p: p.rlike(r"[\p{L}0-9]"))).drop("text")
+
+    def runs(_, at):
+        return F.transform(F.sequence(F.lit(1), F.lit(WINDOW - 1)), lambda n: F.array_join(F.slice("_parts", at + 1, n), " "))
+
+    # A quick look first: longer phrases need not be split into words.
+    long = rf"^(?:[^\p{{L}}0-9]*+(?:\p{{L}}++|[0-9]++(?:[.,][0-9]++)*+)){{{2 * WINDOW}}}"
+    few = F.filter(F.array_distinct(F.flatten(F.transform("_parts", runs))), lambda p: ~p.rlike(long))
+    rows = parts.select(*[c for c in parts.columns if c != "_parts"], F.explode(few).alias("phrase"))
+
+    def words(text, *kinds):
+        return F.filter(_words(text, *kinds), lambda w: w != "")
+
+    # As it is, a phrase also matches a copy with other capital letters.
+    plain, phrase = words(F.col("phrase")), F.col("phrase")
+    kinds = F.array(F.struct(F.lit(True).alias("exact"), plain.alias("template"), plain.alias("values")),
+                    F.struct(F.lit(False).alias("exact"), words(_marked(phrase), True).alias("template"),
+                             words(_marked(phrase, True), True, True).alias("values")))
+    rows = rows.withColumn("kind", F.explode(kinds)).select("*", "kind.*").drop("kind", "phrase")
+    return rows.where(F.size("template").between(1, WINDOW - 1)).withColumn("hash", F.xxhash64("template"))
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Items with fewer words than a window that are whole phrases of documents; None if there are no such items."""
+    whole = F.size(F.filter(_words(_marked(F.col("text"))), lambda w: w != ""))
+    asked = _short_phrases(items.where(whole < WINDOW)).withColumn(
+        "longest", F.max(F.size("template")).over(Window.partitionBy("item_id", "exact")))
+    asked = saved(asked.where(F.size("template") == F.col("longest")).select(
+        "item_id", "hash", F.col("template").alias("asked_template"), F.col("values").alias("asked")), "short-questions")
+    if asked.isEmpty():
+        return None
+    found = _short_phrases(docs).join(asked, "hash").where(F.col("template") == F.col("asked_template"))
+    pairs = F.array_distinct(F.filter(F.arrays_zip("asked", "values"), lambda p: p["asked"].startswith(_SLOT)))
+    found = found.withColumn("slots", pairs).where(
+        F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"]))))
+    changed = F.size(F.filter("slots", lambda s: s["asked"] != s["values"]))
+    plain = F.size(F.filter("template", lambda w: ~w.startswith(_SLOT)))
+    found = found.select("doc_id", "item_id", F.lit(1.0).alias("share"), changed.alias("changed_slots"), plain.alias("plain"))
+    # With hardly a plain word left, only the question's own values tell it from others.
+    return found.where((F.col("plain") >= MIN_PLAIN_WORDS) | (F.col("changed_slots") == 0)).drop("plain")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id``, ``share`` and ``changed_slots``.
 
     ``share`` is the part of the item's word windows that the document has, at
     least ``min_share``; ``changed_slots`` counts question values that the
     document has only replaced. Copies that fill one question value in several
-    ways do not count, but leave other copies in the document as they are. Null texts and texts under five words match nothing.
+    ways do not count, but leave other copies in the document as they are. Items under five words must be whole sentences
+    or phrases of the document. Null texts and texts without words match nothing.
     Repeated document rows or items count once; a null id is an id of its own.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
+    short = _short_leaks(docs, items)
     asked = saved(_benchmark_windows(items), "benchmark-windows")
     if asked.count() <= MAX_BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
@@ -176,7 +228,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     # Saved, as the words would otherwise be worked out anew inside the loop over hits.
     checked = saved(checked.drop("text").withColumn("row", F.monotonically_increasing_id()), "benchmark-candidates")
     copies = _consistent(checked.withColumn("filled", _filled(F.col("hits"))))
-    return copies.where(F.col("share") >= min_share).groupBy("doc_id", "item_id").agg(
+    leaks = copies.where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "changed_slots")
+    return (leaks if short is None else leaks.unionByName(short)).groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min("changed_slots").alias("changed_slots"))
 
 

@@ -198,6 +198,17 @@ def test_names_that_open_sentences(spark):
     assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {(1, 1, 1), (5, 1, 0)}
 
 
+def test_questions_under_five_words(spark):
+    items = spark.createDataFrame([(1, "What is photosynthesis?"), (2, "What is 5 + 7?"), (3, "Why? Explain it."), (4, "Yes"),
+                                   (5, ""), (6, "?")], "item_id long, text string")
+    texts = [*ODD, (9, "The quiz began. What is photosynthesis? Nobody knew."), (10, "He asked: what is photosynthesis"),
+             (11, "They know what is photosynthesis in a leaf and what is not"), (12, "Tell me. What is 12 + 30?\nThanks"),
+             (13, "But why? Explain it. Now"), (14, "Why? Explain it. Now"), (15, 'She said "yes" to all')]
+    found = decontamination.find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.changed_slots) for r in found} == {
+        (9, 1, 0), (10, 1, 0), (12, 2, 2), (14, 3, 0), (15, 4, 0)}
+
+
 def test_repeated_passages(spark):
     shared = WORDS[:55]
     texts = [*ODD[:6], (10, " ".join(["a", *shared, "b"])), (11, " ".join(["c", *shared, "d"])), (12, " ".join(WORDS[5:54]))]
