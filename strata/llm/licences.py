@@ -1,179 +1,223 @@
 """Find licence notices in documents and name the licence family.
 
-Each line is classified, and so is each run of neighbouring lines, over which a
-notice may be wrapped. This is done by a logistic regression over word pairs. It
-learns from short notices of every family, and from ordinary paragraphs of the
-corpus as the unknown class. How sure it has to be is calibrated on ordinary
-paragraphs that it did not learn from. A predicted family counts only if the
-line or run also has most word pairs of one of the family's notices.
-
-All work on documents is done by Spark's own functions.
+A sentence is classified as a whole, however many lines it is wrapped over. This
+is done by a logistic regression over single words and word pairs. It learns from
+many wordings around the names of each licence, and from ordinary sentences as the
+unknown class. How sure it has to be is calibrated on ordinary sentences of the
+corpus that it did not learn from. Then templates confirm the family: the sentence
+must hold a name of the licence or most of its notice, version numbers included.
+
+Only sentences with a word that every template needs are scored, as no other could
+be confirmed. All work on documents is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read_table, saved
 
 UNKNOWN = "unknown"
-# Ordinary paragraphs that train and calibrate the model, half of them each.
-SAMPLE_PARAGRAPHS = 4_000
-# Of ordinary paragraphs, one in so many may look like a licence before templates are compared.
+# Documents that give one ordinary sentence each to train and calibrate the model, half of them each.
+SAMPLE_DOCUMENTS = 4_000
+# Of ordinary sentences, one in so many may look like a licence before templates are compared.
 FALSE_ALARMS = 1_000
-MIN_TEMPLATE_SHARE = 0.6
-# Lines that a wrapped notice may take; the longest one has 165 characters.
-RUN_LINES = 8
+MIN_TEMPLATE_SHARE = 0.8
+# How notices name each licence.
+NAMES = {
+    "Apache-1.1": ["Apache License, Version 1.1", "Apache Software License, Version 1.1", "Apache-1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache-2.0"],
+    "MIT": ["MIT License", "license MIT", "license identifier MIT", "licensed under MIT", "MIT licensed"],
+    "ISC": ["ISC License", "license ISC", "license identifier ISC"],
+    "BSD": ["BSD License", "BSD 3-Clause", "BSD 2-Clause", "BSD-style license"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+    "EPL-2.0": ["Eclipse Public License, v. 2.0", "Eclipse Public License 2.0", "EPL-2.0"],
+    "CC0": ["CC0 1.0", "Creative Commons Zero"],
+}
+# Families whose names follow a rule: GNU licences by kind and version, Creative Commons licences by their conditions.
+GNU = {"GPL": ("", "23"), "LGPL": ("Lesser ", "23"), "AGPL": ("Affero ", "3")}
+CREATIVE_COMMONS = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
+                    "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+WORDINGS = [
+    "{}", "Released under the {}.", "Licensed under the {}.", "Licensed under {}.", "This work is licensed under the {}.",
+    "This work is licensed under a {} International License.", "This project is distributed under the terms of the {}.",
+    "You may use this code under the terms of the {}.", "Available under the {}; see the LICENSE file for details.",
+    "License: {}", "SPDX-License-Identifier: {}", "The source code is covered by the {}.", "Published under {} by the authors.",
+    "Dedicated to the public domain under {} Universal.", "All files are subject to the {} unless stated otherwise."]
+# Notices that are found by their own words.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-                   "compliance with the License.", "SPDX-License-Identifier: Apache-2.0"],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License", "SPDX-License-Identifier: GPL-3.0-only"],
-    "BSD": ["Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY": ["Licensed under CC BY 4.0.",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0": ["Dedicated to the public domain under CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License."],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "GPL-2.0": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "GPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "CC-BY": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC0": ["Dedicated to the public domain under CC0 1.0 Universal."],
 }
+# Sentences that speak of licences without granting one.
+ORDINARY = [
+    "He lost his driving license on the way home.", "The license fee is due in May.", "The city will license new taxis this year.",
+    "A fishing license is needed at the lake.", "She read the terms of the contract.", "The general public was not told.",
+    "The old version 2 of the program is no longer sold.", "All rights reserved by the publisher.",
+    "Students of MIT met the authors.", "The license of the park was renewed.", "A license plate was found.",
+    "This work is not for sale.", "Permission was granted to the owner.", "Use of the software needs a paid license."]
+# Every template has one of these words, also when a fifth of its word pairs is missing.
+_TELLING = r"(?i)licen[cs]|[al]?gpl|[em]pl|apache|mozilla|eclipse|creative|bsd|\bcc0|\bcc[^\p{L}0-9]{1,9}by|hereby|redistribution"
+_BREAK = r"[ \t\r\n.,;:!?\"'()\[\]{}<>/\\|*#$%&=+~^`_-]+"
+_SENTENCE_START = r"(?<=[.!?]) +(?=\p{Lu})"
+# The point after v does not end a sentence.
+_ENDS = r"(?:[!?]|(?<!\b[vV])\.)[^\p{L}0-9]*$"
+_LINE = "\u0003"  # comes before each part of a line, with the line's number
+
+
+def all_names() -> dict[str, list[str]]:
+    """Names of every family."""
+    names = {family: list(texts) for family, texts in NAMES.items()}
+    for short, (kind, versions) in GNU.items():
+        for v in versions:
+            full = f"GNU {kind}General Public License"
+            names[f"{short}-{v}.0"] = [f"{full}, version {v}", f"{full} v{v}", f"{full} {v}", f"{short} version {v}", f"{short}-{v}.0",
+                                       f"license {short}v{v}", f"the {short}v{v}", f"under {short}v{v}"]
+    for short, long in CREATIVE_COMMONS.items():
+        names[f"CC-BY{short}"] = [f"{name} {v}" for name in (f"CC BY{short}", f"Creative Commons Attribution{long}")
+                                  for v in ("3.0", "4.0")]
+    return names
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words, with one spelling of license."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), "licence", "license"), _BREAK), lambda w: w != "")
+
+
+def _pairs(words: Column) -> Column:
+    """Neighbouring words."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
+def sentences(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lines`` and ``words`` of each sentence that may hold a notice; ``lines`` has the line of every word.
+
+    A sentence ends at its point, at a blank line or at one with marks only.
+    """
+    def parts(line, number):
+        def part(text):
+            marked = F.concat(F.lit(_LINE), number.cast("string"), F.lit(" "), text)
+            return F.when(text.rlike(r"[\p{L}0-9]"), F.when(text.rlike(_ENDS), F.concat(marked, F.lit("\n"))).otherwise(marked)
+                          ).otherwise("")
+        return F.transform(F.split(line, _SENTENCE_START), part)
 
+    joined = F.array_join(F.flatten(F.transform(F.split("text", "\n"), parts)), "\n")
+    found = docs.where(F.col("text").rlike(_TELLING)).select("doc_id", F.explode(F.filter(
+        F.split(joined, "\n\n+"), lambda s: s.rlike(_TELLING))).alias("sentence"))
 
-_BREAK = r"[ \t\r.,;:!?\"'()\[\]{}<>/\\|*#$%&=+~^`_-]+"
-
-
-def with_pairs(texts: DataFrame, text_col: str) -> DataFrame:
-    """Replace a text column by ``pairs``: neighbouring lower-case words, and the last word alone."""
-    words = F.split(F.lower(text_col), _BREAK)
-    later = F.slice("_words", 2, F.size("_words"))
-    return texts.withColumn("_words", words).withColumn(
-        "pairs", F.zip_with("_words", later, lambda a, b: F.concat_ws(" ", a, b))).drop("_words", text_col)
-
+    def numbered(part):
+        number = F.regexp_extract(part, f"^{_LINE}([0-9]+) ", 1).cast("int")
+        return F.transform(_words(F.regexp_replace(part, f"^{_LINE}[0-9]+ ", "")),
+                           lambda w: F.struct(number.alias("line"), w.alias("word")))
 
-def paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``paragraph`` (its place from 0) and ``pairs`` of every line of the texts."""
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode_outer(F.split(text_col, "\n")).alias(
-        "paragraph", "line"))
-    return with_pairs(lines, "line")
+    words = F.flatten(F.transform(F.filter(F.split("sentence", "\n"), lambda p: p != ""), numbered))
+    return found.select("doc_id", words.alias("found")).select(
+        "doc_id", F.col("found.line").alias("lines"), F.col("found.word").alias("words"))
 
 
-def known_pairs(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Word pairs of notices in texts that have enough of them: ``doc_id``, ``text_id``, ``line``, ``pair``, ``within``.
+def _notice_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """``family`` and ``words`` of all training notices; ``family``, ``template`` (word pairs) and ``whole`` of templates.
 
-    ``within`` is false for the last word of a line with the first of the next.
-    """
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_id"),
-                        F.split(text_col, "\n").alias("_lines"))
-    lines = lines.withColumn("_next", F.slice("_lines", 2, F.size("_lines")))
-    lines = lines.select("doc_id", "text_id", F.posexplode_outer(F.arrays_zip("_lines", "_next")).alias("line", "both"))
-    lines = lines.select("doc_id", "text_id", "line", F.split(F.lower("both._lines"), _BREAK).alias("words"),
-                         # Marks that begin a line, as in comments, leave an empty word in front.
-                         F.split(F.lower("both._next"), _BREAK, 3).alias("next"))
-    last = F.coalesce(F.nullif(F.get("words", F.size("words") - 1), F.lit("")), F.get("words", F.size("words") - 2))
-    first = F.coalesce(F.nullif(F.get("next", F.lit(0)), F.lit("")), F.get("next", F.lit(1)))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
-    pairs = lines.select("doc_id", "text_id", "line", F.size("words").alias("size"), F.posexplode_outer(
-        F.concat(pairs, F.array(F.concat_ws(" ", last, first)))).alias("at", "pair"))
-    vocabulary = known.select(F.explode("pairs").alias("pair")).distinct()
-    hits = pairs.join(F.broadcast(vocabulary), "pair").groupBy("doc_id", "text_id").agg(
-        F.collect_set("pair").alias("pairs"),
-        F.collect_set(F.struct("line", "pair", (F.col("at") < F.col("size")).alias("within"))).alias("hits"))
-    enough = F.lit(False)
-    for r in known.collect():
-        enough = enough | (F.size(F.array_intersect("pairs", F.lit(r.pairs))) >= MIN_TEMPLATE_SHARE * len(r.pairs))
-    return hits.where(enough).select("doc_id", "text_id", F.explode("hits").alias("hit")).select(
-        "doc_id", "text_id", "hit.*")
-
-
-def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """``family`` and ``pairs`` of each notice."""
-    rows = [(family, text) for family, texts in notices.items() for text in texts]
-    known = with_pairs(spark.createDataFrame(rows, "family string, text string"), "text")
-    return known.select("family", F.array_distinct(F.array_remove("pairs", "")).alias("pairs"))
-
-
-def fit(known: DataFrame, ordinary: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
-    """Weights per word pair and family, the families, their intercepts and the least probability.
-
-    ``ordinary`` has at most ``SAMPLE_PARAGRAPHS`` rows of ``pairs`` and ``half`` (0 trains, 1 calibrates).
+    A name must be there as a whole, a notice in most parts.
     """
-    spark = known.sparkSession
-    words = sorted({p for r in known.collect() for p in r.pairs})
-    families = [UNKNOWN, *sorted(r.family for r in known.select("family").distinct().collect())]
-    number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    rows = known.unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "pairs", "half"), True)
-    rows = rows.withColumn("features", array_to_vector(F.transform(
-        F.lit(words), lambda w: F.array_contains("pairs", w).cast("double"))))
-    rows = rows.select(number.cast("double").alias("label"), "features", F.coalesce("half", F.lit(0)).alias("half"),
-                       F.when(F.col("family") == UNKNOWN, 1.0).otherwise(50.0).alias("weight"))
-    rows = rows.coalesce(1).cache()  # a bounded sample, fitted in many short passes
-    model = LogisticRegression(family="multinomial", regParam=1e-3, weightCol="weight", maxIter=25).fit(
-        rows.where("half = 0"))
+    names = [(family, name) for family, texts in all_names().items() for name in texts]
+    notices = [(family, text) for family, texts in NOTICES.items() for text in texts]
+    worded = [(family, wording.format(name)) for family, name in names for wording in WORDINGS]
+    schema = "family string, text string"
+    training = spark.createDataFrame(worded + notices + [(UNKNOWN, text) for text in ORDINARY], schema)
+    templates = spark.createDataFrame([(*n, True) for n in names] + [(*n, False) for n in notices], f"{schema}, whole boolean")
+    return (training.select("family", _words(F.col("text")).alias("words")),
+            templates.select("family", F.array_distinct(_pairs(_words(F.col("text")))).alias("template"), "whole"))
+
+
+def ordinary_sentences(docs: DataFrame) -> DataFrame:
+    """``words`` and ``half`` (0 or 1) of one sentence from each of some ``SAMPLE_DOCUMENTS`` documents."""
+    draw = F.xxhash64("doc_id")
+    drawn = docs.where(F.pmod(draw, F.lit(max(docs.count(), 1))) < SAMPLE_DOCUMENTS).limit(2 * SAMPLE_DOCUMENTS)
+    parts = F.split("text", rf"\n|{_SENTENCE_START}")
+    one = drawn.select(F.get(parts, F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size(parts)).cast("int")).alias("sentence"),
+                       F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(2)).alias("half"))
+    # Notices that the sample happens to hold are not ordinary.
+    return one.where(~F.col("sentence").rlike(_TELLING)).select(_words(F.col("sentence")).alias("words"), "half")
+
+
+def fit(training: DataFrame, ordinary: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
+    """Weights per word or word pair and family, the families, their intercepts and the least probability."""
+    spark = training.sparkSession
+    families = [UNKNOWN, *sorted(r.family for r in training.select("family").distinct().collect() if r.family != UNKNOWN)]
+    grams = F.concat("words", _pairs(F.col("words"))).alias("grams")
+    training = training.select("family", grams)
+    vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(training)
+    rows = training.withColumn("half", F.lit(0)).unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), grams, "half"))
+    rows = vectors.transform(rows).select((F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label"),
+                                          "features", "half").coalesce(1).cache()  # a bounded sample, fitted in many short passes
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(rows.where("half = 0"))
     unknown = model.transform(rows.where("half = 1")).select("probability").collect()
     rows.unpersist()
     sure = sorted(1 - r.probability[0] for r in unknown)
     least = max(0.5, sure[len(sure) - 1 - len(sure) // FALSE_ALARMS]) if sure else 0.5
     weights = model.coefficientMatrix.toArray().T.tolist()
-    table = spark.createDataFrame(list(zip(words, weights)), "pair string, weights array<double>")
-    return table, families, model.interceptVector.toArray().tolist(), min(least, 0.99)
+    table = spark.createDataFrame(list(zip(vectors.vocabulary, weights)), "gram string, weights array<double>")
+    return table, families, model.interceptVector.toArray().tolist(), min(least, 0.9)
 
 
-def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
-    """Licence paragraphs: ``doc_id``, ``paragraph``, ``family``, ``probability`` and ``template_share``.
-
-    ``paragraph`` is the line, from 0, in which a notice begins; it may go on
-    over ``RUN_LINES`` lines. Wrapped notices of one family that begin so near
-    to each other count as one. What is of the unknown class gives no row, nor
-    do null and empty texts. Repeated rows of a document count once.
-    """
-    known = notice_table(docs.sparkSession, notices or NOTICES)
-    lines = paragraphs(docs)
-    sample = lines.where(F.size("pairs") > 0).select("pairs", F.xxhash64("pairs").alias("draw")).orderBy("draw").limit(
-        SAMPLE_PARAGRAPHS)
-    ordinary = saved(sample.withColumn("half", F.pmod("draw", F.lit(2)).cast("int")), "ordinary-paragraphs")
-    notice_like = [F.size(F.array_intersect("pairs", F.lit(r.pairs))) < MIN_TEMPLATE_SHARE * len(r.pairs)
-                   for r in known.collect()]
-    for other in notice_like:  # licence notices that the sample happens to hold are not ordinary
-        ordinary = ordinary.where(other)
-    weights, families, intercepts, least = fit(known, ordinary)
-    seen = saved(known_pairs(docs, known), "licence-pairs")
-    alone = seen.where("within").select("doc_id", "text_id", F.col("line").alias("paragraph"), F.lit(False).alias("run"), "pair")
-    # A line belongs to every run that begins at it or at one of the lines before it.
-    begins = F.sequence(F.greatest(F.col("line") - RUN_LINES + 1, F.lit(0)), "line")
-    runs = seen.select("doc_id", "text_id", F.explode(begins).alias("paragraph"), F.lit(True).alias("run"), "pair")
-    place = ["doc_id", "text_id", "paragraph", "run"]
-    sums = alone.union(runs).distinct().join(F.broadcast(weights), "pair").groupBy(*place).agg(
-        F.collect_set("pair").alias("pairs"),
+def _classified(found: DataFrame, weights: DataFrame, families: list[str], intercepts: list[float]) -> DataFrame:
+    """``row``, ``family`` and ``probability`` of each sentence's likeliest family."""
+    grams = found.select("row", F.explode(F.array_distinct(F.concat("words", _pairs(F.col("words"))))).alias("gram"))
+    sums = grams.join(F.broadcast(weights), "gram").groupBy("row").agg(
         F.array(*[F.sum(F.col("weights")[k]) + b for k, b in enumerate(intercepts)]).alias("scores"))
     best = F.array_max("scores")
     odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - best))
-    judged = sums.select(*place, "pairs", F.element_at(
-        F.lit(families), F.array_position("scores", best).cast("int")).alias("family"), (1 / odds).alias("probability"))
-    judged = judged.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least))
-    templates = F.broadcast(known.withColumnRenamed("pairs", "template"))
-    shares = judged.join(templates, "family").groupBy(*place, "family", "probability").agg(
-        F.max(F.size(F.array_intersect("pairs", "template")) / F.size("template")).alias("template_share"))
-    shares = shares.where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
-    # Of the runs that hold a notice, the last one with all of it begins where the notice does.
-    near = Window.partitionBy("doc_id", "text_id", "family").orderBy("paragraph")
-    ahead, behind = near.rangeBetween(0, RUN_LINES - 1), near.rangeBetween(1 - RUN_LINES, -1)
-    later = near.rangeBetween(1, RUN_LINES - 1)
-    share = F.when(F.col("run"), F.col("template_share"))
-    whole = (~F.max(~F.col("run")).over(ahead) & (F.coalesce(F.max(share).over(later), F.lit(0.0)) < F.col("template_share"))
-             & (F.coalesce(F.max(share).over(behind), F.lit(0.0)) <= F.col("template_share")))
-    kept = shares.withColumn("whole", whole).where(~F.col("run") | F.col("whole"))
-    return kept.select("doc_id", "paragraph", "family", "probability", "template_share").distinct()
+    return sums.select("row", F.element_at(F.lit(families), F.array_position("scores", best).cast("int")).alias("family"),
+                       (1 / odds).alias("probability"))
+
+
+def find_licences(docs: DataFrame) -> DataFrame:
+    """Licence notices: ``doc_id``, ``paragraph``, ``family``, ``probability`` and ``template_share``.
+
+    ``paragraph`` is the line, from 0, in which the notice begins. A sentence
+    that names several licences counts for the likeliest one. What is of the
+    unknown class gives no row, nor do null and empty texts. Repeated rows of a
+    document count once.
+    """
+    docs = docs.select("doc_id", "text")
+    training, templates = _notice_tables(docs.sparkSession)
+    weights, families, intercepts, least = fit(training, saved(ordinary_sentences(docs), "ordinary-sentences"))
+    found = saved(sentences(docs).withColumn("row", F.monotonically_increasing_id()), "licence-sentences")
+    judged = _classified(found, weights, families, intercepts).where(
+        (F.col("family") != UNKNOWN) & (F.col("probability") >= least))
+    pairs = found.withColumn("pairs", _pairs(F.col("words"))).drop("words")
+    compared = judged.join(pairs, "row").join(F.broadcast(templates), "family")
+    missing = F.array_except("template", "pairs")
+    compared = compared.withColumn("template_share", 1 - F.size(missing) / F.size("template")).where(
+        (F.col("template_share") >= F.when(F.col("whole"), 1.0).otherwise(MIN_TEMPLATE_SHARE))
+        & ~F.exists(missing, lambda p: p.rlike("[0-9]")))
+    # The notice begins after the last line before the name that has no words of such notices.
+    known = training.groupBy("family").agg(F.array_distinct(F.flatten(F.collect_list(_pairs(F.col("words"))))).alias("known"))
+    placed = F.arrays_zip(F.slice("lines", 1, F.size("pairs")).alias("line"), F.col("pairs").alias("pair"))
+    compared = compared.join(F.broadcast(known), "family").withColumn("placed", placed)
+    named = F.array_min(F.filter("placed", lambda p: F.array_contains("template", p["pair"]))["line"])
+    telling = F.filter("placed", lambda p: F.array_contains("known", p["pair"]))["line"]
+    others = F.filter(F.array_except("lines", telling), lambda line: line < named)
+    begins = F.coalesce(F.array_max(others) + 1, F.array_min("lines"))
+    return compared.groupBy("row", "doc_id", "family", "probability").agg(
+        F.min(begins).alias("paragraph"), F.max("template_share").alias("template_share")).select(
+        "doc_id", "paragraph", "family", "probability", "template_share").distinct()
 
 
 def licence_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:

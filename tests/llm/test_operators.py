@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 import textwrap
 
 import numpy as np
@@ -60,6 +61,26 @@ def test_wrapped_licence_notices(spark):
     assert found == [(k, 3, family) for k, family in enumerate(f for f in longest for _ in range(2))]
 
 
+def test_related_licences_and_other_wordings(spark):
+    texts = {
+        "This is free under the GNU General Public License, version 2.": "GPL-2.0",
+        "Covered by the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1", "Licensed under CC BY-ND 4.0.": "CC-BY-ND",
+        "You may use this code under the terms of the MIT licence.": "MIT",
+        "Feel free to share our library, the MIT licence applies to it": "MIT",
+        "The files in this folder come with the Apache License 2.0": "Apache-2.0",
+        "Licensed under the Apache License, Version 7.3.": None, "Released under the Bakery License.": None,
+        "He showed his driving licence to the officer.": None,
+        "\n".join(WORDS * 20) + "\nReleased under the MIT License.": "MIT"}
+    found = {r.doc_id: r.family for r in licences.find_licences(documents(spark, list(enumerate(texts)))).collect()}
+    assert [found.get(k) for k in range(len(texts))] == list(texts.values())
+
+
+def test_templates_have_a_telling_word():
+    every = [*licences.all_names().values(), *licences.NOTICES.values()]
+    assert all(re.search(licences._TELLING.replace(r"\p{L}", "a-z"), text) for texts in every for text in texts)
+
+
 def test_quality_learns_from_pairs(spark):
     texts = [(k, " ".join(WORDS[k % 50:k % 50 + 60]) if k % 2 else "!!! $$$ ### " * 30) for k in range(200)]
     labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, quality int")
