@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.llm.tables import held_out, read_table
+from strata.llm.tables import among_smallest, held_out, read_table
 
 # Sample for each language: so many documents, and so many bytes of them in all.
 SAMPLE_DOCS = 60
@@ -157,11 +157,17 @@ def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, order_col
     share = sample_bytes // sample_docs
     # The piece of a long text may begin anywhere in it.
     start = (1 + F.pmod(F.xxhash64(order_col, F.lit(1)), F.greatest(F.length(text_col) - share, F.lit(0)) + 1)).cast("int")
-    pick = Window.partitionBy("lang").orderBy("short", F.xxhash64("id"), "id")
-    rows = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.col(lang_col).alias("lang"), F.col(order_col).alias("id"),
-                    (F.length(F.trim(text_col)) < share // 2).alias("short"),
-                    F.substring(F.col(text_col), start, F.lit(share)).alias("text"))
+    draw = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    pick = Window.partitionBy("lang").orderBy("short", draw, "id")
+    known = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+             .select(F.col(lang_col).alias("lang"), F.col(order_col).alias("id"),
+                     (F.length(F.trim(text_col)) < share // 2).alias("short"),
+                     F.substring(F.col(text_col), start, F.lit(share)).alias("text")))
+    # Two rows for each language, of which the driver gets whole samples anyway.
+    counts = known.groupBy("lang", "short").agg(F.count("*").alias("rows"))
+    drawn = F.when(F.col("short"), among_smallest(draw, sample_bytes // SHORT_BYTES, F.col("rows"))).otherwise(
+        among_smallest(draw, sample_docs, F.col("rows")))
+    rows = (known.join(F.broadcast(counts), ["lang", "short"]).where(drawn).drop("rows")
             .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= sample_bytes // SHORT_BYTES)
             .where(F.col("short") | (F.col("place") <= sample_docs)).orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}

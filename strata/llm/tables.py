@@ -43,6 +43,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def among_smallest(draw: Column, wanted: int, rows: Column) -> Column:
+    """True for hashes ``draw`` that may be among the ``wanted`` smallest of ``rows`` ones.
+
+    Filters before an ordered draw, so that what all tasks send does not grow with their number.
+    Three times as many pass on average, and all if there are no more than that.
+    """
+    share = F.least(F.lit(1.0), 3.0 * wanted / F.greatest(rows, F.lit(1)))
+    return draw.cast("double") <= share * 2.0 ** 64 - 2.0 ** 63
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, count: str, spread_by: str) -> DataFrame:
     """Left join each row to its group's summary, also when a few groups hold most rows.
 

@@ -8,9 +8,11 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions
 
 from strata.llm import (decontamination, fingerprints, language, licences, packing, quality, repeats, secrets, simhash,
                         warc)
+from strata.llm.tables import among_smallest
 
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, id long, part long, print string"
 WORDS = [f"word{k}" for k in range(400)]
@@ -300,3 +302,17 @@ def test_simhash_components(spark):
 def test_empty_tables(spark, run):
     empty = documents(spark, ODD).limit(0)
     assert run(empty, empty.select("text").selectExpr("1L AS item_id", "text")).count() == 0
+
+
+def test_filtered_draws_keep_the_smallest_hashes(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS draw")
+    few = rows.where(among_smallest(rows.draw, 100, functions.lit(20_000)))
+    assert [r.id for r in few.orderBy("draw").limit(100).collect()] == [r.id for r in rows.orderBy("draw").limit(100).collect()]
+    assert few.count() < 500 and rows.where(among_smallest(rows.draw, 7_000, functions.lit(20_000))).count() == 20_000
+
+
+def test_languages_of_documents_without_ids(spark):
+    stock = {"en": "the dog and the cat sat on the old mat by the door ", "de": "der hund und die katze lagen auf der alten matte "}
+    rows = [(None, stock[lang] * 8 + WORDS[k], "s", lang, 0, 0, 0, "x") for k in range(300) for lang in stock]
+    found = language.document_languages(spark.createDataFrame(rows, DOCS)).groupBy("lang_pred").count().collect()
+    assert {(r.lang_pred, r["count"]) for r in found} == {("en", 300), ("de", 300)}
