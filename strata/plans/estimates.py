@@ -133,12 +133,15 @@ def customer_segments_model(lay: Layers, k: int = SEGMENTS, as_of: _dt.date = DE
     """Cluster buying customers on log recency, frequency and spend with k-means.
 
     Features are standardized; clusters are numbered by descending mean
-    spend so segment 1 is always the most valuable group.
+    spend so segment 1 is always the most valuable group. The sales are read
+    once: fitting passes over the customers many times, so their table is
+    checkpointed first.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    base = rfm_base(lay, as_of)
+    checkpoint_root(lay.spark)
+    base = rfm_base(lay, as_of).checkpoint(eager=True)
     feats = base.select("customer_id", "recency_days", "frequency", "monetary",
                         F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("_r"),
                         F.log1p("frequency").alias("_f"), F.log1p(F.greatest(F.col("monetary"), F.lit(0))).alias("_m"))

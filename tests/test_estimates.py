@@ -125,3 +125,21 @@ def test_segments_cover_every_buyer_once_ordered_by_spend(spark, data_dir):
     assert sorted(spend) == list(range(1, estimates.SEGMENTS + 1))
     means = [np.mean(spend[k]) for k in sorted(spend)]
     assert means == sorted(means, reverse=True)
+
+
+def test_segments_read_the_sales_once(spark):
+    """Clustering passes over the customers many times, over the sales only once."""
+    rows = [line(f"SO{c}-{i}", "A", cust=c, sales=10 * c, price=10 * c) for c in range(1, 21) for i in range(c % 5 + 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = BRONZE["crm_sales_details"]
+    raw = {"crm_sales_details": spark.createDataFrame(rows, schema).mapInArrow(counted, schema),
+           "crm_cust_info": spark.createDataFrame([(c, f"CU{c}", "", "", "S", "F", None) for c in range(1, 21)],
+                                                  BRONZE["crm_cust_info"])}
+    assert len(estimates.customer_segments_model(Layers(spark, "", raw=raw)).collect()) == 20
+    assert read.value == len(rows)
