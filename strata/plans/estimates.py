@@ -8,7 +8,12 @@ a small summary and nothing whole passes through one task.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +33,7 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-6        # largest relative change of a score at which the walk stops
+PACKED_LINES = 2_000_000     # order lines that one task of the walk holds at a time
 SEGMENTS = 4
 FORECAST_MONTHS = 3
 
@@ -83,6 +89,52 @@ def sample_by_category(lay: Layers, fraction: float = SAMPLE_FRACTION, seed: int
         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
 
 
+def pack_baskets(baskets: DataFrame, lines: int = PACKED_LINES) -> DataFrame:
+    """Pack orders, given as arrays ``products``, into rows of about ``lines`` order lines each.
+
+    A row lists its distinct products with their total edge weights (for every order
+    of a product, the other products in it), and the orders as two packed integer
+    arrays: the place of each line's product in that list, and the lines of each order.
+    """
+
+    def packed(number: int, held: list[pa.Array]) -> pa.RecordBatch:
+        orders = pa.concat_arrays(held)
+        coded = orders.flatten().dictionary_encode()
+        places = coded.indices.to_numpy().astype(np.int32)
+        sizes = orders.value_lengths().to_numpy().astype(np.int32)
+        weights = np.bincount(places, weights=np.repeat(sizes - 1, sizes), minlength=len(coded.dictionary))
+        columns = [[number], [coded.dictionary], [weights], [places.tobytes()], [sizes.tobytes()]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.string()), pa.list_(pa.float64()),
+                                                      pa.binary(), pa.binary()))],
+            ["pack", "products", "weights", "places", "sizes"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, n = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            held.append(batch.column(0))
+            n += len(held[-1].flatten())
+            if n >= lines:
+                yield packed(number, held)
+                number, held, n = number + 1, [], 0
+        if n:
+            yield packed(number, held)
+
+    return baskets.select("products").mapInArrow(
+        run, "pack bigint, products array<string>, weights array<double>, places binary, sizes binary")
+
+
+def _flow(pack: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+    """What the products of one pack receive from the others in their orders."""
+    products, places, sizes = pack.products[0], np.frombuffer(pack.places[0], np.int32), np.frombuffer(pack.sizes[0], np.int32)
+    share = np.zeros(len(products))
+    share[shares.place.to_numpy()] = shares.share.to_numpy()
+    of_line = share[places]
+    of_order = np.add.reduceat(of_line, np.cumsum(sizes) - sizes)
+    received = np.bincount(places, weights=np.repeat(of_order, sizes) - of_line, minlength=len(products))
+    return pd.DataFrame({"product": products, "flow": received})
+
+
 def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Damped random-walk (PageRank) score of products in the bought-together graph.
 
@@ -90,42 +142,49 @@ def copurchase_rank(lay: Layers, damping: float = DAMPING, tolerance: float = RA
     and a product's total weight W is the sum over its orders of (products
     in the order - 1). The walk never materializes product pairs: with
     v(j) = score(j) / W(j) and S(o) the sum of v over order o, the flow into
-    product i is the sum over its orders of S(o) - v(i). Each iteration is
-    two joins and two aggregations over the (order, product) incidence
-    table, so the work is linear in order lines even when one order holds
-    many products. Scores are checkpointed each iteration; iteration stops
+    product i is the sum over its orders of S(o) - v(i). Whole orders are packed
+    together once (:func:`pack_baskets`). In each iteration a pack gets one value for
+    each of its products and returns one, so order lines are neither joined nor shuffled
+    again, and a best seller is one row per pack.
+
+    Scores are checkpointed each iteration; iteration stops
     when the largest relative change of a score falls below ``tolerance``
     (one scalar per iteration reaches the driver). Scores shrink as products
     grow in number, so only a relative change means the same at every size.
-    Each step shrinks the changes by ``damping``, so the walk always ends.
+    A plain step shrinks the changes by ``damping`` at worst. Since the graph is
+    undirected, Chebyshev acceleration applies: each step goes beyond the plain one, by
+    a factor that depends on ``damping`` alone, which shrinks them by 0.56 instead of 0.85.
     """
     from strata.plans.analytics import order_products
 
     spark = lay.spark
     checkpoint_root(spark)
-    op = order_products(lay)
-    sizes = op.groupBy("order_key").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
-    incidence = op.join(sizes, "order_key").checkpoint(eager=True)
-    nodes = (incidence.groupBy("product")
-             .agg(F.count(F.lit(1)).alias("_deg"), F.sum(F.col("_size") - 1).cast("double").alias("_weight"))
+    baskets = (order_products(lay).groupBy("order_key").agg(F.collect_list("product").alias("products"))
+               .where(F.size("products") >= 2))
+    packs = pack_baskets(baskets).checkpoint(eager=True)
+    nodes = (packs.select(F.explode(F.arrays_zip("products", "weights")).alias("p"))
+             .groupBy(F.col("p.products").alias("product")).agg(F.sum("p.weights").alias("_weight"))
              .checkpoint(eager=True))
-    incidence = incidence.select("order_key", "product")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_key string, score double")
-    scores = nodes.select("product", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    change = None
+    places = packs.select(F.col("pack").alias("in_pack"), F.posexplode("products").alias("place", "product"))
+    orders = packs.select("pack", "products", "places", "sizes").groupBy("pack")
+    scores = nodes.select("product", "_weight", F.lit(1.0 / n).alias("score"), F.lit(0.0).alias("_before"))
+    change, stretch = None, 1.0
     while change is None or change >= tolerance:
-        v = scores.join(nodes, "product").select("product", "_deg", (F.col("score") / F.col("_weight")).alias("v"))
-        per_order = incidence.join(v, "product").groupBy("order_key").agg(F.sum("v").alias("_order_sum"))
-        inflow = incidence.join(per_order, "order_key").groupBy("product").agg(F.sum("_order_sum").alias("_in"))
-        nxt = (v.join(inflow, "product", "left")
-               .select("product", (F.lit((1 - damping) / n) + F.lit(damping) * (
-                   F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_deg") * F.col("v"))).alias("score"))
-               .checkpoint(eager=True))
-        change = (nxt.alias("a").join(scores.alias("b"), "product")
-                  .agg(F.max(F.abs(F.col("a.score") / F.col("b.score") - 1)).alias("d")).first()["d"])
-        scores = nxt
+        shares = places.join(scores.select("product", (F.col("score") / F.col("_weight")).alias("share")), "product")
+        flows = (orders.cogroup(shares.select("in_pack", "place", "share").groupBy("in_pack"))
+                 .applyInPandas(_flow, "product string, flow double")
+                 .groupBy("product").agg(F.sum("flow").alias("_in")))
+        plain = F.lit((1 - damping) / n) + F.lit(damping) * F.col("_in")
+        score = F.lit(stretch) * plain + F.lit(1 - stretch) * F.col("_before")
+        scores = (scores.join(flows, "product")
+                  .select("product", "_weight", score.alias("_next"), F.col("score").alias("_before"))
+                  .select("product", "_weight", F.col("_next").alias("score"), "_before")
+                  .checkpoint(eager=True))
+        change = scores.agg(F.max(F.abs(F.col("score") / F.col("_before") - 1))).first()[0]
+        stretch = 1 / (1 - damping ** 2 * stretch / (2 if stretch == 1 else 4))
     return scores.select(F.col("product").alias("product_key"), "score")
 
 

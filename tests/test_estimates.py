@@ -47,6 +47,18 @@ def test_copurchase_rank_equals_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
+def test_copurchase_rank_moves_values_of_products_not_order_lines(spark):
+    """However often the same products are bought together, a pack holds each once."""
+    baskets = spark.createDataFrame([(["A", "B", "C"],)] * 500 + [(["A", "D"],)] * 500, "products array<string>").coalesce(1)
+    packs = estimates.pack_baskets(baskets, lines=10_000).collect()
+    weights = {}
+    for pack in packs:
+        assert len(pack["products"]) == len(set(pack["products"])) <= 4
+        for product, weight in zip(pack["products"], pack["weights"]):
+            weights[product] = weights.get(product, 0) + weight
+    assert len(packs) == 1 and weights == {"A": 1500, "B": 1000, "C": 1000, "D": 500}
+
+
 def test_heavy_hitters_are_exact(spark):
     rows = [line(f"SO{i}", "A", cust=7) for i in range(40)] + [line(f"SO{i}", "A", cust=i) for i in range(100, 160)]
     rows += [line("SO1", "A", cust=None)] * 5
