@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.plans import loads
 from strata.schemas import BRONZE, FEED_ORDER
 from strata.sources.catalog import Warehouse
-from strata.sources.feeds import write_feed
+from strata.sources.feeds import read_feed, write_feed
 
 # Made-up feed rows for the test, with padded text, NULLs and a repeated row.
 ROWS = {
@@ -160,3 +160,11 @@ def test_define_table_keeps_or_resets(spark):
     assert wh.table("bronze", "crm_cust_info").count() == len(ROWS["crm_cust_info"])
     define_table(wh, "bronze", "crm_cust_info", BRONZE["crm_cust_info"], reset=True)
     assert wh.table("bronze", "crm_cust_info").count() == 0
+
+
+def test_feed_files_stay_short_without_moving_rows(spark, tmp_path):
+    """However many rows a task holds, its feed files hold no more than asked, and read back whole."""
+    rows = spark.range(0, 95, numPartitions=1).selectExpr("id AS n")
+    write_feed(rows, str(tmp_path / "feed"), compression="gzip", maxRecordsPerFile=20)
+    assert len(list((tmp_path / "feed").glob("*.csv.gz"))) == 5
+    assert sorted(r.n for r in read_feed(spark, str(tmp_path / "feed"), rows.schema).collect()) == list(range(95))
