@@ -3,8 +3,8 @@
 A Bradley-Terry model gives every document a strength that is linear in a few
 measures of its text. It learns from pairs of one good and one bad document:
 the logistic loss on the difference of their measures makes the good one the
-likely winner. Strengths are then compared with a quantile of the strengths
-seen in training, which becomes score 0.5.
+likely winner. Every labelled document is in some pairs; tasks add up the loss
+over theirs. Strengths are then compared with a quantile of all labelled ones, which becomes score 0.5.
 """
 
 from __future__ import annotations
@@ -18,11 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import among_smallest, held_out, read_table, saved
+from strata.llm.tables import held_out, read_table, saved
 
-# At most so many labelled documents, and so many pairs of them, train the model.
-SAMPLE_DOCS = 20_000
-SAMPLE_PAIRS = 60_000
+# Labelled documents meet in groups of about so many, with so many of the rarer kind in each.
+GROUP_ROWS = 5_000
+OPPONENTS = 200
+# Each has at least so many pairs, and more if all would have fewer pairs than this together.
+MEETINGS = 4
+LEAST_PAIRS = 60_000
+RIDGE = 1 / 60_000
+QUANTILE_ACCURACY = 100_000
 MEASURES = ("length", "upper", "digits", "marks", "bars", "stops", "symbols", "spaces", "lines", "word_length",
             "distinct_words", "repeated_lines", "packed_size", "longest_word")
 _GROUPS = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "marks": b"!?", "bars": b"|",
@@ -68,33 +73,87 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
-    def score(self, measures: str = "measures"):
-        """Column expression of the score between 0 and 1."""
+    def strength(self, measures: str = "measures"):
+        """Column expression of the strength."""
         linear, square = np.split(self.weights, 2)
         terms = [F.col(measures)[k] * (float(a) + float(b) * F.col(measures)[k])
                  for k, (a, b) in enumerate(zip(linear, square))]
-        strength = sum(terms, F.lit(-float(self.threshold)))
+        return sum(terms, F.lit(-float(self.threshold)))
+
+    def score(self, measures: str = "measures"):
+        """Column expression of the score between 0 and 1."""
+        strength = self.strength(measures)
         return 1 / (1 + F.exp(-F.greatest(F.lit(-500.0), F.least(F.lit(500.0), strength))))
 
 
-def fit_ranking(measures: np.ndarray, good: np.ndarray, pairs: int = SAMPLE_PAIRS, ridge: float = 1.0,
-                seed: int = 7) -> Ranking:
-    """Fit on pairs of a good and a bad row; equal weights if one kind is missing."""
-    x = np.hstack([measures, measures ** 2]) if len(measures) else np.zeros((0, 2 * len(MEASURES)))
+def meeting_groups(known: DataFrame, good: int, bad: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Deal all labelled rows into groups where good ones meet bad ones.
+
+    ``known`` has ``measures`` and ``good``, and so many rows of each kind. A group is one
+    row with ``good`` and ``bad``, lists of measures. Each row of the commoner kind is in
+    one group. The rarer kind is copied, so that some ``OPPONENTS`` of it, or all, are in every group.
+    """
+    groups = max(1, -(-max(good, bad) // group_rows))
+    copies = min(groups, -(-groups * OPPONENTS // min(good, bad)))
+    places = F.when(F.col("good") == (good < bad), F.sequence(F.lit(0), F.lit(copies - 1))).otherwise(F.array(F.lit(0)))
+    home = F.xxhash64("doc_id", "measures")
+    dealt = known.select("good", "measures", F.explode(places).alias("copy"), home.alias("home"))
+    group = F.pmod(F.col("home") + F.col("copy") * (groups // copies), F.lit(groups))
+    return dealt.groupBy(group.alias("group")).agg(
+        F.collect_list(F.when(F.col("good"), F.col("measures"))).alias("good"),
+        F.collect_list(F.when(~F.col("good"), F.col("measures"))).alias("bad")).select("good", "bad")
+
+
+def newton_sums(groups: DataFrame, weights: np.ndarray, meetings: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean slope and curvature of the logistic loss over all pairs; every row has at least ``meetings`` pairs."""
+    size = len(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, slope, curve = 0, np.zeros(size), np.zeros((size, size))
+        for batch in batches:
+            for lists in zip(*batch.columns):
+                good, bad = (kind.values.flatten().to_numpy().reshape(-1, size // 2) for kind in lists)
+                if not len(good) or not len(bad):
+                    continue
+                good, bad = (np.hstack([x, x ** 2]) for x in (good, bad))
+                every = np.arange(max(len(good), len(bad)))
+                for k in range(meetings):
+                    gap = good[(every + k * (len(good) < len(bad))) % len(good)] - bad[
+                        (every + k * (len(good) >= len(bad))) % len(bad)]
+                    win = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
+                    slope += gap.T @ (1 - win)
+                    curve += (gap * (win * (1 - win))[:, None]).T @ gap
+                    pairs += len(gap)
+        yield pa.RecordBatch.from_arrays([pa.array([float(pairs)]), pa.array([slope.tolist()]), pa.array([curve.ravel().tolist()])],
+                                         ["pairs", "slope", "curve"])
+
+    parts = groups.mapInArrow(run, "pairs double, slope array<double>, curve array<double>").collect()
+    pairs = max(sum(r.pairs for r in parts), 1.0)
+    return (np.sum([r.slope for r in parts], axis=0) / pairs,
+            np.sum([r.curve for r in parts], axis=0).reshape(size, size) / pairs)
+
+
+def fit_ranking(known: DataFrame, ridge: float = RIDGE) -> Ranking:
+    """Fit on pairs of a good and a bad row, in which every row of ``known`` takes part.
+
+    ``known`` has ``doc_id``, ``measures`` and ``good``. Weights are equal if one kind is missing.
+    """
+    good, bad = known.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
     weights = np.zeros(2 * len(MEASURES))
-    if not good.any() or good.all():
-        return Ranking(weights, -1.0 if good.any() else 1.0 if len(good) else 0.0)
-    draw = np.random.default_rng(seed)
-    gap = x[draw.choice(np.flatnonzero(good), pairs)] - x[draw.choice(np.flatnonzero(~good), pairs)]
+    if not good or not bad:
+        return Ranking(weights, -1.0 if good else 1.0 if bad else 0.0)
+    groups = saved(meeting_groups(known, good, bad), "meetings")
+    meetings = max(MEETINGS, min(GROUP_ROWS, -(-LEAST_PAIRS // max(good, bad))))
     for _ in range(25):  # Newton steps on the logistic loss
-        win = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ (1 - win) - ridge * weights
-        curve = (gap * (win * (1 - win))[:, None]).T @ gap + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        slope, curve = newton_sums(groups, weights, meetings)
+        step = np.linalg.solve(curve + ridge * np.eye(len(weights)), slope - ridge * weights)
         weights += step
-        if abs(step).max() < 1e-6:
+        if abs(step).max() < 1e-4:
             break
-    return Ranking(weights, float(np.quantile(x @ weights, 1 - good.mean())))
+    # Half-way between the two strengths that part as many rows as are bad from the rest.
+    ends = [(bad - 0.5) / (good + bad), (bad + 0.5) / (good + bad)]
+    found = known.agg(F.percentile_approx(Ranking(weights, 0.0).strength(), ends, QUANTILE_ACCURACY)).first()[0]
+    return Ranking(weights, sum(found) / 2)
 
 
 def rank_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -106,11 +165,8 @@ def rank_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measured = saved(measure_documents(docs), "measures")
     known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    known = measured.join(known.distinct(), "doc_id")
-    draw = F.xxhash64("doc_id")
-    sample = (known.where(among_smallest(draw, SAMPLE_DOCS, F.lit(known.count()))).orderBy(draw, "doc_id", "quality")
-              .limit(SAMPLE_DOCS).select("measures", "quality").toPandas())
-    ranking = fit_ranking(np.array(sample.measures.tolist(), float), sample.quality.to_numpy(float) > 0.5)
+    known = measured.join(known.distinct(), "doc_id").select("doc_id", "measures", (F.col("quality") > 0.5).alias("good"))
+    ranking = fit_ranking(saved(known, "labelled"))
     scored = measured.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), ranking.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -92,6 +92,14 @@ def test_quality_learns_from_pairs(spark):
     assert len(odd) == len(ODD) and {r.score for r in odd} == {0.5}
 
 
+def test_every_labelled_document_trains_the_quality_model(spark):
+    rows = [(k, [float(k)], k >= 7) for k in range(1_000)]
+    known = spark.createDataFrame(rows, "doc_id long, measures array<double>, good boolean")
+    groups = quality.meeting_groups(known, 993, 7, group_rows=100).collect()
+    assert sorted(m[0] for g in groups for m in g.good) == list(range(7, 1_000))
+    assert len(groups) == 10 and all(sorted(m[0] for m in g.bad) == list(range(7)) for g in groups)
+
+
 def test_secrets_and_owners(spark):
     # All credentials here are made up for the test.
     live, example = "q7w8e9r0t1y2", "changeme12345"
