@@ -9,7 +9,8 @@ side's rows for that key copied into every bucket, while lighter keys join
 unchanged. Rows without a key match nothing, but a shuffle would still put
 them all in one task, so they are spread as well.
 
-``join_lookup`` broadcasts a lookup only after counting it.
+``join_lookup`` broadcasts a lookup only after counting it. ``left_join_small``
+chooses between the two, so that a long table is not shuffled for a short one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ DEFAULT_MIN_HOT_ROWS = 2_000_000
 DEFAULT_ROWS_PER_SPLIT = 500_000
 SMALLEST_SHARE = 100_000
 DEFAULT_LOOKUP_ROWS = 100_000
+# So many rows of a few attributes take some 200 MB in each executor.
+SMALL_TABLE_ROWS = 1_000_000
 
 
 def join_lookup(base: DataFrame, lookup: DataFrame, on: Column, how: str = "left",
@@ -36,6 +39,22 @@ def join_lookup(base: DataFrame, lookup: DataFrame, on: Column, how: str = "left
     return base.join(lookup, on, how)
 
 
+def is_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows and may be broadcast."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def left_join_small(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                    max_rows: int = SMALL_TABLE_ROWS, **skew) -> DataFrame:
+    """Left join that leaves the rows of ``left`` where they are if ``right`` is small.
+
+    Otherwise ``skew_left_join``, which takes ``skew`` and gives the same rows.
+    """
+    if is_small(right, max_rows):
+        return left.join(F.broadcast(right), left_key == right_key, "left")
+    return skew_left_join(left, right, left_key, right_key, hot_side="left", **skew)
+
+
 def heavy_keys_of(df: DataFrame, keys: dict[str, Column], min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> dict[str, list]:
     """Heavy keys of several key columns of one table, found in one job and a single scan.

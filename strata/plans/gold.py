@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import first_known, norm
-from strata.operators.joins import heavy_keys_of, join_lookup, skew_left_join, with_scan_salt
+from strata.operators.joins import heavy_keys_of, join_lookup, left_join_small, skew_left_join, with_scan_salt
 from strata.operators.keys import dense_key
 from strata.operators.validity import current_rows
 from strata.schemas import GOLD, columns
@@ -129,25 +129,27 @@ def dim_products_history(products: DataFrame, categories: DataFrame) -> DataFram
 
 def sales_star(sales: DataFrame, products: DataFrame, customers: DataFrame,
                product_cols: list[str], customer_cols: list[str], **skew) -> DataFrame:
-    """Sales lines joined to product rows, then to customer rows.
+    """Sales lines joined to customer rows and product rows.
 
     Products match ``sls_prd_key`` to ``product_number`` ignoring case and
     trailing spaces, customers ``sls_cust_id`` to ``customer_id``; every
     match combination gives a row, an unmatched side gives NULLs. Adds
     ``_product_hit`` and ``_customer_hit`` (true on a match). Heavy
     customers and best-selling products are split across salt buckets; the
-    salt is drawn once from the sales scan so retries reuse it.
+    salt is drawn once from the sales scan so retries reuse it. Products come
+    last: few enough to broadcast, they spare the widened lines another shuffle.
     """
-    s = with_scan_salt(sales, SALES_SEED)
     tuning = {k: v for k, v in skew.items() if k in ("min_hot_rows", "rows_per_split")}
     heavy = heavy_keys_of(sales, {"product": norm("sls_prd_key"), "customer": F.col("sls_cust_id")}, **tuning)
+    # Random salts hardly compress, so lines carry them only for heavy keys.
+    s = with_scan_salt(sales, SALES_SEED) if any(heavy.values()) else sales
+    c = customers.select(F.col("customer_id").alias("_c_id"), *customer_cols, F.lit(True).alias("_customer_hit"))
+    j = skew_left_join(s, c, F.col("sls_cust_id"), F.col("_c_id"), hot_side="left", salt_source="_rnd",
+                       heavy_keys=heavy["customer"], **skew).drop("_c_id")
     p = products.select(F.col("product_number").alias("_p_number"), *product_cols,
                         F.lit(True).alias("_product_hit"))
-    j = skew_left_join(s, p, norm("sls_prd_key"), norm("_p_number"), hot_side="left",
-                       salt_source="_rnd", heavy_keys=heavy["product"], **skew).drop("_p_number")
-    c = customers.select(F.col("customer_id").alias("_c_id"), *customer_cols, F.lit(True).alias("_customer_hit"))
-    j = skew_left_join(j, c, F.col("sls_cust_id"), F.col("_c_id"), hot_side="left", salt_source="_rnd",
-                       heavy_keys=heavy["customer"], **skew).drop("_c_id", "_rnd")
+    j = left_join_small(j, p, norm("sls_prd_key"), norm("_p_number"), salt_source="_rnd", heavy_keys=heavy["product"],
+                        **skew).drop("_p_number", "_rnd")
     return j
 
 

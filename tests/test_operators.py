@@ -6,6 +6,7 @@ from pyspark.sql import Window
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import joins
 from strata.operators.joins import skew_left_join
 from strata.operators.keys import dense_key
 from strata.operators.latest import keep_latest
@@ -218,3 +219,13 @@ def test_sequence_within_key_brute_force(spark):
             nxt = items[i + 1] if i + 1 < len(items) else None
             want[tag] = (i + 1, None if nxt is None or not nxt[0] else nxt[1], nxt is None)
     assert {r["tag"]: (r["_seq"], r["_next"], r["_last"]) for r in got} == want
+
+
+def test_a_small_table_is_joined_without_shuffling_the_long_one(spark):
+    lines = spark.createDataFrame([(k % 4 or None, k) for k in range(40)], "item int, line int").repartition(3)
+    items = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "number int, name string")
+    want = sorted(map(tuple, lines.join(items, F.col("item") == F.col("number"), "left").collect()), key=str)
+    for max_rows in (3, 2):
+        joined = joins.left_join_small(lines, items, F.col("item"), F.col("number"), max_rows=max_rows)
+        assert sorted(map(tuple, joined.collect()), key=str) == want
+    assert joins.is_small(items, 3) and not joins.is_small(items, 2)
