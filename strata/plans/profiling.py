@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from strata.functions.dates import int_to_date
 from strata.functions.text import norm
-from strata.operators.joins import skew_left_join, with_scan_salt
+from strata.operators.joins import left_join_small, skew_left_join, with_scan_salt
 from strata.operators.sequence import sequence_within_key
 from strata.plans import gold
 from strata.plans.silver import CUSTOMER_TIE_BREAK, standardize_customer
@@ -237,8 +237,8 @@ def sales_validation(lay: Layers) -> tuple[DataFrame, DataFrame]:
     salted = with_scan_salt(raw, 23)
     j = skew_left_join(salted, ids, F.col("sls_cust_id"), F.col("_cid"), hot_side="left", salt_source="_rnd",
                        **lay.skew)
-    j = skew_left_join(j, keys, norm("sls_prd_key"), F.col("_pk"), hot_side="left", salt_source="_rnd",
-                       heavy_source=(raw, norm("sls_prd_key")), **lay.skew)
+    j = left_join_small(j, keys, norm("sls_prd_key"), F.col("_pk"), salt_source="_rnd",
+                        heavy_source=(raw, norm("sls_prd_key")), **lay.skew)
     order_dt = int_to_date("sls_order_dt", strict=False)
     ship_dt, due_dt = int_to_date("sls_ship_dt", strict=False), int_to_date("sls_due_dt", strict=False)
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
