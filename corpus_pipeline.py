@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language, packing, secrets, simhash
 from strata.llm.tables import read_table, saved, send_few_texts
+from strata.operators.joins import is_small
 
 # Numbers of rows within a file take so many bits.
 _ROW_BITS = 36
 # Workers still hold memory from the stages before, so packing keeps fewer words than it would alone.
 CACHED_WORDS = 400_000
+# So many row numbers take some 200 MB in each executor.
+BROADCAST_ROWS = 5_000_000
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -53,6 +56,11 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], (F.col(files.columns[1]) + F.col(row)).alias(row)), row
 
 
+def without(rows: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``rows`` but those numbered in ``dropped``; whole texts are shuffled only if these are too many to broadcast."""
+    return rows.join(F.broadcast(dropped) if is_small(dropped, BROADCAST_ROWS) else dropped, row, "left_anti")
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set each document's language to the one its text is in; texts without a language go."""
     send_few_texts(spark)
@@ -70,7 +78,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     members = rows.select(row, "doc_id").join(found, row)
     first = members.groupBy("component_id").agg(F.min_by(row, order).alias("first"))
     others = members.join(first, "component_id").where(F.col(row) != F.col("first")).select(row)
-    return rows.join(saved(others, "near-duplicates"), row, "left_anti").select(*docs.columns)
+    return without(rows, saved(others, "near-duplicates"), row).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -79,7 +87,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     leaks = decontamination.find_leaks(rows.select(F.col(row).alias("doc_id"), "text"),
                                        read_table(spark, folder, "benchmark"))
     leaks = saved(leaks.select(F.col("doc_id").alias(row)).distinct(), "leaking-documents")
-    return rows.join(leaks, row, "left_anti").select(*docs.columns)
+    return without(rows, leaks, row).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

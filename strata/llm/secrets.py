@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import join_groups, read_table, saved
+from strata.operators.joins import is_small
 
 KINDS = ("assign", "access", "hex", "bare")
 # A value that so many owners hold is taken for a copied example.
@@ -190,7 +191,7 @@ def redact(docs: DataFrame, found: DataFrame, mask: str = "[secret]", id_col: st
     cleaned = F.aggregate("_live", start, cut,
                           lambda d: F.concat(d["text"], F.col("text").substr(d["at"].cast("int") + 1, F.length("text"))))
     columns = docs.columns
-    out = docs.join(live, id_col, "left").withColumn(
+    out = docs.join(F.broadcast(live) if is_small(live) else live, id_col, "left").withColumn(
         "text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cleaned))
     return out.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars"))
                           .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))).select(*columns)
