@@ -45,11 +45,13 @@ def _per_customer(lay: Layers, lines: DataFrame, aggs: list[Column]) -> DataFram
     """Aggregate lines per customer id, then keep ids that are silver customers.
 
     Aggregating first leaves one row per id before the join, so a heavy
-    customer never meets the join as many rows.
+    customer never meets the join as many rows. An inner join with distinct
+    ids keeps that order; Spark moves a semi join below the aggregation, where
+    all lines of a customer would go to one task.
     """
-    ids = lay.silver("crm_cust_info").select(F.col("cst_id").alias("sls_cust_id"))
+    ids = lay.silver("crm_cust_info").select(F.col("cst_id").alias("sls_cust_id")).distinct()
     per = lines.where(F.col("sls_cust_id").isNotNull()).groupBy("sls_cust_id").agg(*aggs)
-    return per.join(ids, "sls_cust_id", "left_semi")
+    return per.join(ids, "sls_cust_id")
 
 
 # --- star reports -------------------------------------------------------------------------------

@@ -6,6 +6,8 @@ import io
 import pytest
 
 from strata.jobs import registry
+from strata.plans import analytics
+from strata.plans.silver import DEFAULT_AS_OF
 from strata.plans.star import Layers
 from strata.schemas import SILVER_ORDER
 
@@ -42,3 +44,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_null_key_filter_reaches_the_scan(spark, data_dir):
     text = plan_text(Layers(spark, f"{data_dir}/sf0.001").silver("crm_cust_info"))
     assert "PushedFilters: [IsNotNull(cst_id)]" in text
+
+
+def test_customers_are_joined_after_their_lines_are_aggregated(spark, data_dir):
+    """Below the aggregation, the join would bring all lines of a heavy customer to one task."""
+    text = plan_text(analytics.rfm_base(Layers(spark, f"{data_dir}/sf0.001"), DEFAULT_AS_OF))
+    by_order = [part for part in text.split("Exchange")[1:] if "hashpartitioning(sls_cust_id" in part and "sls_ord_num" in
+                part.split("hashpartitioning(")[1].split(")")[0]]
+    assert by_order
