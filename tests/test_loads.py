@@ -168,3 +168,10 @@ def test_feed_files_stay_short_without_moving_rows(spark, tmp_path):
     write_feed(rows, str(tmp_path / "feed"), compression="gzip", maxRecordsPerFile=20)
     assert len(list((tmp_path / "feed").glob("*.csv.gz"))) == 5
     assert sorted(r.n for r in read_feed(spark, str(tmp_path / "feed"), rows.schema).collect()) == list(range(95))
+
+
+def test_feed_grows_by_later_deliveries(spark, tmp_path):
+    rows = spark.range(0, 30, numPartitions=2).selectExpr("id AS n")
+    for condition in ("n < 10", "n >= 10"):
+        write_feed(rows.where(condition), str(tmp_path / "feed"), mode="append")
+    assert sorted(r.n for r in read_feed(spark, str(tmp_path / "feed"), rows.schema).collect()) == list(range(30))
