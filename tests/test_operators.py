@@ -229,3 +229,19 @@ def test_a_small_table_is_joined_without_shuffling_the_long_one(spark):
         joined = joins.left_join_small(lines, items, F.col("item"), F.col("number"), max_rows=max_rows)
         assert sorted(map(tuple, joined.collect()), key=str) == want
     assert joins.is_small(items, 3) and not joins.is_small(items, 2)
+
+
+def test_lines_are_gathered_before_a_small_table_widens_them(spark, capsys):
+    lines = spark.createDataFrame([(k % 4 or None, k % 3) for k in range(60)], "item int, month int").repartition(5)
+    items = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "number int, name string")
+    want = sorted(map(tuple, lines.join(items, F.col("item") == F.col("number"), "left").collect()), key=str)
+    for max_rows in (3, 2):
+        joined = joins.left_join_small(lines, items, F.col("item"), F.col("number"), max_rows=max_rows, gather_by=("month",))
+        assert sorted(map(tuple, joined.collect()), key=str) == want
+        places = joined.select("month", F.spark_partition_id().alias("task")).distinct()
+        assert places.count() == 3
+        joined.explain()
+        plan = capsys.readouterr().out
+        # A plan lists the last step first.
+        joined_last = plan.index("Join") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+        assert joined_last == joins.is_small(items, max_rows)
