@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import loads
 from strata.schemas import BRONZE, FEED_ORDER
+from strata.session import RECOMMENDED_CONF
 from strata.sources.catalog import Warehouse
 from strata.sources.feeds import read_feed, write_feed
 
@@ -175,3 +176,11 @@ def test_feed_grows_by_later_deliveries(spark, tmp_path):
     for condition in ("n < 10", "n >= 10"):
         write_feed(rows.where(condition), str(tmp_path / "feed"), mode="append")
     assert sorted(r.n for r in read_feed(spark, str(tmp_path / "feed"), rows.schema).collect()) == list(range(30))
+
+
+def test_tasks_of_a_load_read_a_bounded_part_of_the_feeds(spark, tmp_path):
+    setting = "spark.sql.files.maxPartitionBytes"
+    make_feeds(spark, tmp_path)
+    spark.conf.set(setting, "1g")
+    loads.load_bronze(spark, str(tmp_path), fresh_warehouse(spark))
+    assert spark.conf.get(setting) == RECOMMENDED_CONF[setting]
